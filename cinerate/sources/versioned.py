@@ -114,3 +114,22 @@ def latest_per_key(log: DataFrame, keys: list[str]) -> DataFrame:
     """Merge on read: per key, the rows of the newest version that mentions it."""
     newest = log.groupBy(*keys).agg(F.max(VERSION_COLUMN).alias(VERSION_COLUMN))
     return log.join(newest, keys + [VERSION_COLUMN], "left_semi").drop(VERSION_COLUMN)
+
+
+def read_appended(spark: SparkSession, path: str, schema=None) -> DataFrame | None:
+    """All committed versions of an append-only table, without the version column."""
+    log = read_all_versions(spark, path, schema=schema)
+    return None if log is None else log.drop(VERSION_COLUMN)
+
+
+def append_new_rows(df: DataFrame, path: str, keys: list[str], version: int | None = None) -> str:
+    """Append the rows of ``df`` whose keys are not yet in the append-only table at ``path``.
+
+    Running the same load twice adds nothing the second time (the second
+    run writes an empty version, which records the run). Returns the
+    version folder.
+    """
+    spark = df.sparkSession
+    existing = read_all_versions(spark, path, below=version)
+    fresh = df if existing is None else df.join(existing.select(*keys).distinct(), keys, "left_anti")
+    return write_version(fresh, path, version=version)
