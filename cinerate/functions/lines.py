@@ -22,9 +22,11 @@ from pyspark.sql import functions as F
 INTEGER_PATTERN = r"^-?[0-9]+$"
 DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 
-# Splits at commas that are followed by an even number of double quotes,
-# i.e. commas outside a quoted field.
-COMMA_OUTSIDE_QUOTES = r',(?=(?:[^"]*"[^"]*")*[^"]*$)'
+# One catalogue field after its leading comma: characters other than comma and
+# quote, or a quoted run up to the next quote (or the end of the line, when a
+# quote is never closed). Matched over "," + line, left to right, so commas
+# inside quotes never split and every field, even an empty one, is one match.
+CATALOGUE_FIELD = r',((?:[^,"]|"[^"]*(?:"|$))*)'
 
 # Value that marks an unrated title in a catalogue file.
 UNRATED_MARKER = -999.0
@@ -94,9 +96,9 @@ def parse_profile_lines(df: DataFrame, line: str = "line", lo: float = 1.0, hi:
     [lo, hi]. rating is NULL for unrated and malformed lines.
     """
     cols = df.columns
-    fields = df.withColumn("_f", F.transform(
-        F.split(F.coalesce(F.col(line), F.lit("")), COMMA_OUTSIDE_QUOTES, -1),
-        lambda x: _unquote(F.trim(x))))
+    raw = F.regexp_extract_all(F.concat(F.lit(","), F.coalesce(F.col(line), F.lit(""))),
+                               F.lit(CATALOGUE_FIELD), 1)
+    fields = df.withColumn("_f", F.transform(raw, lambda x: _unquote(F.trim(x))))
     typed = fields.select(
         *cols, F.size("_f").alias("_n"),
         parse_int64(F.get(F.col("_f"), 0)).alias("_item"),
