@@ -67,11 +67,15 @@ def totals_from_users(users: DataFrame) -> DataFrame:
 def deviations(train: DataFrame, users: DataFrame, lo: float = RATING_MIN, hi: float = RATING_MAX) -> DataFrame:
     """Training rows with user_mean and deviation = (r - m_u) / scale(r, m_u).
 
-    An inner join on user: every training row's user is in ``users`` by
-    construction. A heavy user is one skewed join key; adaptive execution
-    splits that partition of the row side and replicates the one-row match.
+    Every training row's user is in ``users`` by construction, so a left
+    join keeps the same rows as an inner one; written as a left join, the
+    training branch carries no inferred filter and stays identical to the
+    branch that built ``users``, letting Spark reuse one de-duplication
+    exchange for both. A heavy user is one skewed join key; adaptive
+    execution splits that partition of the row side and replicates the
+    one-row match.
     """
-    return (train.join(users.select("user_id", "user_mean"), "user_id")
+    return (train.join(users.select("user_id", "user_mean"), "user_id", "left")
             .withColumn("deviation", normalized_deviation("rating", "user_mean", lo, hi)))
 
 

@@ -3,16 +3,24 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cinerate.operators.cleaning import valid_ratings
 from cinerate.sources.tables import read_table
 
 
+def _keyed(ratings: DataFrame) -> DataFrame:
+    # Rating tables never hold NULL ids. Stating it up front gives every branch
+    # of a plan the same filters (joins would otherwise infer them on some
+    # branches only), so Spark reuses one de-duplication shuffle for all of them.
+    return ratings.where(F.col("user_id").isNotNull() & F.col("item_id").isNotNull())
+
+
 def train_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct valid rows of ``ratings``."""
-    return valid_ratings(read_table(spark, data_dir, "ratings"))
+    return valid_ratings(_keyed(read_table(spark, data_dir, "ratings")))
 
 
 def test_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct valid rows of ``heldout_ratings``."""
-    return valid_ratings(read_table(spark, data_dir, "heldout_ratings"))
+    return valid_ratings(_keyed(read_table(spark, data_dir, "heldout_ratings")))

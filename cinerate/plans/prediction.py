@@ -31,17 +31,27 @@ def scored_heldout(spark: SparkSession, data_dir: str, unknown_user: str = "fail
 
 def predict_global(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every test row predicted by the training mean; unknown users and items too."""
-    return single_method(scored_heldout(spark, data_dir, unknown_user="keep"), "global", PREDICTION_KEEP)
+    totals = MD.totals_from_users(MD.user_table(train_rows(spark, data_dir).select("user_id", "rating")))
+    g = F.broadcast(totals.select(F.col("global_mean").alias("prediction")))
+    return test_rows(spark, data_dir).select(*PREDICTION_KEEP).crossJoin(g)
 
 
 def predict_user_mean(spark: SparkSession, data_dir: str) -> DataFrame:
     """The user's training mean; fails when a test user has no training rating."""
-    return single_method(scored_heldout(spark, data_dir), "per_user", PREDICTION_KEEP)
+    users = MD.user_table(train_rows(spark, data_dir).select("user_id", "rating")).select(
+        "user_id", F.col("user_mean").alias("prediction"))
+    joined = test_rows(spark, data_dir).select(*PREDICTION_KEEP).join(users, "user_id", "left")
+    return require_known_users(joined.withColumn("known_user", F.col("prediction").isNotNull())).select(
+        *PREDICTION_KEEP, "prediction")
 
 
 def predict_item_mean(spark: SparkSession, data_dir: str) -> DataFrame:
     """The item's training mean, or the training mean for a cold item; any user."""
-    return single_method(scored_heldout(spark, data_dir, unknown_user="keep"), "per_item", PREDICTION_KEEP)
+    train = train_rows(spark, data_dir).select("user_id", "item_id", "rating")
+    items = train.groupBy("item_id").agg(F.avg("rating").alias("item_mean"))
+    totals = F.broadcast(MD.totals_from_users(MD.user_table(train)).select(F.col("global_mean").alias("_g")))
+    joined = test_rows(spark, data_dir).select(*PREDICTION_KEEP).join(items, "item_id", "left").crossJoin(totals)
+    return joined.select(*PREDICTION_KEEP, F.coalesce(F.col("item_mean"), F.col("_g")).alias("prediction"))
 
 
 def predict_baseline(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,9 +12,6 @@ from cinerate.sources.reports import write_report
 from cinerate.sources.tables import read_table
 from cinerate.sources.versioned import latest_per_key, read_all_versions, write_version
 
-REJECTED_MESSAGE = "profile cannot be used: a malformed line, a title listed twice or no rated title"
-
-
 def _profile(spark: SparkSession, data_dir: str, profile_id: int) -> DataFrame:
     lines = read_table(spark, data_dir, "profile_lines").where(F.col("profile_id") == F.lit(profile_id))
     return PR.parse_profile_lines(lines)
@@ -29,12 +26,17 @@ def first_accepted_profile(spark: SparkSession, data_dir: str) -> int:
     return int(row["p"])
 
 
-def _require_accepted(parsed: DataFrame) -> DataFrame:
-    """Lines of one profile, failing the plan unless the profile is accepted."""
-    report = PR.profile_report(parsed)
-    guard = report.where(F.assert_true(F.col("accepted"), F.lit(REJECTED_MESSAGE)).isNull()).select("profile_id")
-    # The semi join makes the guard part of every plan that uses the lines.
-    return PR.well_formed_lines(parsed).join(guard, "profile_id", "left_semi")
+class ProfileRejected(ValueError):
+    """A catalogue that cannot be used: a malformed line, a title listed twice or no rated title."""
+
+
+def _check_accepted(parsed: DataFrame) -> None:
+    """Run the acceptance report of one profile (a few hundred lines) and raise unless accepted."""
+    row = PR.profile_report(parsed).first()
+    if row is None:
+        raise ProfileRejected("profile has no lines")
+    if not row["accepted"]:
+        raise ProfileRejected(f"profile {row['profile_id']} rejected: {row['reason']}")
 
 
 def recommend_for_profile(spark: SparkSession, data_dir: str, profile_id: int | None = None, k: int = RC.DEFAULT_K,
@@ -46,7 +48,9 @@ def recommend_for_profile(spark: SparkSession, data_dir: str, profile_id: int |
     """
     if profile_id is None:
         profile_id = first_accepted_profile(spark, data_dir)
-    lines = _require_accepted(_profile(spark, data_dir, profile_id))
+    else:
+        _check_accepted(_profile(spark, data_dir, profile_id))
+    lines = PR.well_formed_lines(_profile(spark, data_dir, profile_id))
     scores = RC.candidate_scores(lines, train_rows(spark, data_dir), restrict_items=True)
     ranked = RC.top_k(scores, k)
     if report_path is not None:
