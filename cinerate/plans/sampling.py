@@ -10,17 +10,28 @@ from cinerate.plans.inputs import train_rows
 TEST_SHARE = 0.2
 SEED = 5
 
+_UNIT = float(2 ** 53)
+
+
+def uniform_draw(columns: list[str], seed: int):
+    """A pseudo-random number in [0, 1) from a seeded 64-bit hash of the row's columns.
+
+    Unlike ``rand()``, the draw depends only on the row and the seed: a task
+    re-run after a lost executor, or a different partitioning, gives every
+    row the same draw again.
+    """
+    h = F.xxhash64(*[F.col(c) for c in columns], F.lit(seed))
+    return F.pmod(h, F.lit(2 ** 53)).cast("double") / F.lit(_UNIT)
+
 
 def label_split(rows: DataFrame, test_share: float = TEST_SHARE, seed: int = SEED) -> DataFrame:
     """Every row once, with split 'test' (probability ``test_share``) or 'train'.
 
-    One seeded uniform draw per row labels it, so the two parts are
-    disjoint and complete by construction (two filtered copies of a
-    recomputed input could overlap if a retried task saw rows in another
-    order). Membership depends on the partitioning, as with any seeded
-    per-partition sampler.
+    One seeded draw per row labels it, so the two parts are disjoint and
+    complete by construction.
     """
-    return rows.withColumn("split", F.when(F.rand(seed) < F.lit(test_share), F.lit("test")).otherwise(F.lit("train")))
+    draw = uniform_draw(rows.columns, seed)
+    return rows.withColumn("split", F.when(draw < F.lit(test_share), F.lit("test")).otherwise(F.lit("train")))
 
 
 def random_split(spark: SparkSession, data_dir: str, test_share: float = TEST_SHARE, seed: int = SEED) -> DataFrame:

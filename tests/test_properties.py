@@ -117,3 +117,20 @@ def test_approximate_top_items_within_tolerance(spark):
     for item, c in exact:
         if c > c20 + 0.002 * total:
             assert item in got
+
+
+def test_random_split_share_holds_within_time_slices(spark):
+    from pyspark.sql import Window
+    from pyspark.sql import functions as F
+    split = sampling.random_split(spark, data_dir("sf0.1"))
+    sliced = split.withColumn("slice", F.ntile(10).over(Window.orderBy("rated_at")))
+    for r in sliced.groupBy("slice").agg(F.count("*").alias("n"), F.avg((F.col("split") == "test").cast("double"))
+                                         .alias("share")).collect():
+        assert abs(r["share"] - 0.2) <= 5 * math.sqrt(0.16 / r["n"])
+
+
+def test_random_split_labels_do_not_depend_on_partitioning(spark):
+    rows = train_rows(spark, data_dir("sf0.01"))
+    a = sampling.label_split(rows)
+    b = sampling.label_split(rows.repartition(7))
+    assert a.exceptAll(b).count() == 0
