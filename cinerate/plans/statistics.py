@@ -126,3 +126,23 @@ def distinct_users(spark: SparkSession, data_dir: str) -> DataFrame:
     from cinerate.operators.cleaning import valid_ratings
     valid = valid_ratings(read_table(spark, data_dir, "ratings"), distinct=False)
     return valid.agg(F.count_distinct("user_id").alias("users"), F.count_distinct("item_id").alias("items"))
+
+
+def report_round_trip(spark: SparkSession, data_dir: str, report_path: str | None = None) -> DataFrame:
+    """Write the statistics as a nested JSON report and read the current report back as one flat row."""
+    from cinerate.session import fresh_folder
+    from cinerate.sources.reports import read_report
+    report_path = report_path or fresh_folder(spark, "statistics-report")
+    stats = statistics_row(train_rows(spark, data_dir))
+    nested = nested_report(stats)
+    write_report(nested, report_path)
+    back = read_report(spark, report_path, nested.schema)
+    return back.select(
+        "global_mean",
+        *[F.col(f"users.{k}").alias(n) for k, n in (("min", "user_mean_min"), ("max", "user_mean_max"),
+                                                     ("average", "user_mean_avg"))],
+        F.col("users.all_close").alias("users_all_close"), F.col("users.close_ratio").alias("users_close_ratio"),
+        *[F.col(f"items.{k}").alias(n) for k, n in (("min", "item_mean_min"), ("max", "item_mean_max"),
+                                                     ("average", "item_mean_avg"))],
+        F.col("items.all_close").alias("items_all_close"), F.col("items.close_ratio").alias("items_close_ratio"),
+    )

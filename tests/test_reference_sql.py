@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from cinerate.plans import (analytics, checks, deviations, ingestion, prediction, recommendation, statistics,
-                            timing, validation)
+                            steps, timing, validation)
 from cinerate.plans.reference_sql import load, load_all
 from tests.compare import assert_same_rows
 from tests.conftest import data_dir
@@ -69,6 +69,21 @@ JOBS = {
     "duplicate_titles": analytics.duplicate_titles,
     "ingestion_lag_profile": analytics.ingestion_lag_profile,
     "predictor_timing_report": timing.predictor_timing_report,
+    "report_round_trip": statistics.report_round_trip,
+    "user_ratings": steps.user_ratings,
+    "item_ratings": steps.item_ratings,
+    "personal_ratings": steps.personal_ratings,
+    "candidate_items": steps.candidate_items,
+    "mean_summary": steps.mean_summary,
+    "duration_stats": steps.duration_stats,
+    "duration_ratio": steps.duration_ratio,
+    "join_train_user_mean": steps.join_train_user_mean,
+    "rating_scale": steps.rating_scale,
+    "join_test_user_mean": steps.join_test_user_mean,
+    "join_test_item_mean": steps.join_test_item_mean,
+    "join_item_deviation": steps.join_item_deviation,
+    "denormalize": steps.denormalize,
+    "join_actuals": steps.join_actuals,
 }
 
 
