@@ -21,11 +21,12 @@ def stored_row_count(spark: SparkSession, data_dir: str, table: str) -> int:
 
 
 def check_row_count(spark: SparkSession, data_dir: str, expected: dict[str, int] | None = None) -> DataFrame:
-    """One row per table: rows (every value read), expected, passed.
+    """One row per checked table: table_name, rows (every value read), expected, passed.
 
-    ``expected`` maps table names to counts; a table missing from it is
-    checked against the count its parquet footers record, which catches
-    files whose values cannot be read back.
+    ``expected`` maps table names to expected counts, e.g. ``{"ratings":
+    100000}`` for one row about one table. Without it all four input tables
+    are checked against the counts their parquet footers record, which
+    catches files whose values cannot be read back.
     """
     tables = list(expected) if expected else COUNTED_TABLES
     out = None

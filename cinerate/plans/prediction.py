@@ -15,6 +15,7 @@ from cinerate.operators import evaluate as E
 from cinerate.operators import model as MD
 from cinerate.operators.predict import baseline_prediction, require_known_users, score, single_method
 from cinerate.plans.inputs import test_rows, train_rows
+from cinerate.session import fresh_folder
 from cinerate.sources.reports import write_report
 from cinerate.sources.tables import read_table
 from cinerate.sources.versioned import read_current, write_version
@@ -71,24 +72,29 @@ def predict_baseline_fallback(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def evaluate_predictors(spark: SparkSession, data_dir: str, report_path: str | None = None,
-                        alpha: float = DEFAULT_ALPHA) -> DataFrame:
-    """method, mae for the five predictors; optionally written as a JSON report."""
+                        alpha: float = DEFAULT_ALPHA, write: bool = True) -> DataFrame:
+    """method, mae for the five predictors, written as a JSON report (a fresh folder by default).
+
+    Fails when a test user has no training rating.
+    """
     result = E.mae_by_method(scored_heldout(spark, data_dir, alpha=alpha))
-    if report_path is not None:
+    if write:
         result = result.persist()
-        write_report(result, report_path)
+        write_report(result, report_path or fresh_folder(spark, "predictor-mae-report"))
     return result
 
 
-def score_heldout_all_methods(spark: SparkSession, data_dir: str, output_path: str | None = None) -> DataFrame:
-    """Every distinct valid test row with all five predictions; optionally written."""
+def score_heldout_all_methods(spark: SparkSession, data_dir: str, output_path: str | None = None,
+                              write: bool = True) -> DataFrame:
+    """Every distinct valid test row with all five predictions, written as a new version of the scored table."""
     scored = scored_heldout(spark, data_dir).select(
         "user_id", "item_id", "rating", "rated_at", "received_at",
         "pred_global", "pred_user", "pred_item", "pred_baseline", "pred_smoothed")
-    if output_path is not None:
-        write_version(scored, output_path)
-        return read_current(spark, output_path)
-    return scored
+    if not write:
+        return scored
+    output_path = output_path or fresh_folder(spark, "scored-heldout")
+    write_version(scored, output_path)
+    return read_current(spark, output_path)
 
 
 def predictions_with_titles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from cinerate.operators import profiles as PR
 from cinerate.operators import recommend as RC
 from cinerate.plans.inputs import train_rows
+from cinerate.session import fresh_folder
 from cinerate.sources.reports import write_report
 from cinerate.sources.tables import read_table
 from cinerate.sources.versioned import latest_per_key, read_all_versions, write_version
@@ -40,11 +41,12 @@ def _check_accepted(parsed: DataFrame) -> None:
 
 
 def recommend_for_profile(spark: SparkSession, data_dir: str, profile_id: int | None = None, k: int = RC.DEFAULT_K,
-                          report_path: str | None = None) -> DataFrame:
+                          report_path: str | None = None, write: bool = True) -> DataFrame:
     """rank, item_id, title, prediction: the k best unrated titles of one profile.
 
     Fails when the profile has a malformed line, lists a title twice or rates
     nothing. Without ``profile_id`` the smallest accepted profile is used.
+    The ranked list is written as JSON (a new version; a fresh folder by default).
     """
     if profile_id is None:
         profile_id = first_accepted_profile(spark, data_dir)
@@ -53,9 +55,9 @@ def recommend_for_profile(spark: SparkSession, data_dir: str, profile_id: int |
     lines = PR.well_formed_lines(_profile(spark, data_dir, profile_id))
     scores = RC.candidate_scores(lines, train_rows(spark, data_dir), restrict_items=True)
     ranked = RC.top_k(scores, k)
-    if report_path is not None:
+    if write:
         ranked = ranked.persist()
-        write_report(ranked, report_path)
+        write_report(ranked, report_path or fresh_folder(spark, "profile-recommendations"))
     return ranked
 
 
@@ -67,22 +69,26 @@ def score_profile_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def recommend_all_profiles(spark: SparkSession, data_dir: str, k: int = RC.DEFAULT_K,
-                           output_path: str | None = None, rejected_path: str | None = None) -> DataFrame:
+                           output_path: str | None = None, rejected_path: str | None = None,
+                           write: bool = True) -> DataFrame:
     """profile_id, rank, item_id, title, prediction for every accepted profile.
 
-    With ``output_path`` the lists are written as a new version of a keyed
-    log, so the current table holds, per profile, its newest list (earlier
-    lists of the same profiles are replaced, other profiles keep theirs).
-    ``rejected_path`` receives profile_id and reason of rejected profiles.
+    The lists are written as a new version of a keyed log at
+    ``output_path``, so the current table holds, per profile, its newest list
+    (earlier lists of the same profiles are replaced, other profiles keep
+    theirs); rejected profiles are written with their reason to
+    ``rejected_path``. Fresh folders are used when no path is given; the
+    current table is returned.
     """
     parsed = PR.parse_profile_lines(read_table(spark, data_dir, "profile_lines"))
     report = PR.profile_report(parsed)
-    if rejected_path is not None:
-        write_version(report.where(~F.col("accepted")).select("profile_id", "reason"), rejected_path)
     lines = PR.accepted_profile_lines(parsed, report)
     ranked = RC.top_k_per_profile(RC.candidate_scores(lines, train_rows(spark, data_dir)), k)
-    if output_path is None:
+    if not write:
         return ranked
+    rejected_path = rejected_path or fresh_folder(spark, "rejected-profiles")
+    output_path = output_path or fresh_folder(spark, "profile-recommendations")
+    write_version(report.where(~F.col("accepted")).select("profile_id", "reason"), rejected_path)
     write_version(ranked, output_path)
     return current_recommendations(spark, output_path)
 

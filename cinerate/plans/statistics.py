@@ -16,6 +16,7 @@ from cinerate.operators import means as M
 from cinerate.operators.checks import require_row_count
 from cinerate.plans.inputs import train_rows
 from cinerate.sources.reports import write_report
+from cinerate.session import fresh_folder
 from cinerate.sources.tables import read_table
 
 REPORT_FIELDS = [
@@ -75,15 +76,21 @@ def nested_report(stats: DataFrame) -> DataFrame:
 
 
 def rating_statistics(spark: SparkSession, data_dir: str, report_path: str | None = None,
-                      expected_rows: int | None = None,
-                      threshold: float = DEFAULT_CLOSE_THRESHOLD) -> DataFrame:
-    """Describe ``ratings``; optionally check its stored row count and write a JSON report."""
+                      expected_rows: int | None = None, threshold: float = DEFAULT_CLOSE_THRESHOLD,
+                      write: bool = True) -> DataFrame:
+    """Describe ``ratings`` and write the nested JSON report as a new version at ``report_path``.
+
+    With ``expected_rows`` the stored row count of ``ratings`` is checked
+    first (every value read) and a mismatch stops the job. Without a report
+    path a fresh folder under the checkpoint folder is used; ``write=False``
+    only computes.
+    """
     if expected_rows is not None:
         require_row_count(read_table(spark, data_dir, "ratings"), "ratings", expected_rows)
     stats = statistics_row(train_rows(spark, data_dir), threshold)
-    if report_path is not None:
+    if write:
         stats = stats.persist()
-        write_report(nested_report(stats), report_path)
+        write_report(nested_report(stats), report_path or fresh_folder(spark, "statistics-report"))
     return stats
 
 
@@ -130,7 +137,6 @@ def distinct_users(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def report_round_trip(spark: SparkSession, data_dir: str, report_path: str | None = None) -> DataFrame:
     """Write the statistics as a nested JSON report and read the current report back as one flat row."""
-    from cinerate.session import fresh_folder
     from cinerate.sources.reports import read_report
     report_path = report_path or fresh_folder(spark, "statistics-report")
     stats = statistics_row(train_rows(spark, data_dir))

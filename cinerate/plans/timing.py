@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cinerate.session import fresh_folder
 from cinerate.sources.reports import write_report
 from cinerate.sources.tables import read_table
 
@@ -35,13 +36,17 @@ def duration_ratio(stats: DataFrame, numerator: str = "baseline", denominator: s
                      F.max(F.when(F.col("method") == denominator, F.col("mean_us")))).alias("ratio"))
 
 
-def predictor_timing_report(spark: SparkSession, data_dir: str, report_path: str | None = None) -> DataFrame:
-    """Per session and method: runs, min/max/mean/stddev in microseconds and the session's baseline-to-global ratio."""
+def predictor_timing_report(spark: SparkSession, data_dir: str, report_path: str | None = None,
+                            write: bool = True) -> DataFrame:
+    """Per session and method: runs, min/max/mean/stddev in microseconds and the session's baseline-to-global ratio.
+
+    The report is written as JSON (a new version; a fresh folder by default).
+    """
     stats = duration_stats(read_table(spark, data_dir, "method_timings"))
     ratios = duration_ratio(stats).withColumnRenamed("ratio", "baseline_to_global")
     report = stats.join(ratios, "session_id").select(
         "session_id", "method", "runs", "min_us", "max_us", "mean_us", "stddev_us", "baseline_to_global")
-    if report_path is not None:
+    if write:
         report = report.persist()
-        write_report(report, report_path)
+        write_report(report, report_path or fresh_folder(spark, "timing-report"))
     return report

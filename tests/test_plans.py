@@ -52,5 +52,5 @@ def test_top_k_is_take_ordered(spark):
 
 
 def test_per_profile_top_k_limits_before_the_shuffle(spark):
-    plan = recommendation.recommend_all_profiles(spark, data_dir("sf0.01"))._jdf.queryExecution().executedPlan()
+    plan = recommendation.recommend_all_profiles(spark, data_dir("sf0.01"), write=False)._jdf.queryExecution().executedPlan()
     assert "WindowGroupLimit" in plan.toString()
