@@ -8,7 +8,11 @@ operator removes them.
 
 Keyed upsert logs use the same layout: each version holds changed rows only,
 and the current content keeps, per key, the rows of the newest version that
-mentions that key (merge on read).
+mentions that key (merge on read). A compaction writes the merged content up
+to some version into ``_bases/base=<n>``; readers start from the newest base
+and read only the versions after it, so reading cost stays bounded however
+long a stream runs. (A table format with MERGE would do the same in place;
+this layout needs nothing beyond parquet files.)
 """
 
 from __future__ import annotations
@@ -20,39 +24,49 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 VERSION_COLUMN = "version"
+BASES = "_bases"
 
 
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
-    return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return jvm, p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 
-def committed_versions(spark: SparkSession, path: str) -> list[int]:
-    """Committed version numbers below ``path``, ascending (file listing only)."""
-    p, fs = _fs(spark, path)
-    if not fs.exists(p):
-        return []
-    jvm = spark.sparkContext._jvm
+def _numbers(statuses, prefix: str, parent: bool) -> list[int]:
     out = []
-    for status in fs.listStatus(p):
-        name = status.getPath().getName()
-        if not name.startswith(f"{VERSION_COLUMN}="):
-            continue
-        try:
-            number = int(name.split("=", 1)[1])
-        except ValueError:
-            continue
-        if fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-            out.append(number)
+    for status in statuses or []:
+        p = status.getPath().getParent() if parent else status.getPath()
+        name = p.getName()
+        if name.startswith(prefix + "="):
+            try:
+                out.append(int(name.split("=", 1)[1]))
+            except ValueError:
+                pass
     return sorted(out)
 
 
+def _listing(spark: SparkSession, path: str, prefix: str = VERSION_COLUMN) -> tuple[list[int], list[int]]:
+    """(committed, all) numbers of ``<prefix>=<n>`` folders below ``path``: two file-system calls."""
+    jvm, p, fs = _fs(spark, path)
+    if not fs.exists(p):
+        return [], []
+    committed = _numbers(fs.globStatus(jvm.org.apache.hadoop.fs.Path(f"{path.rstrip('/')}/{prefix}=*/_SUCCESS")),
+                         prefix, parent=True)
+    everything = _numbers(fs.listStatus(p), prefix, parent=False)
+    return committed, everything
+
+
+def committed_versions(spark: SparkSession, path: str) -> list[int]:
+    """Committed version numbers below ``path``, ascending."""
+    return _listing(spark, path)[0]
+
+
 def next_version(spark: SparkSession, path: str) -> int:
     """A version number greater than every existing one (time based, monotonic)."""
-    existing = committed_versions(spark, path)
+    everything = _listing(spark, path)[1]
     candidate = int(time.time() * 1000)
-    return max([candidate] + [v + 1 for v in existing])
+    return max([candidate] + [v + 1 for v in everything])
 
 
 def version_path(path: str, version: int) -> str:
@@ -91,29 +105,29 @@ def read_current(spark: SparkSession, path: str, schema=None, fmt: str = "parque
 
 
 def read_all_versions(spark: SparkSession, path: str, schema=None, fmt: str = "parquet",
-                      below: int | None = None) -> DataFrame | None:
-    """Every committed version as one DataFrame with a ``version`` column.
+                      below: int | None = None, after: int | None = None) -> DataFrame | None:
+    """Committed versions as one DataFrame with a ``version`` column.
 
-    ``below`` keeps only versions smaller than it, which lets a replayed
-    streaming batch see exactly the state its first attempt saw.
+    ``below`` keeps versions smaller than it, which lets a replayed streaming
+    batch see exactly the state its first attempt saw; ``after`` keeps
+    versions greater than it.
     """
-    versions = committed_versions(spark, path)
-    if below is not None:
-        versions = [v for v in versions if v < below]
-    if not versions:
+    committed, everything = _listing(spark, path)
+    keep = [v for v in committed if (below is None or v < below) and (after is None or v > after)]
+    if not keep:
         return None
+    lo, hi = keep[0], keep[-1]
+    uncommitted = [v for v in everything if lo <= v <= hi and v not in set(committed)]
     reader = spark.read.format(fmt).option("basePath", path)
     if schema is not None:
         reader = reader.schema(T.StructType(list(schema.fields) + [T.StructField(VERSION_COLUMN, T.LongType())]))
-    # Partition discovery reads the version from the folder names; the filter
-    # prunes uncommitted and newer folders before any file is opened.
-    return reader.load(path).where(F.col(VERSION_COLUMN).isin(versions))
-
-
-def latest_per_key(log: DataFrame, keys: list[str]) -> DataFrame:
-    """Merge on read: per key, the rows of the newest version that mentions it."""
-    newest = log.groupBy(*keys).agg(F.max(VERSION_COLUMN).alias(VERSION_COLUMN))
-    return log.join(newest, keys + [VERSION_COLUMN], "left_semi").drop(VERSION_COLUMN)
+    # Partition discovery reads the version from the folder names; the range
+    # filter prunes other folders before any file is opened, and the only list
+    # is of uncommitted attempts, normally empty.
+    cond = (F.col(VERSION_COLUMN) >= lo) & (F.col(VERSION_COLUMN) <= hi)
+    if uncommitted:
+        cond = cond & ~F.col(VERSION_COLUMN).isin(uncommitted)
+    return reader.load(path).where(cond)
 
 
 def read_appended(spark: SparkSession, path: str, schema=None) -> DataFrame | None:
@@ -133,3 +147,49 @@ def append_new_rows(df: DataFrame, path: str, keys: list[str], version: int | No
     existing = read_all_versions(spark, path, below=version)
     fresh = df if existing is None else df.join(existing.select(*keys).distinct(), keys, "left_anti")
     return write_version(fresh, path, version=version)
+
+
+def latest_per_key(log: DataFrame, keys: list[str]) -> DataFrame:
+    """Merge on read: per key, the rows of the newest version that mentions it."""
+    newest = log.groupBy(*keys).agg(F.max(VERSION_COLUMN).alias(VERSION_COLUMN))
+    return log.join(newest, keys + [VERSION_COLUMN], "left_semi").drop(VERSION_COLUMN)
+
+
+def read_keyed(spark: SparkSession, path: str, keys: list[str], schema=None) -> DataFrame | None:
+    """Current content of a keyed upsert log: the newest base plus the versions after it."""
+    bases_path = f"{path.rstrip('/')}/{BASES}"
+    bases = _listing(spark, bases_path, "base")[0]
+    base_no = bases[-1] if bases else None
+    log = read_all_versions(spark, path, schema=schema, after=base_no)
+    if base_no is None:
+        return None if log is None else latest_per_key(log, keys)
+    base = spark.read.parquet(f"{bases_path}/base={base_no}").withColumn(VERSION_COLUMN, F.lit(base_no).cast("bigint"))
+    merged = base if log is None else base.unionByName(log)
+    return latest_per_key(merged, keys)
+
+
+def state_upto(spark: SparkSession, path: str, keys: list[str], upto: int) -> DataFrame | None:
+    """Merged content of a keyed log as of version ``upto``: newest base at or below it, then later versions."""
+    bases_path = f"{path.rstrip('/')}/{BASES}"
+    bases = [b for b in _listing(spark, bases_path, "base")[0] if b <= upto]
+    base_no = bases[-1] if bases else None
+    log = read_all_versions(spark, path, after=base_no, below=upto + 1)
+    if base_no is None:
+        return None if log is None else latest_per_key(log, keys)
+    base = spark.read.parquet(f"{bases_path}/base={base_no}").withColumn(VERSION_COLUMN, F.lit(base_no).cast("bigint"))
+    return latest_per_key(base if log is None else base.unionByName(log), keys)
+
+
+def compact(spark: SparkSession, path: str, keys: list[str], upto: int) -> None:
+    """Write the merged content as of version ``upto`` as base ``upto`` (idempotent).
+
+    The base holds one current row set per key; later readers skip every
+    version at or below it.
+    """
+    bases_path = f"{path.rstrip('/')}/{BASES}"
+    if upto in _listing(spark, bases_path, "base")[0]:
+        return
+    state = state_upto(spark, path, keys, upto)
+    if state is not None:
+        # Only an uncommitted attempt of this very base can be in the way.
+        state.write.mode("overwrite").parquet(f"{bases_path}/base={upto}")

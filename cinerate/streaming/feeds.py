@@ -3,9 +3,11 @@
 Exact repeats are recognised by a streaming de-duplication on all columns;
 its state holds one key per distinct row, in the state store of the
 checkpoint, so a copy arriving months later is still dropped. Keyed outputs
-(per user, per item, per pair) are upsert logs: each batch appends the
-changed keys' current values as a new version and readers take the newest
-version of every key.
+(per user, per item, per pair, per day) are upsert logs: each batch appends
+the changed keys' current values as a new version, every
+``COMPACT_EVERY`` batches the log is compacted, and readers take the newest
+version of every key. Each batch costs work in proportion to the batch, not
+to the history.
 """
 
 from __future__ import annotations
@@ -15,9 +17,19 @@ from pyspark.sql import functions as F
 
 from cinerate.functions.ratings import invalid_reason, is_valid_rating, utc_date
 from cinerate.sources.tables import RATING_COLUMNS
-from cinerate.sources.versioned import latest_per_key, read_all_versions, read_appended, read_current, write_version
+from cinerate.sources.versioned import compact, read_appended, read_current, read_keyed, write_version
 from cinerate.streaming.runner import folders, run_available, source_stream
 
+# Batches between compactions of a keyed upsert log.
+COMPACT_EVERY = 20
+
+
+def upsert_batch(batch: DataFrame, batch_id: int, path: str, keys: list[str]) -> None:
+    """Append a batch of changed keys to an upsert log, compacting it every ``COMPACT_EVERY`` batches."""
+    write_version(batch, path, version=batch_id)
+    if batch_id > 0 and batch_id % COMPACT_EVERY == 0:
+        compact(batch.sparkSession, path, keys, batch_id)
+
 
 def stream_clean_ratings(spark: SparkSession, data_dir: str, work_dir: str | None = None,
                          source: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -67,7 +79,7 @@ def _means_upsert(spark, data_dir, work_dir, source, max_files_per_trigger, key:
 
     def write(batch: DataFrame, batch_id: int) -> None:
         # Update mode emits the full current totals of every key the batch touched.
-        write_version(batch, f.output("table"), version=batch_id)
+        upsert_batch(batch, batch_id, f.output("table"), [key])
 
     run_available(totals.writeStream.outputMode("update").foreachBatch(write), f.checkpoint)
     return current_means(spark, f.output("table"), key, mean_name)
@@ -75,10 +87,10 @@ def _means_upsert(spark, data_dir, work_dir, source, max_files_per_trigger, key:
 
 def current_means(spark: SparkSession, table_path: str, key: str, mean_name: str) -> DataFrame | None:
     """Merge-on-read view of an upserted means table: key, mean, ratings."""
-    log = read_all_versions(spark, table_path)
-    if log is None:
+    current = read_keyed(spark, table_path, [key])
+    if current is None:
         return None
-    return latest_per_key(log, [key]).select(
+    return current.select(
         key, (F.col("rating_sum") / F.col("ratings")).alias(mean_name), F.col("ratings").cast("bigint"))
 
 
@@ -110,45 +122,38 @@ def stream_latest_rating_upsert(spark: SparkSession, data_dir: str, work_dir: st
         F.max(F.struct("rated_at", "received_at", "rating")).alias("latest"))
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        write_version(batch.select("user_id", "item_id", "latest.*"), f.output("table"), version=batch_id)
+        upsert_batch(batch.select("user_id", "item_id", "latest.*"), batch_id, f.output("table"),
+                     ["user_id", "item_id"])
 
     run_available(latest.writeStream.outputMode("update").foreachBatch(write), f.checkpoint)
-    log = read_all_versions(spark, f.output("table"))
-    return latest_per_key(log, ["user_id", "item_id"]).select(*RATING_COLUMNS)
+    return read_keyed(spark, f.output("table"), ["user_id", "item_id"]).select(*RATING_COLUMNS)
 
 
 def stream_daily_rating_counts(spark: SparkSession, data_dir: str, work_dir: str | None = None,
                                source: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
     """Per UTC day of rating time: ratings, distinct users and mean, late rows updating their day.
 
-    Distinct users per day are exact: each batch keeps only (day, user) pairs
-    not seen in earlier batches (an anti join with the stored pairs), and
-    adds per-day partial counts; the result sums the partials.
+    Two stateful queries over the same feed, each with its own checkpoint:
+    one keeps per-day count and sum of distinct valid rows, the other keeps
+    the distinct (day, user) pairs and counts them per day (a distinct count
+    is not a streaming aggregate, a de-duplication followed by a count is).
+    Both upsert their per-day values; the result joins the two.
     """
     f = folders(spark, "stream-daily-counts", work_dir)
     rows = _valid_distinct(spark, data_dir, source, max_files_per_trigger).withColumn("day", utc_date("rated_at"))
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        pairs = batch.select("day", "user_id").distinct()
-        seen = read_all_versions(spark, f.output("day_users"), below=batch_id)
-        new_pairs = pairs if seen is None else pairs.join(seen.select("day", "user_id"), ["day", "user_id"],
-                                                          "left_anti")
-        write_version(new_pairs, f.output("day_users"), version=batch_id)
-        fresh = read_all_versions(spark, f.output("day_users")).where(F.col("version") == batch_id)
-        new_users = fresh.groupBy("day").agg(F.count(F.lit(1)).alias("new_users"))
-        partial = batch.groupBy("day").agg(F.count(F.lit(1)).alias("ratings"), F.sum("rating").alias("rating_sum"))
-        write_version(partial.join(new_users, "day", "left").fillna({"new_users": 0}),
-                      f.output("partials"), version=batch_id)
-        batch.unpersist()
-
-    run_available(rows.writeStream.foreachBatch(write), f.checkpoint)
-    partials = read_all_versions(spark, f.output("partials"))
-    return partials.groupBy("day").agg(
-        F.sum("ratings").cast("bigint").alias("ratings"),
-        F.sum("new_users").cast("bigint").alias("users"),
-        (F.sum("rating_sum") / F.sum("ratings")).alias("mean_rating"),
-    )
+    totals = rows.groupBy("day").agg(F.count(F.lit(1)).alias("ratings"), F.sum("rating").alias("rating_sum"))
+    valid = source_stream(spark, data_dir, "ratings", source, max_files_per_trigger).where(is_valid_rating("rating"))
+    users = (valid.select(utc_date("rated_at").alias("day"), "user_id").dropDuplicates(["day", "user_id"])
+             .groupBy("day").agg(F.count(F.lit(1)).alias("users")))
+    run_available(totals.writeStream.outputMode("update").foreachBatch(
+        lambda b, i: upsert_batch(b, i, f.output("day_totals"), ["day"])), f.checkpoint + "/totals")
+    run_available(users.writeStream.outputMode("update").foreachBatch(
+        lambda b, i: upsert_batch(b, i, f.output("day_users"), ["day"])), f.checkpoint + "/users")
+    day_totals = read_keyed(spark, f.output("day_totals"), ["day"])
+    day_users = read_keyed(spark, f.output("day_users"), ["day"])
+    return day_totals.join(day_users, "day").select(
+        "day", F.col("ratings").cast("bigint").alias("ratings"), F.col("users").cast("bigint").alias("users"),
+        (F.col("rating_sum") / F.col("ratings")).alias("mean_rating"))
 
 
 DEFAULT_LATENESS = "1 hour"

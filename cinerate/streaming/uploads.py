@@ -13,8 +13,8 @@ from cinerate.operators import profiles as PR
 from cinerate.operators import recommend as RC
 from cinerate.operators.predict import baseline_prediction
 from cinerate.plans.inputs import train_rows
-from cinerate.sources.tables import PROFILE_LINES_SCHEMA
-from cinerate.sources.versioned import latest_per_key, read_all_versions, read_appended, read_current, write_version
+from cinerate.sources.versioned import read_appended, read_current, read_keyed, write_version
+from cinerate.streaming.feeds import upsert_batch
 from cinerate.streaming.runner import folders, run_available, source_stream
 
 
@@ -60,22 +60,24 @@ def stream_profile_recommendations(spark: SparkSession, data_dir: str, work_dir:
                                    k: int = RC.DEFAULT_K) -> DataFrame:
     """Top-k titles per profile, re-evaluated whenever more of the profile's lines arrive.
 
-    Each batch stores its lines, re-parses all lines so far of the profiles it
-    touched, and writes for each of them either its new list or, when the
-    profile is (now) rejected, a tombstone row and a rejection reason. The
-    current table keeps the newest version per profile and drops tombstones.
+    The streaming state keeps, per profile, the set of its lines received so
+    far (one uploaded catalogue; copies of a line collapse). Each batch
+    emits the full line sets of the profiles it touched; they are parsed,
+    checked and scored against an item model stored once, and every touched
+    profile gets either its new list or, when it is (now) rejected, a
+    tombstone row and a rejection reason. The current table keeps the newest
+    version per profile and drops tombstones.
     """
     f = folders(spark, "stream-profile-recommendations", work_dir)
     model_path = f.output("model")
     _ensure_model(spark, data_dir, model_path)
     lines_stream = source_stream(spark, data_dir, "profile_lines", source, max_files_per_trigger)
+    profiles = lines_stream.groupBy("profile_id").agg(
+        F.collect_set(F.struct("line_no", "line")).alias("lines"))
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        write_version(batch, f.output("lines"), version=batch_id)
-        touched = batch.select("profile_id").distinct()
-        so_far = read_all_versions(spark, f.output("lines"), schema=PROFILE_LINES_SCHEMA).where(
-            F.col("version") <= batch_id).drop("version")
-        lines = so_far.join(touched, "profile_id", "left_semi").dropDuplicates(["profile_id", "line_no"])
+        lines = batch.select("profile_id", F.explode("lines").alias("l")).select(
+            "profile_id", F.col("l.line_no").alias("line_no"), F.col("l.line").alias("line"))
         parsed = PR.parse_profile_lines(lines).persist()
         report = PR.profile_report(parsed)
         accepted = PR.accepted_profile_lines(parsed, report)
@@ -83,12 +85,12 @@ def stream_profile_recommendations(spark: SparkSession, data_dir: str, work_dir:
         tombstones = report.where(~F.col("accepted")).select(
             "profile_id", F.lit(None).cast("int").alias("rank"), F.lit(None).cast("bigint").alias("item_id"),
             F.lit(None).cast("string").alias("title"), F.lit(None).cast("double").alias("prediction"))
-        write_version(ranked.unionByName(tombstones), f.output("recommendations"), version=batch_id)
-        write_version(report.where(~F.col("accepted")).select("profile_id", "reason"),
-                      f.output("rejected"), version=batch_id)
+        upsert_batch(ranked.unionByName(tombstones), batch_id, f.output("recommendations"), ["profile_id"])
+        upsert_batch(report.select("profile_id", "accepted", "reason"), batch_id, f.output("status"),
+                     ["profile_id"])
         parsed.unpersist()
 
-    run_available(lines_stream.writeStream.foreachBatch(write), f.checkpoint)
+    run_available(profiles.writeStream.outputMode("update").foreachBatch(write), f.checkpoint)
     return current_profile_lists(spark, f.output("recommendations"))
 
 
@@ -115,11 +117,11 @@ def _scores(spark: SparkSession, accepted: DataFrame, model_path: str) -> DataFr
 
 def current_profile_lists(spark: SparkSession, path: str) -> DataFrame:
     """Newest list per profile, without tombstones."""
-    log = read_all_versions(spark, path)
-    if log is None:
+    current = read_keyed(spark, path, ["profile_id"])
+    if current is None:
         return spark.createDataFrame([], T.StructType([
             T.StructField("profile_id", T.LongType()), T.StructField("rank", T.IntegerType()),
             T.StructField("item_id", T.LongType()), T.StructField("title", T.StringType()),
             T.StructField("prediction", T.DoubleType())]))
-    return latest_per_key(log, ["profile_id"]).where(F.col("rank").isNotNull()).select(
+    return current.where(F.col("rank").isNotNull()).select(
         "profile_id", "rank", "item_id", "title", "prediction")

@@ -160,3 +160,17 @@ def test_quarantine_ingest_rerun_adds_nothing(spark, scratch):
     once = ingestion.ingest_rating_lines_quarantine(spark, folder, table, quarantine).count()
     twice = ingestion.ingest_rating_lines_quarantine(spark, folder, table, quarantine).count()
     assert once == twice
+
+
+def test_upsert_logs_compact_without_changing_results(spark, scratch, monkeypatch):
+    monkeypatch.setattr(feeds, "COMPACT_EVERY", 2)
+    folder = data_dir(SF)
+    files = stage_files(read_table(spark, folder, "ratings"), os.path.join(scratch, "staged"), 7, "received_at")
+    inbox, work = os.path.join(scratch, "inbox"), os.path.join(scratch, "work")
+    deliver(files, inbox)
+    out = feeds.stream_item_means_upsert(spark, folder, work_dir=work, source=inbox, max_files_per_trigger=1)
+    assert os.path.isdir(os.path.join(work, "table", "_bases", "base=4"))
+    assert_same_rows(out, folder, load("item_means"))
+    daily = feeds.stream_daily_rating_counts(spark, folder, work_dir=os.path.join(scratch, "daily"), source=inbox,
+                                             max_files_per_trigger=1)
+    assert_same_rows(daily, folder, DAILY_SQL)
