@@ -19,7 +19,7 @@ def _profile(spark: SparkSession, data_dir: str, profile_id: int) -> DataFrame:
 
 
 def first_accepted_profile(spark: SparkSession, data_dir: str) -> int:
-    """Smallest profile_id whose catalogue is accepted (one scalar to the driver)."""
+    """Smallest profile_id whose catalogue is accepted (one scalar to the Spark driver)."""
     report = PR.profile_report(PR.parse_profile_lines(read_table(spark, data_dir, "profile_lines")))
     row = report.where("accepted").agg(F.min("profile_id").alias("p")).first()
     if row is None or row["p"] is None:

@@ -1,4 +1,4 @@
-"""Reference SQL of the jobs, one ``<job>.sql`` file per job beside this module.
+"""SQL answers of the jobs, one ``<job>.sql`` file per job beside this module.
 
 Each file states in plain SQL (DuckDB dialect, tables as views named like
 the parquet datasets) what the job of the same name returns; the test suite

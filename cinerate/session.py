@@ -2,8 +2,11 @@
 
 The jobs assume adaptive query execution: it coalesces small shuffle
 partitions, turns a join into a broadcast only after measuring the smaller
-side at runtime, and splits skewed join partitions (a title or a viewer may
-hold a large share of all ratings).
+side at runtime, and splits skewed join partitions. A title or a viewer may
+hold a large share of all ratings; aggregations absorb that with map-side
+partial aggregation, and a join on such a key has its oversized partition
+split into several tasks, each joined with a copy of the key's single
+lookup row.
 """
 
 from __future__ import annotations
@@ -19,6 +22,9 @@ RECOMMENDED_SQL_CONF = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "4",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64MB",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "64MB",
     "spark.sql.adaptive.localShuffleReader.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.optimizer.runtime.bloomFilter.enabled": "true",

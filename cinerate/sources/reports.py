@@ -11,7 +11,7 @@ def write_report(report: DataFrame, path: str) -> str:
     """Write a (possibly nested) report as JSON lines; earlier reports stay as older versions.
 
     The report is written by the executors like any other DataFrame (JSON
-    lines, one file per partition), never assembled on the driver.
+    lines, one file per partition), never assembled on the Spark driver.
     """
     return write_version(report, path, fmt="json")
 

@@ -1,4 +1,4 @@
-"""Comparing DataFrame results with DuckDB answers to the reference SQL."""
+"""Comparing DataFrame results with DuckDB running the SQL answers."""
 
 from __future__ import annotations
 

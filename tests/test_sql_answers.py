@@ -1,4 +1,4 @@
-"""Every job with reference SQL returns the same rows as DuckDB running it."""
+"""Every job with an SQL answer returns the same rows as DuckDB running it."""
 
 from __future__ import annotations
 
@@ -6,7 +6,7 @@ import pytest
 
 from cinerate.plans import (analytics, checks, deviations, ingestion, prediction, recommendation, statistics,
                             steps, timing, validation)
-from cinerate.plans.reference_sql import load, load_all
+from cinerate.plans.sql_answers import load, load_all
 from tests.compare import assert_same_rows
 from tests.conftest import data_dir
 
@@ -92,6 +92,6 @@ def test_every_sql_file_has_a_job():
 
 
 @pytest.mark.parametrize("name", sorted(JOBS))
-def test_job_matches_reference_sql(spark, name):
+def test_job_matches_sql_answer(spark, name):
     folder = data_dir("sf0.01")
     assert_same_rows(JOBS[name](spark, folder), folder, load(name))

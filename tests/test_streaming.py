@@ -7,7 +7,7 @@ import os
 from pyspark.sql import functions as F
 
 from cinerate.plans import ingestion, prediction, recommendation, statistics
-from cinerate.plans.reference_sql import load
+from cinerate.plans.sql_answers import load
 from cinerate.sources.tables import read_table
 from cinerate.streaming import feeds, incremental, monitor, uploads
 from tests.compare import assert_same_rows, run_sql
