@@ -166,3 +166,27 @@ def ingestion_lag_profile(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count_if(lag_us > F.lit(3600 * 1000000)).alias("late_rows"),
         F.floor(F.max(lag_us) / F.lit(1000000)).cast("bigint").alias("max_lag_seconds"),
     )
+
+
+HOT_KEYS = 10
+
+
+def hot_key_report(spark: SparkSession, data_dir: str, top: int = HOT_KEYS) -> DataFrame:
+    """The keys holding the largest shares of valid rating rows, per key column.
+
+    key_column ('user_id' or 'item_id'), rank, key, rows and share of all
+    distinct valid rows. Shares near or above 1 / (number of tasks) flag
+    keys whose joins and windows need splitting.
+    """
+    valid = train_rows(spark, data_dir)
+    total = F.broadcast(valid.agg(F.count(F.lit(1)).alias("_total")))
+    parts = []
+    for column in ("user_id", "item_id"):
+        counts = valid.groupBy(F.col(column).alias("key")).agg(F.count(F.lit(1)).alias("rows"))
+        order = [F.col("rows").desc(), F.col("key").asc()]
+        best = counts.orderBy(*order).limit(top)
+        parts.append(best.crossJoin(total).select(
+            F.lit(column).alias("key_column"),
+            F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank"),
+            "key", "rows", (F.col("rows") / F.col("_total")).alias("share")))
+    return parts[0].unionByName(parts[1])

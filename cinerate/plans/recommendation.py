@@ -81,6 +81,9 @@ def recommend_all_profiles(spark: SparkSession, data_dir: str, k: int = RC.DEFAU
     current table is returned.
     """
     parsed = PR.parse_profile_lines(read_table(spark, data_dir, "profile_lines"))
+    if write:
+        # Two outputs read the parsed lines; parse once.
+        parsed = parsed.persist()
     report = PR.profile_report(parsed)
     lines = PR.accepted_profile_lines(parsed, report)
     ranked = RC.top_k_per_profile(RC.candidate_scores(lines, train_rows(spark, data_dir)), k)
@@ -88,8 +91,11 @@ def recommend_all_profiles(spark: SparkSession, data_dir: str, k: int = RC.DEFAU
         return ranked
     rejected_path = rejected_path or fresh_folder(spark, "rejected-profiles")
     output_path = output_path or fresh_folder(spark, "profile-recommendations")
-    write_version(report.where(~F.col("accepted")).select("profile_id", "reason"), rejected_path)
-    write_version(ranked, output_path)
+    try:
+        write_version(report.where(~F.col("accepted")).select("profile_id", "reason"), rejected_path)
+        write_version(ranked, output_path)
+    finally:
+        parsed.unpersist()
     return current_recommendations(spark, output_path)
 
 
@@ -116,3 +122,18 @@ def profile_lines_validation_report(spark: SparkSession, data_dir: str) -> DataF
     """Per profile: lines, rated, unrated, malformed, repeated_items, accepted."""
     report = PR.profile_report(PR.parse_profile_lines(read_table(spark, data_dir, "profile_lines")))
     return report.select("profile_id", "lines", "rated", "unrated", "malformed", "repeated_items", "accepted")
+
+
+def recommendation_coverage(spark: SparkSession, data_dir: str, k: int = RC.DEFAULT_K) -> DataFrame:
+    """Per title recommended to at least one profile: how often and how high.
+
+    item_id, title, profiles (accepted profiles with the title in their
+    top k), share (of all accepted profiles) and best_rank. A few titles
+    with a large share mean the lists follow popularity more than taste.
+    """
+    ranked = recommend_all_profiles(spark, data_dir, k=k, write=False)
+    accepted = ranked.agg(F.count_distinct("profile_id").alias("_profiles"))
+    per_item = ranked.groupBy("item_id").agg(
+        F.count(F.lit(1)).alias("profiles"), F.min("rank").alias("best_rank"), F.min("title").alias("title"))
+    return per_item.crossJoin(F.broadcast(accepted)).select(
+        "item_id", "title", "profiles", (F.col("profiles") / F.col("_profiles")).alias("share"), "best_rank")

@@ -84,6 +84,8 @@ JOBS = {
     "join_item_deviation": steps.join_item_deviation,
     "denormalize": steps.denormalize,
     "join_actuals": steps.join_actuals,
+    "recommendation_coverage": recommendation.recommendation_coverage,
+    "hot_key_report": analytics.hot_key_report,
 }
 
 
