@@ -16,7 +16,7 @@ from cinerate.operators import model as MD
 from cinerate.operators.predict import baseline_prediction, require_known_users, score, single_method
 from cinerate.plans.inputs import test_rows, train_rows
 from cinerate.session import fresh_folder
-from cinerate.sources.reports import write_report
+from cinerate.sources.reports import publish
 from cinerate.sources.tables import read_table
 from cinerate.sources.versioned import read_current, write_version
 
@@ -79,8 +79,7 @@ def evaluate_predictors(spark: SparkSession, data_dir: str, report_path: str | N
     """
     result = E.mae_by_method(scored_heldout(spark, data_dir, alpha=alpha))
     if write:
-        result = result.persist()
-        write_report(result, report_path or fresh_folder(spark, "predictor-mae-report"))
+        return publish(result, report_path or fresh_folder(spark, "predictor-mae-report"))
     return result
 
 

@@ -9,7 +9,7 @@ from cinerate.operators import profiles as PR
 from cinerate.operators import recommend as RC
 from cinerate.plans.inputs import train_rows
 from cinerate.session import fresh_folder
-from cinerate.sources.reports import write_report
+from cinerate.sources.reports import publish
 from cinerate.sources.tables import read_table
 from cinerate.sources.versioned import latest_per_key, read_all_versions, write_version
 
@@ -56,8 +56,7 @@ def recommend_for_profile(spark: SparkSession, data_dir: str, profile_id: int |
     scores = RC.candidate_scores(lines, train_rows(spark, data_dir), restrict_items=True)
     ranked = RC.top_k(scores, k)
     if write:
-        ranked = ranked.persist()
-        write_report(ranked, report_path or fresh_folder(spark, "profile-recommendations"))
+        return publish(ranked, report_path or fresh_folder(spark, "profile-recommendations"))
     return ranked
 
 

@@ -15,7 +15,7 @@ from cinerate.functions.ratings import DEFAULT_CLOSE_THRESHOLD, is_close
 from cinerate.operators import means as M
 from cinerate.operators.checks import require_row_count
 from cinerate.plans.inputs import train_rows
-from cinerate.sources.reports import write_report
+from cinerate.sources.reports import publish
 from cinerate.session import fresh_folder
 from cinerate.sources.tables import read_table
 
@@ -89,8 +89,7 @@ def rating_statistics(spark: SparkSession, data_dir: str, report_path: str | Non
         require_row_count(read_table(spark, data_dir, "ratings"), "ratings", expected_rows)
     stats = statistics_row(train_rows(spark, data_dir), threshold)
     if write:
-        stats = stats.persist()
-        write_report(nested_report(stats), report_path or fresh_folder(spark, "statistics-report"))
+        return flatten_report(publish(nested_report(stats), report_path or fresh_folder(spark, "statistics-report")))
     return stats
 
 
@@ -135,20 +134,19 @@ def distinct_users(spark: SparkSession, data_dir: str) -> DataFrame:
     return valid.agg(F.count_distinct("user_id").alias("users"), F.count_distinct("item_id").alias("items"))
 
 
-def report_round_trip(spark: SparkSession, data_dir: str, report_path: str | None = None) -> DataFrame:
-    """Write the statistics as a nested JSON report and read the current report back as one flat row."""
-    from cinerate.sources.reports import read_report
-    report_path = report_path or fresh_folder(spark, "statistics-report")
-    stats = statistics_row(train_rows(spark, data_dir))
-    nested = nested_report(stats)
-    write_report(nested, report_path)
-    back = read_report(spark, report_path, nested.schema)
-    return back.select(
+def flatten_report(nested: DataFrame) -> DataFrame:
+    """The nested statistics report as one flat row with the statistics' column names."""
+    return nested.select(
         "global_mean",
-        *[F.col(f"users.{k}").alias(n) for k, n in (("min", "user_mean_min"), ("max", "user_mean_max"),
-                                                     ("average", "user_mean_avg"))],
-        F.col("users.all_close").alias("users_all_close"), F.col("users.close_ratio").alias("users_close_ratio"),
-        *[F.col(f"items.{k}").alias(n) for k, n in (("min", "item_mean_min"), ("max", "item_mean_max"),
-                                                     ("average", "item_mean_avg"))],
-        F.col("items.all_close").alias("items_all_close"), F.col("items.close_ratio").alias("items_close_ratio"),
+        F.col("users.min").alias("user_mean_min"), F.col("users.max").alias("user_mean_max"),
+        F.col("users.average").alias("user_mean_avg"), F.col("users.all_close").alias("users_all_close"),
+        F.col("users.close_ratio").alias("users_close_ratio"),
+        F.col("items.min").alias("item_mean_min"), F.col("items.max").alias("item_mean_max"),
+        F.col("items.average").alias("item_mean_avg"), F.col("items.all_close").alias("items_all_close"),
+        F.col("items.close_ratio").alias("items_close_ratio"),
     )
+
+
+def report_round_trip(spark: SparkSession, data_dir: str, report_path: str | None = None) -> DataFrame:
+    """Write the statistics as a nested JSON report and read the current report back as one flat row."""
+    return rating_statistics(spark, data_dir, report_path=report_path)

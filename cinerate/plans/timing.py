@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cinerate.session import fresh_folder
-from cinerate.sources.reports import write_report
+from cinerate.sources.reports import publish
 from cinerate.sources.tables import read_table
 
 
@@ -47,6 +47,5 @@ def predictor_timing_report(spark: SparkSession, data_dir: str, report_path: str
     report = stats.join(ratios, "session_id").select(
         "session_id", "method", "runs", "min_us", "max_us", "mean_us", "stddev_us", "baseline_to_global")
     if write:
-        report = report.persist()
-        write_report(report, report_path or fresh_folder(spark, "timing-report"))
+        return publish(report, report_path or fresh_folder(spark, "timing-report"))
     return report

@@ -19,3 +19,13 @@ def write_report(report: DataFrame, path: str) -> str:
 def read_report(spark: SparkSession, path: str, schema) -> DataFrame | None:
     """The current report, parsed with the schema it was written with."""
     return read_current(spark, path, schema=schema, fmt="json")
+
+
+def publish(report: DataFrame, path: str) -> DataFrame:
+    """Write ``report`` once and return what was written, read back from the report folder.
+
+    The computation runs exactly once (for the write); callers then read the
+    small written report instead of re-running the plan or holding a cache.
+    """
+    write_report(report, path)
+    return read_report(report.sparkSession, path, report.schema)

@@ -24,9 +24,9 @@ from pyspark.sql import types as T
 
 from cinerate.functions.ratings import DEFAULT_CLOSE_THRESHOLD, is_close, utc_date
 from cinerate.operators.cleaning import valid_ratings
-from cinerate.plans.statistics import REPORT_FIELDS, nested_report
+from cinerate.plans.statistics import REPORT_FIELDS, flatten_report, nested_report
 from cinerate.session import fresh_folder
-from cinerate.sources.reports import write_report
+from cinerate.sources.reports import publish
 from cinerate.sources.tables import read_table
 from cinerate.sources.versioned import read_current, write_version
 
@@ -107,8 +107,7 @@ def refresh_statistics(ratings: DataFrame, store_path: str, until_day: dt.date,
         write_version(merge_totals(stored, increment_totals(increment), until_day), store_path)
     stats = statistics_from_totals(read_current(spark, store_path, schema=TOTALS_SCHEMA))
     if report_path is not None:
-        stats = stats.persist()
-        write_report(nested_report(stats), report_path)
+        return flatten_report(publish(nested_report(stats), report_path))
     return stats
 
 
