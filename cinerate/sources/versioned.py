@@ -1,15 +1,17 @@
 """Tables replaced by writing a new version instead of deleting the old one.
 
-A versioned table is a folder of ``version=<n>`` sub-folders. A writer adds a
-new version; readers use the greatest version whose write committed (it holds
-``_SUCCESS``). Nothing is ever deleted, so a failed or concurrent writer
-cannot destroy the current content, and old versions stay available until an
-operator removes them.
+A versioned table is a folder of ``version=<n>/attempt=<k>`` sub-folders. A
+writer adds a new version; an attempt is committed when it holds
+``_SUCCESS``, and a version's content is its first committed attempt. A
+write that fails half-way leaves an uncommitted attempt that readers skip;
+the retry writes the next attempt beside it. Nothing is ever deleted, so a
+failed or concurrent writer cannot destroy current content, and old versions
+stay available until an operator removes them.
 
 Keyed upsert logs use the same layout: each version holds changed rows only,
 and the current content keeps, per key, the rows of the newest version that
 mentions that key (merge on read). A compaction writes the merged content up
-to some version into ``_bases/base=<n>``; readers start from the newest base
+to some version as a base in ``_bases``; readers start from the newest base
 and read only the versions after it, so reading cost stays bounded however
 long a stream runs. (A table format with MERGE would do the same in place;
 this layout needs nothing beyond parquet files.)
@@ -24,6 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 VERSION_COLUMN = "version"
+ATTEMPT_COLUMN = "attempt"
 BASES = "_bases"
 
 
@@ -33,75 +36,90 @@ def _fs(spark: SparkSession, path: str):
     return jvm, p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 
-def _numbers(statuses, prefix: str, parent: bool) -> list[int]:
-    out = []
-    for status in statuses or []:
-        p = status.getPath().getParent() if parent else status.getPath()
-        name = p.getName()
-        if name.startswith(prefix + "="):
-            try:
-                out.append(int(name.split("=", 1)[1]))
-            except ValueError:
-                pass
-    return sorted(out)
+def _number(name: str, prefix: str) -> int | None:
+    if not name.startswith(prefix + "="):
+        return None
+    try:
+        return int(name.split("=", 1)[1])
+    except ValueError:
+        return None
 
 
-def _listing(spark: SparkSession, path: str, prefix: str = VERSION_COLUMN) -> tuple[list[int], list[int]]:
-    """(committed, all) numbers of ``<prefix>=<n>`` folders below ``path``: two file-system calls."""
+def _listing(spark: SparkSession, path: str, prefix: str = VERSION_COLUMN) -> tuple[dict[int, int], dict[int, int]]:
+    """({version: first committed attempt}, {version: number of attempt folders}) in two file-system calls."""
     jvm, p, fs = _fs(spark, path)
     if not fs.exists(p):
-        return [], []
-    committed = _numbers(fs.globStatus(jvm.org.apache.hadoop.fs.Path(f"{path.rstrip('/')}/{prefix}=*/_SUCCESS")),
-                         prefix, parent=True)
-    everything = _numbers(fs.listStatus(p), prefix, parent=False)
-    return committed, everything
+        return {}, {}
+    root = path.rstrip("/")
+    committed: dict[int, int] = {}
+    for status in fs.globStatus(jvm.org.apache.hadoop.fs.Path(f"{root}/{prefix}=*/{ATTEMPT_COLUMN}=*/_SUCCESS")) or []:
+        attempt_dir = status.getPath().getParent()
+        v = _number(attempt_dir.getParent().getName(), prefix)
+        a = _number(attempt_dir.getName(), ATTEMPT_COLUMN)
+        if v is not None and a is not None and (v not in committed or a < committed[v]):
+            committed[v] = a
+    attempts: dict[int, int] = {}
+    for status in fs.globStatus(jvm.org.apache.hadoop.fs.Path(f"{root}/{prefix}=*/{ATTEMPT_COLUMN}=*")) or []:
+        v = _number(status.getPath().getParent().getName(), prefix)
+        if v is not None:
+            attempts[v] = attempts.get(v, 0) + 1
+    return committed, attempts
 
 
 def committed_versions(spark: SparkSession, path: str) -> list[int]:
     """Committed version numbers below ``path``, ascending."""
-    return _listing(spark, path)[0]
+    return sorted(_listing(spark, path)[0])
 
 
 def next_version(spark: SparkSession, path: str) -> int:
     """A version number greater than every existing one (time based, monotonic)."""
-    everything = _listing(spark, path)[1]
+    existing = _listing(spark, path)[1]
     candidate = int(time.time() * 1000)
-    return max([candidate] + [v + 1 for v in everything])
+    return max([candidate] + [v + 1 for v in existing])
+
+
+def _attempt_path(path: str, version: int, attempt: int, prefix: str = VERSION_COLUMN) -> str:
+    return f"{path.rstrip('/')}/{prefix}={version}/{ATTEMPT_COLUMN}={attempt}"
 
 
-def version_path(path: str, version: int) -> str:
-    return f"{path.rstrip('/')}/{VERSION_COLUMN}={version}"
+def version_path(spark: SparkSession, path: str, version: int) -> str | None:
+    """Folder holding the committed content of ``version``, or None."""
+    committed = _listing(spark, path)[0]
+    return _attempt_path(path, version, committed[version]) if version in committed else None
+
+
+def _write_attempt(df: DataFrame, path: str, version: int, fmt: str, prefix: str = VERSION_COLUMN) -> str:
+    committed, attempts = _listing(df.sparkSession, path, prefix)
+    if version in committed:
+        # A replayed streaming batch: its version is already written.
+        return _attempt_path(path, version, committed[version], prefix)
+    target = _attempt_path(path, version, attempts.get(version, 0), prefix)
+    df.write.mode("errorifexists").format(fmt).save(target)
+    return target
 
 
 def write_version(df: DataFrame, path: str, version: int | None = None, fmt: str = "parquet") -> str:
-    """Write ``df`` as a new version of the table at ``path``; returns its folder.
+    """Write ``df`` as a version of the table at ``path``; returns the folder written (or found).
 
-    With an explicit version (a streaming batch id) an already committed
-    version is left as it is, so replaying a batch is idempotent.
+    Without ``version`` a new, greater version is added. With an explicit
+    version (a streaming batch id) an already committed version is left as
+    it is, so replaying a batch is idempotent.
     """
-    spark = df.sparkSession
     if version is None:
-        version = next_version(spark, path)
-        mode = "errorifexists"
-    else:
-        if version in committed_versions(spark, path):
-            return version_path(path, version)
-        # Only an uncommitted attempt of this very version can be in the way.
-        mode = "overwrite"
-    target = version_path(path, version)
-    df.write.mode(mode).format(fmt).save(target)
-    return target
+        version = next_version(df.sparkSession, path)
+    return _write_attempt(df, path, version, fmt)
 
 
 def read_current(spark: SparkSession, path: str, schema=None, fmt: str = "parquet") -> DataFrame | None:
     """The newest committed version, or None when nothing was written yet."""
-    versions = committed_versions(spark, path)
-    if not versions:
+    committed = _listing(spark, path)[0]
+    if not committed:
         return None
+    newest = max(committed)
     reader = spark.read.format(fmt)
     if schema is not None:
         reader = reader.schema(schema)
-    return reader.load(version_path(path, versions[-1]))
+    return reader.load(_attempt_path(path, newest, committed[newest]))
 
 
 def read_all_versions(spark: SparkSession, path: str, schema=None, fmt: str = "parquet",
@@ -112,22 +130,28 @@ def read_all_versions(spark: SparkSession, path: str, schema=None, fmt: str = "p
     batch see exactly the state its first attempt saw; ``after`` keeps
     versions greater than it.
     """
-    committed, everything = _listing(spark, path)
-    keep = [v for v in committed if (below is None or v < below) and (after is None or v > after)]
+    committed, attempts = _listing(spark, path)
+    keep = sorted(v for v in committed if (below is None or v < below) and (after is None or v > after))
     if not keep:
         return None
     lo, hi = keep[0], keep[-1]
-    uncommitted = [v for v in everything if lo <= v <= hi and v not in set(committed)]
     reader = spark.read.format(fmt).option("basePath", path)
     if schema is not None:
-        reader = reader.schema(T.StructType(list(schema.fields) + [T.StructField(VERSION_COLUMN, T.LongType())]))
-    # Partition discovery reads the version from the folder names; the range
-    # filter prunes other folders before any file is opened, and the only list
-    # is of uncommitted attempts, normally empty.
-    cond = (F.col(VERSION_COLUMN) >= lo) & (F.col(VERSION_COLUMN) <= hi)
-    if uncommitted:
-        cond = cond & ~F.col(VERSION_COLUMN).isin(uncommitted)
-    return reader.load(path).where(cond)
+        reader = reader.schema(T.StructType(list(schema.fields) + [
+            T.StructField(VERSION_COLUMN, T.LongType()), T.StructField(ATTEMPT_COLUMN, T.IntegerType())]))
+    # Partition discovery reads version and attempt from the folder names; the
+    # filters prune other folders before any file is opened. Normally every
+    # version has one attempt, numbered 0, so the exception lists stay empty.
+    v, a = F.col(VERSION_COLUMN), F.col(ATTEMPT_COLUMN)
+    irregular = [x for x in range(lo, hi + 1) if x in attempts and (x not in keep or committed[x] != 0
+                                                                     or attempts[x] > 1)]
+    cond = (v >= lo) & (v <= hi) & (a == 0)
+    if irregular:
+        cond = cond & ~v.isin(irregular)
+        for x in irregular:
+            if x in keep:
+                cond = cond | ((v == F.lit(x)) & (a == F.lit(committed[x])))
+    return reader.load(path).where(cond).drop(ATTEMPT_COLUMN)
 
 
 def read_appended(spark: SparkSession, path: str, schema=None) -> DataFrame | None:
@@ -155,41 +179,36 @@ def latest_per_key(log: DataFrame, keys: list[str]) -> DataFrame:
     return log.join(newest, keys + [VERSION_COLUMN], "left_semi").drop(VERSION_COLUMN)
 
 
-def read_keyed(spark: SparkSession, path: str, keys: list[str], schema=None) -> DataFrame | None:
-    """Current content of a keyed upsert log: the newest base plus the versions after it."""
-    bases_path = f"{path.rstrip('/')}/{BASES}"
-    bases = _listing(spark, bases_path, "base")[0]
-    base_no = bases[-1] if bases else None
-    log = read_all_versions(spark, path, schema=schema, after=base_no)
-    if base_no is None:
-        return None if log is None else latest_per_key(log, keys)
-    base = spark.read.parquet(f"{bases_path}/base={base_no}").withColumn(VERSION_COLUMN, F.lit(base_no).cast("bigint"))
-    merged = base if log is None else base.unionByName(log)
-    return latest_per_key(merged, keys)
+def _bases(spark: SparkSession, path: str) -> dict[int, int]:
+    return _listing(spark, f"{path.rstrip('/')}/{BASES}", "base")[0]
 
 
-def state_upto(spark: SparkSession, path: str, keys: list[str], upto: int) -> DataFrame | None:
-    """Merged content of a keyed log as of version ``upto``: newest base at or below it, then later versions."""
-    bases_path = f"{path.rstrip('/')}/{BASES}"
-    bases = [b for b in _listing(spark, bases_path, "base")[0] if b <= upto]
-    base_no = bases[-1] if bases else None
-    log = read_all_versions(spark, path, after=base_no, below=upto + 1)
+def state_upto(spark: SparkSession, path: str, keys: list[str], upto: int | None = None) -> DataFrame | None:
+    """Merged content of a keyed log as of version ``upto`` (or now): newest base, then later versions."""
+    bases = _bases(spark, path)
+    usable = [b for b in bases if upto is None or b <= upto]
+    base_no = max(usable) if usable else None
+    log = read_all_versions(spark, path, after=base_no, below=None if upto is None else upto + 1)
     if base_no is None:
         return None if log is None else latest_per_key(log, keys)
-    base = spark.read.parquet(f"{bases_path}/base={base_no}").withColumn(VERSION_COLUMN, F.lit(base_no).cast("bigint"))
+    base_dir = _attempt_path(f"{path.rstrip('/')}/{BASES}", base_no, bases[base_no], "base")
+    base = spark.read.parquet(base_dir).withColumn(VERSION_COLUMN, F.lit(base_no).cast("bigint"))
     return latest_per_key(base if log is None else base.unionByName(log), keys)
 
 
+def read_keyed(spark: SparkSession, path: str, keys: list[str]) -> DataFrame | None:
+    """Current content of a keyed upsert log."""
+    return state_upto(spark, path, keys)
+
+
 def compact(spark: SparkSession, path: str, keys: list[str], upto: int) -> None:
     """Write the merged content as of version ``upto`` as base ``upto`` (idempotent).
 
     The base holds one current row set per key; later readers skip every
     version at or below it.
     """
-    bases_path = f"{path.rstrip('/')}/{BASES}"
-    if upto in _listing(spark, bases_path, "base")[0]:
+    if upto in _bases(spark, path):
         return
     state = state_upto(spark, path, keys, upto)
     if state is not None:
-        # Only an uncommitted attempt of this very base can be in the way.
-        state.write.mode("overwrite").parquet(f"{bases_path}/base={upto}")
+        _write_attempt(state, f"{path.rstrip('/')}/{BASES}", upto, "parquet", prefix="base")

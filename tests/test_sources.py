@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from cinerate.plans import statistics, timing
 from cinerate.sources.reports import read_report
 from cinerate.sources.text import read_personal, read_ratings_text, write_personal_text, write_ratings_text
-from cinerate.sources.versioned import committed_versions, read_current, write_version
+from cinerate.sources.versioned import committed_versions, read_all_versions, read_current, write_version
 from tests.conftest import data_dir
 
 
@@ -89,4 +89,18 @@ def test_versioned_write_keeps_old_versions(spark, scratch):
     # A replayed batch id leaves the committed version as it was.
     write_version(spark.range(7).withColumn("x", F.lit(1)), path, version=1)
     write_version(spark.range(9).withColumn("x", F.lit(1)), path, version=1)
-    assert spark.read.parquet(os.path.join(path, "version=1")).count() == 7
+    assert spark.read.parquet(os.path.join(path, "version=1", "attempt=0")).count() == 7
+
+
+def test_failed_attempt_is_skipped_and_nothing_is_deleted(spark, scratch):
+    path = os.path.join(scratch, "log")
+    write_version(spark.range(3), path, version=0)
+    # Simulate an attempt of version 1 that died before committing.
+    broken = os.path.join(path, "version=1", "attempt=0")
+    spark.range(100).write.parquet(broken)
+    os.remove(os.path.join(broken, "_SUCCESS"))
+    write_version(spark.range(5), path, version=1)
+    assert os.path.isdir(broken)
+    log = read_all_versions(spark, path)
+    assert log.count() == 8
+    assert sorted(r["version"] for r in log.select("version").distinct().collect()) == [0, 1]

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from cinerate.plans import ingestion, prediction, recommendation, statistics
 from cinerate.plans.sql_answers import load
 from cinerate.sources.tables import read_table
+from cinerate.sources.versioned import read_appended
 from cinerate.streaming import feeds, incremental, monitor, uploads
 from tests.compare import assert_same_rows, run_sql
 from tests.conftest import data_dir
@@ -109,8 +110,7 @@ def test_hourly_watermark_drops_rows_behind_the_watermark(spark, scratch):
 def test_ingest_rating_lines_stream_restart(spark, scratch):
     out = _restartable(spark, scratch, "rating_lines", "line_no", uploads.stream_ingest_rating_lines, parts=4, first=2)
     assert_same_rows(out, data_dir(SF), load("ingest_rating_lines_quarantine"))
-    quarantine = spark.read.option("basePath", os.path.join(scratch, "work", "quarantine")).parquet(
-        os.path.join(scratch, "work", "quarantine"))
+    quarantine = read_appended(spark, os.path.join(scratch, "work", "quarantine"))
     total = out.count() + quarantine.count()
     assert total == read_table(spark, data_dir(SF), "rating_lines").count()
 
