@@ -26,6 +26,16 @@ def is_valid_rating(c: str | Column = "rating", lo: float = RATING_MIN, hi: floa
     return F.coalesce(r.isNotNull() & ~F.isnan(r) & (r >= F.lit(lo)) & (r <= F.lit(hi)), F.lit(False))
 
 
+def valid_rating_filter(c: str | Column = "rating", lo: float = RATING_MIN, hi: float = RATING_MAX) -> Column:
+    """Filter form of ``is_valid_rating``: a plain conjunction, so the bounds reach the parquet scan.
+
+    NULL ratings make it NULL, which a filter drops; use ``is_valid_rating``
+    wherever the result is negated or counted.
+    """
+    r = _col(c)
+    return r.isNotNull() & (r >= F.lit(lo)) & (r <= F.lit(hi)) & ~F.isnan(r)
+
+
 def invalid_reason(c: str | Column = "rating", lo: float = RATING_MIN, hi: float = RATING_MAX) -> Column:
     """'null', 'nan' or 'out_of_range' for an invalid rating, NULL for a valid one."""
     r = _col(c)

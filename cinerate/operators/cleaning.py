@@ -14,12 +14,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cinerate.functions.ratings import invalid_reason, is_valid_rating
+from cinerate.functions.ratings import invalid_reason, is_valid_rating, valid_rating_filter
 
 
 def valid_ratings(ratings: DataFrame, distinct: bool = True) -> DataFrame:
     """Valid rows; with ``distinct`` rows equal in all columns collapse into one."""
-    valid = ratings.where(is_valid_rating("rating"))
+    valid = ratings.where(valid_rating_filter("rating"))
     return valid.distinct() if distinct else valid
 
 
