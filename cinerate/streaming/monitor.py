@@ -10,7 +10,7 @@ from cinerate.operators import model as MD
 from cinerate.operators.predict import METHODS, PREDICTION_COLUMNS, score
 from cinerate.plans.inputs import train_rows
 from cinerate.sources.tables import RATING_COLUMNS
-from cinerate.sources.versioned import read_current, write_version
+from cinerate.sources.versioned import read_appended, read_current, write_version
 from cinerate.streaming.runner import folders, run_available, source_stream
 
 
@@ -38,31 +38,35 @@ def stream_heldout_mae_monitor(spark: SparkSession, data_dir: str, work_dir: str
     """Running test_rows and mae per method over held-out ratings arriving as a stream.
 
     The five predictors are fitted once on the valid training ratings and
-    stored. Arriving rows are de-duplicated across batches, scored by a
-    stream-static join, and summed into running absolute errors. A row whose
-    user has no training rating fails the job.
+    stored. Arriving rows are de-duplicated across batches in the state
+    store; each micro-batch is then scored as an ordinary batch plan (so
+    adaptive execution sizes its joins and splits a hot title), and its
+    error sums are appended as the batch's version. The running figures are
+    the sums over all versions. A row whose user has no training rating
+    fails the job.
     """
     f = folders(spark, "stream-heldout-mae", work_dir)
     model_path = f.output("model")
-    model = load_model(spark, model_path)
-    if model is None:
+    if load_model(spark, model_path) is None:
         store_model(MD.fit(train_rows(spark, data_dir)), model_path)
-        model = load_model(spark, model_path)
     arriving = (source_stream(spark, data_dir, "heldout_ratings", source, max_files_per_trigger)
                 .where(is_valid_rating("rating") & F.col("user_id").isNotNull() & F.col("item_id").isNotNull())
                 .dropDuplicates(RATING_COLUMNS))
-    scored = score(model, arriving, alpha=alpha, unknown_user="fail")
-    totals = scored.groupBy().agg(
-        F.count(F.lit(1)).alias("test_rows"),
-        *[F.sum(F.abs(F.col(PREDICTION_COLUMNS[m]) - F.col("rating"))).alias(f"err_{i}")
-          for i, m in enumerate(METHODS)])
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        write_version(batch, f.output("errors"), version=batch_id)
+        model = load_model(spark, model_path)
+        scored = score(model, batch, alpha=alpha, unknown_user="fail")
+        sums = scored.agg(
+            F.count(F.lit(1)).alias("test_rows"),
+            *[F.sum(F.abs(F.col(PREDICTION_COLUMNS[m]) - F.col("rating"))).alias(f"err_{i}")
+              for i, m in enumerate(METHODS)])
+        write_version(sums, f.output("errors"), version=batch_id)
 
-    run_available(totals.writeStream.outputMode("complete").foreachBatch(write), f.checkpoint)
-    current = read_current(spark, f.output("errors"))
-    return current.select(F.explode(F.array(*[F.struct(
-        F.lit(m).alias("method"), F.col("test_rows").cast("bigint").alias("test_rows"),
+    run_available(arriving.writeStream.foreachBatch(write), f.checkpoint)
+    log = read_appended(spark, f.output("errors"))
+    totals = log.agg(F.sum("test_rows").alias("test_rows"),
+                     *[F.sum(f"err_{i}").alias(f"err_{i}") for i in range(len(METHODS))])
+    return totals.select(F.explode(F.array(*[F.struct(
+        F.lit(m).alias("method"), F.coalesce(F.col("test_rows"), F.lit(0)).cast("bigint").alias("test_rows"),
         F.try_divide(F.col(f"err_{i}"), F.col("test_rows")).alias("mae")) for i, m in enumerate(METHODS)])
     ).alias("r")).select("r.*")
