@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cinerate.functions.ratings import RATING_MAX, RATING_MIN
+from cinerate.operators.joins import lookup_join
 
 RANGE_SLACK = 1e-9
 
@@ -42,7 +43,7 @@ def require_row_count(df: DataFrame, table_name: str, expected: int) -> None:
 def user_coverage(train: DataFrame, test: DataFrame) -> DataFrame:
     """One row: test_rows, uncovered_rows, uncovered_users, passed (no uncovered row)."""
     train_users = train.select("user_id").distinct().withColumn("_covered", F.lit(True))
-    joined = test.select("user_id").join(train_users, "user_id", "left")
+    joined = lookup_join(test.select("user_id"), train_users, "user_id", "left")
     uncovered = F.col("_covered").isNull()
     return joined.agg(
         F.count(F.lit(1)).alias("test_rows"),
@@ -53,7 +54,8 @@ def user_coverage(train: DataFrame, test: DataFrame) -> DataFrame:
 
 def uncovered_users(train: DataFrame, test: DataFrame) -> DataFrame:
     """Per test user without training rows: test_rows and first_rated_at."""
-    return (test.join(train.select("user_id").distinct(), "user_id", "left_anti")
+    train_users = train.select("user_id").distinct().withColumn("_covered", F.lit(True))
+    return (lookup_join(test, train_users, "user_id", "left").where(F.col("_covered").isNull())
             .groupBy("user_id")
             .agg(F.count(F.lit(1)).alias("test_rows"), F.min("rated_at").alias("first_rated_at")))
 
@@ -96,7 +98,7 @@ def join_preservation(before: DataFrame, after: DataFrame) -> DataFrame:
 def cold_items(train: DataFrame, test: DataFrame) -> DataFrame:
     """One row: test_rows, warm_rows, cold_rows, cold_items, passed (warm + cold = test)."""
     train_items = train.select("item_id").distinct().withColumn("_warm", F.lit(True))
-    joined = test.select("item_id").join(train_items, "item_id", "left")
+    joined = lookup_join(test.select("item_id"), train_items, "item_id", "left")
     cold = F.col("_warm").isNull()
     return joined.agg(
         F.count(F.lit(1)).alias("test_rows"),

@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cinerate.functions.ratings import RATING_MAX, RATING_MIN, normalized_deviation
+from cinerate.operators.joins import lookup_join
 
 
 @dataclass(frozen=True)
@@ -71,12 +72,12 @@ def deviations(train: DataFrame, users: DataFrame, lo: float = RATING_MIN, hi: f
     join keeps the same rows as an inner one; written as a left join, the
     training branch carries no inferred filter and stays identical to the
     branch that built ``users``, letting Spark reuse one de-duplication
-    exchange for both. A heavy user is one skewed join key; adaptive
-    execution splits that partition of the row side and replicates the
-    one-row match.
+    exchange for both. A heavy user's rows are spread over several tasks
+    (``lookup_join``), using the per-user rating counts already in ``users``.
     """
-    return (train.join(users.select("user_id", "user_mean"), "user_id", "left")
-            .withColumn("deviation", normalized_deviation("rating", "user_mean", lo, hi)))
+    joined = lookup_join(train, users.select("user_id", "user_mean"), "user_id", "left",
+                         counts=users.select("user_id", "user_ratings"), count_col="user_ratings")
+    return joined.withColumn("deviation", normalized_deviation("rating", "user_mean", lo, hi))
 
 
 def item_table(devs: DataFrame) -> DataFrame:

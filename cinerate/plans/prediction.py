@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from cinerate.functions.ratings import DEFAULT_ALPHA, smoothed_deviation
 from cinerate.operators import evaluate as E
 from cinerate.operators import model as MD
+from cinerate.operators.joins import lookup_join
 from cinerate.operators.predict import baseline_prediction, require_known_users, score, single_method
 from cinerate.plans.inputs import test_rows, train_rows
 from cinerate.session import fresh_folder
@@ -100,7 +101,8 @@ def predictions_with_titles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Baseline predictions of test rows whose item is in movies, with the stored title."""
     preds = predict_baseline(spark, data_dir)
     movies = read_table(spark, data_dir, "movies").select("item_id", "title")
-    return preds.join(movies, "item_id").select("user_id", "item_id", "title", "rating", "prediction")
+    return lookup_join(preds, movies, "item_id", "inner").select("user_id", "item_id", "title", "rating",
+                                                                 "prediction")
 
 
 def mae_per_user(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -19,6 +19,7 @@ from cinerate.functions.ratings import (DEFAULT_ALPHA, RATING_MAX, RATING_MIN, n
                                         smoothed_deviation)
 from cinerate.operators import evaluate as E
 from cinerate.operators import model as MD
+from cinerate.operators.joins import lookup_join
 from cinerate.operators.predict import METHODS, PREDICTION_COLUMNS, baseline_prediction, score
 from cinerate.plans.inputs import test_rows, train_rows
 
@@ -47,7 +48,7 @@ def cross_validated_scores(rows: DataFrame, folds: int = FOLDS, alpha: float = D
     )
     # Per user, the training count, sum and mean of every fold (fold k trains on the rows outside k).
     user_folds = users.select(
-        "user_id",
+        "user_id", "n_all",
         F.array(*[F.struct(
             (F.col("n_all") - F.col(f"n_{k}")).alias("n"),
             (F.col("s_all") - F.col(f"s_{k}")).alias("s"),
@@ -68,7 +69,9 @@ def cross_validated_scores(rows: DataFrame, folds: int = FOLDS, alpha: float = D
         F.col(f"u_{k}").alias("_users"),
     ) for k in range(folds)])).alias("t")).select("t.*")
 
-    joined = rows.join(user_folds, "user_id")
+    # One viewer may hold a large share of the rows: spread it using the per-user counts.
+    joined = lookup_join(rows, user_folds.drop("n_all"), "user_id", "inner",
+                         counts=user_folds.select("user_id", "n_all"), count_col="n_all")
     # Training contributions: each row feeds the folds other than its own.
     contrib = (joined
                .select("item_id", "rating", F.col("fold").alias("own_fold"),
@@ -84,7 +87,7 @@ def cross_validated_scores(rows: DataFrame, folds: int = FOLDS, alpha: float = D
              (F.col("deviation_sum") / F.col("item_ratings")).alias("item_deviation"))
     tests = joined.select("user_id", "item_id", "rating", "fold",
                           F.element_at("per_fold", F.col("fold") + 1).getField("m").alias("user_mean"))
-    scored = (tests.join(items, ["item_id", "fold"], "left")
+    scored = (lookup_join(tests, items, ["item_id", "fold"], "left")
               .join(F.broadcast(totals), "fold"))
     g = F.col("_g")
     m = F.col("user_mean")
