@@ -29,11 +29,6 @@ def invalid_ratings(ratings: DataFrame) -> DataFrame:
     return ratings.where(~is_valid_rating("rating")).withColumn("reason", invalid_reason("rating"))
 
 
-def rating_triples(ratings: DataFrame) -> DataFrame:
-    """Distinct valid rows projected to (user_id, item_id, rating), multiplicity kept."""
-    return valid_ratings(ratings).select("user_id", "item_id", "rating")
-
-
 def quality_report(ratings: DataFrame, table_name: str, movies: DataFrame, viewers: DataFrame) -> DataFrame:
     """Counts of the kinds of dirt in one rating table (one row).
 

@@ -33,16 +33,6 @@ class RatingModel:
     lo: float = RATING_MIN
     hi: float = RATING_MAX
 
-    def persist(self) -> "RatingModel":
-        """Keep the fitted tables for repeated use; release with ``unpersist``."""
-        for df in (self.totals, self.users, self.items):
-            df.persist()
-        return self
-
-    def unpersist(self) -> None:
-        for df in (self.totals, self.users, self.items):
-            df.unpersist()
-
 
 def user_table(train: DataFrame) -> DataFrame:
     """user_id, user_ratings, user_rating_sum, user_mean."""

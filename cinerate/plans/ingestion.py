@@ -9,7 +9,6 @@ files adds nothing.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cinerate.operators import ingest as I
@@ -101,8 +100,3 @@ def clean_ratings(spark: SparkSession, data_dir: str, table_path: str | None = N
     write_version(valid_ratings(ratings).select(*RATING_COLUMNS), table_path)
     write_version(invalid_ratings(ratings), quarantine_path)
     return read_current(spark, table_path)
-
-
-def invalid_rating_rows(ratings: DataFrame) -> DataFrame:
-    """Invalid rows with their reason, for callers that route them elsewhere."""
-    return invalid_ratings(ratings).select(*RATING_COLUMNS, F.col("reason"))

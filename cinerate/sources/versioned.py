@@ -82,12 +82,6 @@ def _attempt_path(path: str, version: int, attempt: int, prefix: str = VERSION_C
     return f"{path.rstrip('/')}/{prefix}={version}/{ATTEMPT_COLUMN}={attempt}"
 
 
-def version_path(spark: SparkSession, path: str, version: int) -> str | None:
-    """Folder holding the committed content of ``version``, or None."""
-    committed = _listing(spark, path)[0]
-    return _attempt_path(path, version, committed[version]) if version in committed else None
-
-
 def _write_attempt(df: DataFrame, path: str, version: int, fmt: str, prefix: str = VERSION_COLUMN) -> str:
     committed, attempts = _listing(df.sparkSession, path, prefix)
     if version in committed:
