@@ -42,7 +42,7 @@ def predict_user_mean(spark: SparkSession, data_dir: str) -> DataFrame:
     """The user's training mean; fails when a test user has no training rating."""
     users = MD.user_table(train_rows(spark, data_dir).select("user_id", "rating")).select(
         "user_id", F.col("user_mean").alias("prediction"))
-    joined = test_rows(spark, data_dir).select(*PREDICTION_KEEP).join(users, "user_id", "left")
+    joined = lookup_join(test_rows(spark, data_dir).select(*PREDICTION_KEEP), users, "user_id")
     return require_known_users(joined.withColumn("known_user", F.col("prediction").isNotNull())).select(
         *PREDICTION_KEEP, "prediction")
 
@@ -52,7 +52,7 @@ def predict_item_mean(spark: SparkSession, data_dir: str) -> DataFrame:
     train = train_rows(spark, data_dir).select("user_id", "item_id", "rating")
     items = train.groupBy("item_id").agg(F.avg("rating").alias("item_mean"))
     totals = F.broadcast(MD.totals_from_users(MD.user_table(train)).select(F.col("global_mean").alias("_g")))
-    joined = test_rows(spark, data_dir).select(*PREDICTION_KEEP).join(items, "item_id", "left").crossJoin(totals)
+    joined = lookup_join(test_rows(spark, data_dir).select(*PREDICTION_KEEP), items, "item_id").crossJoin(totals)
     return joined.select(*PREDICTION_KEEP, F.coalesce(F.col("item_mean"), F.col("_g")).alias("prediction"))
 
 

@@ -15,6 +15,7 @@ from cinerate.operators import model as MD
 from cinerate.operators import means as M
 from cinerate.operators import profiles as PR
 from cinerate.operators import recommend as RC
+from cinerate.operators.joins import lookup_join
 from cinerate.operators.predict import require_known_users
 from cinerate.plans.inputs import test_rows, train_rows
 from cinerate.plans.prediction import predict_baseline
@@ -80,7 +81,9 @@ def duration_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
 def join_train_user_mean(spark: SparkSession, data_dir: str) -> DataFrame:
     """Training rows with their user's mean: user_id, item_id, rating, user_mean."""
     train = train_rows(spark, data_dir).select("user_id", "item_id", "rating")
-    return train.join(MD.user_table(train).select("user_id", "user_mean"), "user_id", "left")
+    users = MD.user_table(train)
+    return lookup_join(train, users.select("user_id", "user_mean"), "user_id",
+                       counts=users.select("user_id", "user_ratings"), count_col="user_ratings")
 
 
 def rating_scale(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -91,14 +94,14 @@ def rating_scale(spark: SparkSession, data_dir: str) -> DataFrame:
 def join_test_user_mean(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test rows with their user's training mean; fails when a test user has no training rating."""
     users = MD.user_table(train_rows(spark, data_dir).select("user_id", "rating")).select("user_id", "user_mean")
-    joined = test_rows(spark, data_dir).select("user_id", "item_id", "rating").join(users, "user_id", "left")
+    joined = lookup_join(test_rows(spark, data_dir).select("user_id", "item_id", "rating"), users, "user_id")
     return require_known_users(joined.withColumn("known_user", F.col("user_mean").isNotNull())).drop("known_user")
 
 
 def join_test_item_mean(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test rows with their title's training mean, NULL for a title without training ratings."""
     items = train_rows(spark, data_dir).groupBy("item_id").agg(F.avg("rating").alias("item_mean"))
-    return test_rows(spark, data_dir).select("user_id", "item_id", "rating").join(items, "item_id", "left").select(
+    return lookup_join(test_rows(spark, data_dir).select("user_id", "item_id", "rating"), items, "item_id").select(
         "user_id", "item_id", "rating", "item_mean")
 
 
@@ -106,7 +109,7 @@ def join_item_deviation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test rows with user_mean and item_deviation (NULL for a cold title); fails on an unknown user."""
     model = MD.fit(train_rows(spark, data_dir))
     with_user = join_test_user_mean(spark, data_dir)
-    return with_user.join(model.items.select("item_id", "item_deviation"), "item_id", "left").select(
+    return lookup_join(with_user, model.items.select("item_id", "item_deviation"), "item_id").select(
         "user_id", "item_id", "rating", "user_mean", "item_deviation")
 
 
