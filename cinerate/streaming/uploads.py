@@ -11,6 +11,7 @@ from cinerate.operators import ingest as I
 from cinerate.operators import model as MD
 from cinerate.operators import profiles as PR
 from cinerate.operators import recommend as RC
+from cinerate.operators.joins import lookup_join
 from cinerate.operators.predict import baseline_prediction
 from cinerate.plans.inputs import train_rows
 from cinerate.sources.versioned import read_appended, read_current, read_keyed, write_version
@@ -110,7 +111,7 @@ def _scores(spark: SparkSession, accepted: DataFrame, model_path: str) -> DataFr
         F.count(F.lit(1)).alias("_pn"), F.sum("rating").alias("_ps")).crossJoin(F.broadcast(totals)).select(
         "profile_id", (F.col("_ps") / F.col("_pn")).alias("_m"),
         ((F.col("rating_sum") + F.col("_ps")) / (F.col("ratings") + F.col("_pn"))).alias("_g"))
-    return candidates.join(profiles, "profile_id").join(items, "item_id", "left").select(
+    return lookup_join(candidates.join(profiles, "profile_id"), items, "item_id").select(
         "profile_id", "item_id", "title",
         baseline_prediction(F.col("_m"), F.col("item_deviation"), F.col("_g"), RATING_MIN, RATING_MAX).alias("prediction"))
 
