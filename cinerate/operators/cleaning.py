@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cinerate.functions.ratings import invalid_reason, is_valid_rating, valid_rating_filter
-from cinerate.operators.joins import lookup_join
+from cinerate.operators.joins import key_counts, lookup_join
 
 
 def valid_ratings(ratings: DataFrame, distinct: bool = True) -> DataFrame:
@@ -42,7 +42,8 @@ def quality_report(ratings: DataFrame, table_name: str, movies: DataFrame, viewe
     # Group identical rows first: every later count is a sum over groups, and
     # the lookups join once per distinct row instead of once per stored row.
     grouped = ratings.groupBy(*ratings.columns).agg(F.count(F.lit(1)).alias("_copies"))
-    flagged = lookup_join(lookup_join(grouped, known_users, "user_id"), known_items, "item_id")
+    flagged = lookup_join(lookup_join(grouped, known_users, "user_id"), known_items, "item_id",
+                          counts=key_counts(grouped, ["item_id"]))
     r = F.col("rating")
     copies = F.col("_copies")
     lag = F.unix_micros(F.col("received_at")) - F.unix_micros(F.col("rated_at"))

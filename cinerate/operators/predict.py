@@ -27,7 +27,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cinerate.functions.ratings import DEFAULT_ALPHA, denormalize, smoothed_deviation
-from cinerate.operators.joins import lookup_join
+from cinerate.operators.joins import key_counts, lookup_join
 from cinerate.operators.model import RatingModel
 
 METHODS = ["global", "per_user", "per_item", "baseline", "baseline_smoothed"]
@@ -70,8 +70,10 @@ def score(model: RatingModel, test: DataFrame, alpha: float = DEFAULT_ALPHA,
     users = model.users.select("user_id", "user_mean")
     items = model.items.select("item_id", "item_mean", "item_ratings", "deviation_sum", "item_deviation")
     totals = F.broadcast(model.totals.select(F.col("global_mean").alias("_g"), F.col("users").alias("_users")))
-    # Test rows may concentrate on one viewer or one title: both lookups spread hot keys.
-    joined = lookup_join(lookup_join(test, users, "user_id"), items, "item_id").crossJoin(totals)
+    # Test rows may concentrate on one viewer or one title: both lookups spread hot keys. The
+    # user lookup keeps rows one to one, so titles are counted on the test rows themselves.
+    with_users = lookup_join(test, users, "user_id")
+    joined = lookup_join(with_users, items, "item_id", counts=key_counts(test, ["item_id"])).crossJoin(totals)
     g = F.col("_g")
     m = F.col("user_mean")
     known = m.isNotNull()

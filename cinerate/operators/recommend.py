@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from cinerate.functions.ratings import RATING_MAX, RATING_MIN
 from cinerate.operators import model as MD
-from cinerate.operators.joins import lookup_join
+from cinerate.operators.joins import key_counts, lookup_join
 from cinerate.operators.predict import baseline_prediction
 
 DEFAULT_K = 5
@@ -54,7 +54,8 @@ def candidate_scores(lines: DataFrame, train: DataFrame, lo: float = RATING_MIN,
         ((F.col("_sum") + F.col("_ps")) / (F.col("_n") + F.col("_pn"))).alias("_g"),
     )
     # A popular title is a candidate of many profiles: spread it over several tasks.
-    scored = lookup_join(candidates.join(profiles, "profile_id"), items, "item_id", "left")
+    scored = lookup_join(candidates.join(profiles, "profile_id"), items, "item_id", "left",
+                         counts=key_counts(candidates, ["item_id"]))
     return scored.select(
         "profile_id", "item_id", "title",
         baseline_prediction(F.col("_m"), F.col("item_deviation"), F.col("_g"), lo, hi).alias("prediction"),
