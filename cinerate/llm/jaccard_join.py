@@ -146,7 +146,7 @@ def join_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str
         firsts[np.unique(prints, return_index=True)[1]] = True
         own_text, own_hashes = text[firsts[text]], hashes[firsts[text]]
         distinct, inverse, local = np.unique(own_hashes, return_inverse=True, return_counts=True)
-        others, _, counts = parts.unpack(shared)
+        others, _, counts = parts.unpack(shared, n)
         where, there = parts.look_up(distinct, others)
         spread = np.where(there, counts[where] if len(counts) else 1, 1)
         met = (there | (local > 1))[inverse]
@@ -169,7 +169,7 @@ def join_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str
 
     schema = "id long, n_shingles long, set long, ngrams binary, keys array<long>"
     sent = dealt.groupBy("part").applyInArrow(send, parts.SENT)
-    chosen = dealt.groupBy("part").cogroup(parts.shared_with_others(sent).groupBy("part")).applyInArrow(choose, schema)
+    chosen = dealt.groupBy("part").cogroup(parts.shared_with_others(sent, n).groupBy("part")).applyInArrow(choose, schema)
     folder = fresh_folder(spark, "ngram-sets")
     chosen.write.parquet(folder)
     stored = spark.read.schema(schema).parquet(folder)

@@ -18,65 +18,94 @@ from pyspark.sql import functions as F
 # Bytes of text in a part: what one task holds at a time.
 PART_BYTES = 4 << 20
 
+#: Rows of fingerprints between parts and buckets. A bucket's number is what its fingerprints leave when divided by the
+#: number of buckets, so only the quotients are sent, in as few bytes as they need.
 SENT = "part int, bucket int, hashes binary, owners binary, runs binary"
-SHARED = "part int, hashes binary, owners binary, counts binary"
+SHARED = "part int, bucket int, hashes binary, owners binary, runs binary, counts binary"
+LEAST_BUCKETS = 256
 
 
 def count_parts(docs: DataFrame, text: str, part_bytes: int = PART_BYTES) -> int:
-    """Parts that hold about ``part_bytes`` of text each, and at least as many as the session's shuffle partitions."""
+    """Parts that hold about ``part_bytes`` of text each, and at least as many as shuffle partitions."""
     size = docs.agg(F.sum(F.octet_length(text))).first()[0] or 0
-    return max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), math.ceil(size / part_bytes))
+    return max(LEAST_BUCKETS, int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), math.ceil(size / part_bytes))
+
+
+def _width(buckets: int) -> int:
+    return 8 - (buckets.bit_length() - 1) // 8
+
+
+def _pack(quotients: np.ndarray, width: int) -> bytes:
+    return quotients.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :width].tobytes()
+
+
+def _unpack(packed: bytes, width: int) -> np.ndarray:
+    whole = np.zeros((len(packed) // width, 8), np.uint8)
+    whole[:, :width] = np.frombuffer(packed, np.uint8).reshape(-1, width)
+    return whole.view("<u8").ravel()
+
+
+def _runs(values: np.ndarray) -> tuple[bytes, bytes]:
+    """Each run of equal values once, and the runs' lengths."""
+    begins = np.flatnonzero(np.concatenate([[True], values[1:] != values[:-1]]))
+    return values[begins].tobytes(), np.diff(begins, append=len(values)).astype(np.int32).tobytes()
+
+
+def _from_runs(values: list[bytes], runs: list[bytes]) -> np.ndarray:
+    return np.repeat(np.frombuffer(b"".join(values), np.int64), np.frombuffer(b"".join(runs), np.int32))
 
 
 def send(part: int, buckets: int, hashes: np.ndarray, owners: np.ndarray) -> pa.Table:
     """A part's distinct fingerprints by bucket. ``owners`` must be in order; each run of one owner is sent once."""
-    bucket = ((hashes >> np.uint64(20)) % np.uint64(buckets)).astype(np.int32)
+    bucket = (hashes % np.uint64(buckets)).astype(np.int32)
     order = np.argsort(bucket, kind="stable")
-    hashes, owners, bucket = hashes[order], owners[order], bucket[order]
+    quotients, owners, bucket = hashes[order] // np.uint64(buckets), owners[order], bucket[order]
     cuts = np.flatnonzero(np.diff(bucket, prepend=-1))
-    rows = []
-    for begin, end in zip(cuts, np.append(cuts[1:], len(bucket))):
-        own = owners[begin:end]
-        runs = np.flatnonzero(np.concatenate([[True], own[1:] != own[:-1]]))
-        rows.append((int(bucket[begin]), hashes[begin:end].tobytes(), own[runs].tobytes(),
-                     np.diff(runs, append=end - begin).astype(np.int32).tobytes()))
+    rows = [(int(bucket[begin]), _pack(quotients[begin:end], _width(buckets)), *_runs(owners[begin:end]))
+            for begin, end in zip(cuts, np.append(cuts[1:], len(bucket)))]
     columns = list(zip(*rows)) or [[], [], [], []]
     return pa.table([pa.array([part] * len(rows), pa.int32()), pa.array(columns[0], pa.int32()),
                      *(pa.array(c, pa.binary()) for c in columns[1:])], ["part", "bucket", "hashes", "owners", "runs"])
 
 
-def _compare(sent: pa.Table) -> pa.Table:
-    """Of one bucket: the fingerprints of at least two parts, back to each of these parts."""
-    hashes = [np.frombuffer(x, np.uint64) for x in sent["hashes"].to_pylist()]
-    parts = np.repeat(sent["part"].to_numpy(), [len(x) for x in hashes])
-    owners = np.concatenate([np.repeat(np.frombuffer(o, np.int64), np.frombuffer(r, np.int32)) for o, r in
-                             zip(sent["owners"].to_pylist(), sent["runs"].to_pylist())])
-    hashes = np.concatenate(hashes)
-    order = np.argsort(hashes, kind="stable")
-    hashes, parts, owners = hashes[order], parts[order], owners[order]
-    begins = np.flatnonzero(np.concatenate([[True], hashes[1:] != hashes[:-1]]))
-    counts = np.diff(begins, append=len(hashes))
-    owners = np.repeat(np.minimum.reduceat(owners, begins), counts)
-    counts = np.repeat(counts, counts).astype(np.int32)
-    shared = np.flatnonzero(counts > 1)
-    shared = shared[np.argsort(parts[shared], kind="stable")]
-    part = parts[shared]
-    cuts = np.flatnonzero(np.diff(part, prepend=-1))
-    pieces = [shared[b:e] for b, e in zip(cuts, np.append(cuts[1:], len(part)))]
-    return pa.table([pa.array(part[cuts], pa.int32()),
-                     *(pa.array([x[p].tobytes() for p in pieces], pa.binary()) for x in (hashes, owners, counts))],
-                    ["part", "hashes", "owners", "counts"])
-
-
-def shared_with_others(sent: DataFrame) -> DataFrame:
-    """For each part, its fingerprints that other parts sent too, with the smallest owner and the number of parts."""
-    return sent.groupBy("bucket").applyInArrow(_compare, SHARED)
-
-
-def unpack(shared: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def shared_with_others(sent: DataFrame, buckets: int) -> DataFrame:
+    """For each part, its fingerprints that other parts sent too, with the smallest owner and the number of parts.
+
+    Numbers of parts above 255 are given as 255.
+    """
+    width = _width(buckets)
+
+    def compare(table: pa.Table) -> pa.Table:
+        hashes = [_unpack(x, width) for x in table["hashes"].to_pylist()]
+        parts = np.repeat(table["part"].to_numpy(), [len(x) for x in hashes])
+        owners = _from_runs(table["owners"].to_pylist(), table["runs"].to_pylist())
+        hashes = np.concatenate(hashes)
+        order = np.argsort(hashes, kind="stable")
+        hashes, parts, owners = hashes[order], parts[order], owners[order]
+        begins = np.flatnonzero(np.concatenate([[True], hashes[1:] != hashes[:-1]]))
+        counts = np.diff(begins, append=len(hashes))
+        owners = np.repeat(np.minimum.reduceat(owners, begins), counts)
+        counts = np.repeat(np.minimum(counts, 255), counts).astype(np.uint8)
+        shared = np.flatnonzero(counts > 1)
+        shared = shared[np.lexsort((owners[shared], parts[shared]))]
+        part = parts[shared]
+        cuts = np.flatnonzero(np.diff(part, prepend=-1))
+        rows = [(_pack(hashes[own], width), *_runs(owners[own]), counts[own].tobytes())
+                for own in np.split(shared, cuts[1:]) if len(own)]
+        columns = list(zip(*rows)) or [[], [], [], []]
+        return pa.table([pa.array(part[cuts], pa.int32()), pa.array([table["bucket"][0].as_py()] * len(rows), pa.int32()),
+                         *(pa.array(c, pa.binary()) for c in columns)], ["part", "bucket", "hashes", "owners", "runs", "counts"])
+
+    return sent.groupBy("bucket").applyInArrow(compare, SHARED)
+
+
+def unpack(shared: pa.Table, buckets: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Fingerprints in order, their smallest owners and their numbers of parts."""
-    read = lambda name, kind: np.frombuffer(b"".join(shared[name].to_pylist()), kind)
-    hashes, owners, counts = read("hashes", np.uint64), read("owners", np.int64), read("counts", np.int32)
+    hashes = [_unpack(x, _width(buckets)) * np.uint64(buckets) + np.uint64(bucket)
+              for x, bucket in zip(shared["hashes"].to_pylist(), shared["bucket"].to_pylist())]
+    hashes = np.concatenate([np.zeros(0, np.uint64), *hashes])
+    owners = _from_runs(shared["owners"].to_pylist(), shared["runs"].to_pylist())
+    counts = np.frombuffer(b"".join(shared["counts"].to_pylist()), np.uint8)
     order = np.argsort(hashes, kind="stable")
     return hashes[order], owners[order], counts[order]
 

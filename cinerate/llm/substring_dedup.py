@@ -113,7 +113,7 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
         ids = pc.fill_null(table["id"], 0).to_numpy()
         words = find_words(table["text"])
         hashes, starts = windows(words, window)
-        shared_hashes, owners, _ = parts.unpack(shared)
+        shared_hashes, owners, _ = parts.unpack(shared, n)
         begins, owner = _occurrences(words, window, hashes, starts,
                                      *_recurring(words, hashes, starts, ids, known, shared_hashes, owners))
         text = words.text_of_word()
@@ -132,6 +132,6 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
                         *(f"other{i} {types[f'other{i}']}" for i in range(len(others)))])
     sent = dealt.select("part", "id", "text").groupBy("part").applyInArrow(send, parts.SENT) if others else \
         dealt.groupBy("part").applyInArrow(send, parts.SENT)
-    cleaned = dealt.groupBy("part").cogroup(parts.shared_with_others(sent).groupBy("part")).applyInArrow(clean, schema)
+    cleaned = dealt.groupBy("part").cogroup(parts.shared_with_others(sent, n).groupBy("part")).applyInArrow(clean, schema)
     names = {id_col: "id", text_col: "text"} | {c: f"other{i}" for i, c in enumerate(others)}
     return cleaned.select(*(F.col(names[c]).alias(c) for c in docs.columns if c in names), "n_words", "n_removed")
