@@ -16,19 +16,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 # Bytes of text in a part: what one task holds at a time.
-PART_BYTES = 4 << 20
+PART_BYTES = 3 << 20
 
 #: Rows of fingerprints between parts and buckets. A bucket's number is what its fingerprints leave when divided by the
 #: number of buckets, so only the quotients are sent, in as few bytes as they need.
 SENT = "part int, bucket int, hashes binary, owners binary, runs binary"
 SHARED = "part int, bucket int, hashes binary, owners binary, runs binary, counts binary"
-LEAST_BUCKETS = 256
 
 
 def count_parts(docs: DataFrame, text: str, part_bytes: int = PART_BYTES) -> int:
     """Parts that hold about ``part_bytes`` of text each, and at least as many as shuffle partitions."""
     size = docs.agg(F.sum(F.octet_length(text))).first()[0] or 0
-    return max(LEAST_BUCKETS, int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), math.ceil(size / part_bytes))
+    return max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), math.ceil(size / part_bytes))
 
 
 def _width(buckets: int) -> int:
