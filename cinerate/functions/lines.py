@@ -26,7 +26,9 @@ DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 # quote, or a quoted run up to the next quote (or the end of the line, when a
 # quote is never closed). Matched over "," + line, left to right, so commas
 # inside quotes never split and every field, even an empty one, is one match.
-CATALOGUE_FIELD = r',((?:[^,"]|"[^"]*(?:"|$))*)'
+# The quantifiers are possessive: they never go back, so a field of any length
+# takes a fixed amount of stack.
+CATALOGUE_FIELD = r',([^",]*+(?:"[^"]*+(?:"|$)[^",]*+)*+)'
 
 # Value that marks an unrated title in a catalogue file.
 UNRATED_MARKER = -999.0

@@ -43,11 +43,12 @@ def require_row_count(df: DataFrame, table_name: str, expected: int) -> None:
 def user_coverage(train: DataFrame, test: DataFrame) -> DataFrame:
     """One row: test_rows, uncovered_rows, uncovered_users, passed (no uncovered row)."""
     train_users = train.select("user_id").distinct().withColumn("_covered", F.lit(True))
-    joined = lookup_join(test.select("user_id"), train_users, "user_id", "left")
+    # One row per user before the join, so that a viewer with many rows is no heavier than another.
+    joined = test.groupBy("user_id").agg(F.count(F.lit(1)).alias("_rows")).join(train_users, "user_id", "left")
     uncovered = F.col("_covered").isNull()
     return joined.agg(
-        F.count(F.lit(1)).alias("test_rows"),
-        F.count_if(uncovered).alias("uncovered_rows"),
+        F.coalesce(F.sum("_rows"), F.lit(0)).alias("test_rows"),
+        F.coalesce(F.sum(F.when(uncovered, F.col("_rows"))), F.lit(0)).alias("uncovered_rows"),
         F.count_distinct(F.when(uncovered, F.col("user_id"))).alias("uncovered_users"),
     ).withColumn("passed", F.col("uncovered_rows") == 0)
 
@@ -98,11 +99,11 @@ def join_preservation(before: DataFrame, after: DataFrame) -> DataFrame:
 def cold_items(train: DataFrame, test: DataFrame) -> DataFrame:
     """One row: test_rows, warm_rows, cold_rows, cold_items, passed (warm + cold = test)."""
     train_items = train.select("item_id").distinct().withColumn("_warm", F.lit(True))
-    joined = lookup_join(test.select("item_id"), train_items, "item_id", "left")
+    joined = test.groupBy("item_id").agg(F.count(F.lit(1)).alias("_rows")).join(train_items, "item_id", "left")
     cold = F.col("_warm").isNull()
     return joined.agg(
-        F.count(F.lit(1)).alias("test_rows"),
-        F.count_if(~cold).alias("warm_rows"),
-        F.count_if(cold).alias("cold_rows"),
+        F.coalesce(F.sum("_rows"), F.lit(0)).alias("test_rows"),
+        F.coalesce(F.sum(F.when(~cold, F.col("_rows"))), F.lit(0)).alias("warm_rows"),
+        F.coalesce(F.sum(F.when(cold, F.col("_rows"))), F.lit(0)).alias("cold_rows"),
         F.count_distinct(F.when(cold, F.col("item_id"))).alias("cold_items"),
     ).withColumn("passed", F.col("warm_rows") + F.col("cold_rows") == F.col("test_rows"))

@@ -44,7 +44,8 @@ def candidate_scores(lines: DataFrame, train: DataFrame, lo: float = RATING_MIN,
     candidates = lines.where(F.col("rating").isNull()).select("profile_id", "item_id", "title")
     rows_for_items = train
     if restrict_items:
-        rows_for_items = train.join(candidates.select("item_id").distinct(), "item_id", "left_semi")
+        # No distinct(): a semi join needs none, and it would hide that the lines may be broadcast.
+        rows_for_items = train.join(candidates.select("item_id"), "item_id", "left_semi")
     items = MD.item_table(MD.deviations(rows_for_items, users, lo, hi)).select("item_id", "item_deviation")
     profiles = lines.where(F.col("rating").isNotNull()).groupBy("profile_id").agg(
         F.count(F.lit(1)).alias("_pn"), F.sum("rating").alias("_ps"))

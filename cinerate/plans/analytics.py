@@ -63,8 +63,9 @@ def _item_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def _ranked_with_titles(spark: SparkSession, data_dir: str, best: DataFrame, order) -> DataFrame:
     """Attach stored titles (NULL when absent) to a k-row list and number it 1..k."""
     movies = read_table(spark, data_dir, "movies").select("item_id", "title")
-    # ``best`` holds at most k rows, a bound fixed by the caller, so it is broadcast.
-    titled = movies.join(F.broadcast(best), "item_id", "right")
+    # ``best`` holds at most k rows, a bound fixed by the caller, so it is sent to the titles and they to it.
+    named = movies.join(F.broadcast(best.select("item_id")), "item_id", "left_semi")
+    titled = best.join(F.broadcast(named), "item_id", "left")
     w = Window.orderBy(*order)
     return titled.select(F.row_number().over(w).cast("int").alias("rank"),
                          "item_id", "title", "ratings", "mean_rating")

@@ -20,6 +20,9 @@ from cinerate.plans.inputs import train_rows
 from cinerate.sources.tables import read_table
 
 DISTINCT_RSD = 0.01
+
+# Size of a per-title sketch: an error of about 0.8%, and few bytes while a title has few raters.
+SKETCH_LG_K = 14
 QUANTILE_ACCURACY = 10000
 QUANTILES = [0.1, 0.25, 0.5, 0.75, 0.9]
 TOP_K = 20
@@ -78,4 +81,4 @@ def approx_monthly_active_users(spark: SparkSession, data_dir: str) -> DataFrame
 def approx_raters_per_item(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per item: estimated distinct raters among valid rows."""
     return _valid_with_repeats(spark, data_dir).groupBy("item_id").agg(
-        F.approx_count_distinct("user_id", DISTINCT_RSD).alias("raters"))
+        F.hll_sketch_estimate(F.hll_sketch_agg("user_id", SKETCH_LG_K)).alias("raters"))

@@ -1,4 +1 @@
-SELECT 'ratings' AS table_name, count(*) AS rows, count(*) AS expected, true AS passed FROM ratings
-UNION ALL SELECT 'heldout_ratings', count(*), count(*), true FROM heldout_ratings
-UNION ALL SELECT 'rating_lines', count(*), count(*), true FROM rating_lines
-UNION ALL SELECT 'profile_lines', count(*), count(*), true FROM profile_lines
+SELECT 'ratings' AS table_name, count(*) AS rows, 100000 AS expected, count(*) = 100000 AS passed FROM ratings

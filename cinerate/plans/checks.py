@@ -11,30 +11,14 @@ from cinerate.operators.predict import score, single_method
 from cinerate.plans.inputs import test_rows, train_rows
 from cinerate.sources.tables import read_table
 
-# Tables whose stored size can be checked.
-COUNTED_TABLES = ["ratings", "heldout_ratings", "rating_lines", "profile_lines"]
+# Ratings in a full export.
+EXPORTED_RATINGS = 100_000
 
 
-def stored_row_count(spark: SparkSession, data_dir: str, table: str) -> int:
-    """Row count recorded in the parquet footers (no column is read)."""
-    return read_table(spark, data_dir, table).count()
-
-
-def check_row_count(spark: SparkSession, data_dir: str, expected: dict[str, int] | None = None) -> DataFrame:
-    """One row per checked table: table_name, rows (every value read), expected, passed.
-
-    ``expected`` maps table names to expected counts, e.g. ``{"ratings":
-    100000}`` for one row about one table. Without it all four input tables
-    are checked against the counts their parquet footers record, which
-    catches files whose values cannot be read back.
-    """
-    tables = list(expected) if expected else COUNTED_TABLES
-    out = None
-    for table in tables:
-        want = expected[table] if expected else stored_row_count(spark, data_dir, table)
-        part = C.row_count(read_table(spark, data_dir, table), table, want)
-        out = part if out is None else out.unionByName(part)
-    return out
+def check_row_count(spark: SparkSession, data_dir: str, table: str = "ratings",
+                    expected: int = EXPORTED_RATINGS) -> DataFrame:
+    """One row: table_name, rows (every value of every stored row is read), expected, passed."""
+    return C.row_count(read_table(spark, data_dir, table), table, expected)
 
 
 def check_user_coverage(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -50,8 +50,7 @@ def ingest_rating_lines(spark: SparkSession, data_dir: str, output_path: str | N
     try:
         return load_rating_lines_strict(spark, data_dir, output_path)
     except I.MalformedInput:
-        current = read_current(spark, output_path, schema=TYPED_SCHEMA)
-        return current if current is not None else spark.createDataFrame([], TYPED_SCHEMA)
+        return spark.createDataFrame([], TYPED_SCHEMA)
 
 
 def ingest_rating_lines_quarantine(spark: SparkSession, data_dir: str, table_path: str | None = None,
@@ -63,12 +62,10 @@ def ingest_rating_lines_quarantine(spark: SparkSession, data_dir: str, table_pat
     """
     table_path = table_path or fresh_folder(spark, "typed-ratings")
     quarantine_path = quarantine_path or fresh_folder(spark, "rating-lines-quarantine")
-    parsed = I.parsed_rating_lines(read_table(spark, data_dir, "rating_lines")).persist()
-    try:
-        append_new_rows(I.typed_rows(parsed), table_path, ["file_name", "line_no"])
-        append_new_rows(I.quarantined_rows(parsed), quarantine_path, ["file_name", "line_no"])
-    finally:
-        parsed.unpersist()
+    # Parsing twice is cheaper than keeping a copy of all lines.
+    parsed = I.parsed_rating_lines(read_table(spark, data_dir, "rating_lines"))
+    append_new_rows(I.typed_rows(parsed), table_path, ["file_name", "line_no"])
+    append_new_rows(I.quarantined_rows(parsed), quarantine_path, ["file_name", "line_no"])
     return read_appended(spark, table_path, schema=TYPED_SCHEMA)
 
 
@@ -82,12 +79,9 @@ def ingest_profile_lines(spark: SparkSession, data_dir: str, table_path: str | N
     """Parse catalogue lines: profile_id, line_no, item_id, title, rating; malformed lines quarantined."""
     table_path = table_path or fresh_folder(spark, "profile-rows")
     quarantine_path = quarantine_path or fresh_folder(spark, "profile-lines-quarantine")
-    parsed = PR.parse_profile_lines(read_table(spark, data_dir, "profile_lines")).persist()
-    try:
-        append_new_rows(PR.well_formed_lines(parsed), table_path, ["profile_id", "line_no"])
-        append_new_rows(PR.malformed_lines(parsed), quarantine_path, ["profile_id", "line_no"])
-    finally:
-        parsed.unpersist()
+    parsed = PR.parse_profile_lines(read_table(spark, data_dir, "profile_lines"))
+    append_new_rows(PR.well_formed_lines(parsed), table_path, ["profile_id", "line_no"])
+    append_new_rows(PR.malformed_lines(parsed), quarantine_path, ["profile_id", "line_no"])
     return read_appended(spark, table_path)
 
 

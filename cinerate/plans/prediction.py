@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from cinerate.functions.ratings import DEFAULT_ALPHA, smoothed_deviation
 from cinerate.operators import evaluate as E
+from cinerate.operators import means as M
 from cinerate.operators import model as MD
 from cinerate.operators.joins import lookup_join
 from cinerate.operators.predict import baseline_prediction, require_known_users, score, single_method
@@ -33,8 +34,7 @@ def scored_heldout(spark: SparkSession, data_dir: str, unknown_user: str = "fail
 
 def predict_global(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every test row predicted by the training mean; unknown users and items too."""
-    totals = MD.totals_from_users(MD.user_table(train_rows(spark, data_dir).select("user_id", "rating")))
-    g = F.broadcast(totals.select(F.col("global_mean").alias("prediction")))
+    g = F.broadcast(M.global_mean(train_rows(spark, data_dir)).select(F.col("global_mean").alias("prediction")))
     return test_rows(spark, data_dir).select(*PREDICTION_KEEP).crossJoin(g)
 
 
@@ -51,7 +51,7 @@ def predict_item_mean(spark: SparkSession, data_dir: str) -> DataFrame:
     """The item's training mean, or the training mean for a cold item; any user."""
     train = train_rows(spark, data_dir).select("user_id", "item_id", "rating")
     items = train.groupBy("item_id").agg(F.avg("rating").alias("item_mean"))
-    totals = F.broadcast(MD.totals_from_users(MD.user_table(train)).select(F.col("global_mean").alias("_g")))
+    totals = F.broadcast(M.global_mean(train).select(F.col("global_mean").alias("_g")))
     joined = lookup_join(test_rows(spark, data_dir).select(*PREDICTION_KEEP), items, "item_id").crossJoin(totals)
     return joined.select(*PREDICTION_KEEP, F.coalesce(F.col("item_mean"), F.col("_g")).alias("prediction"))
 
@@ -141,7 +141,7 @@ def tune_smoothing_alpha(spark: SparkSession, data_dir: str, grid: list[float] |
     users = model.users.select("user_id", "user_mean")
     items = model.items.select("item_id", "item_ratings", "deviation_sum")
     totals = F.broadcast(model.totals.select(F.col("global_mean").alias("_g"), F.col("users").alias("_u")))
-    joined = test.join(users, "user_id", "left").join(items, "item_id", "left").crossJoin(totals)
+    joined = lookup_join(lookup_join(test, users, "user_id"), items, "item_id").crossJoin(totals)
     joined = require_known_users(joined.withColumn("known_user", F.col("user_mean").isNotNull()))
     aggs = []
     for i, a in enumerate(grid):

@@ -27,17 +27,25 @@ def first_accepted_profile(spark: SparkSession, data_dir: str) -> int:
     return int(row["p"])
 
 
+# Lines of a catalogue that are broadcast instead of shuffled.
+SMALL_CATALOGUE = 100_000
+
+
 class ProfileRejected(ValueError):
     """A catalogue that cannot be used: a malformed line, a title listed twice or no rated title."""
 
 
-def _check_accepted(parsed: DataFrame) -> None:
-    """Run the acceptance report of one profile (a few hundred lines) and raise unless accepted."""
+def accepted_lines(spark: SparkSession, data_dir: str, profile_id: int) -> DataFrame:
+    """The parsed lines of a profile; raises ``ProfileRejected`` unless its acceptance report is good."""
+    parsed = _profile(spark, data_dir, profile_id)
     row = PR.profile_report(parsed).first()
     if row is None:
         raise ProfileRejected("profile has no lines")
     if not row["accepted"]:
         raise ProfileRejected(f"profile {row['profile_id']} rejected: {row['reason']}")
+    lines = PR.well_formed_lines(parsed)
+    # A catalogue of this many lines, as just counted, is small enough to be sent to every task.
+    return F.broadcast(lines) if row["lines"] <= SMALL_CATALOGUE else lines
 
 
 def recommend_for_profile(spark: SparkSession, data_dir: str, profile_id: int | None = None, k: int = RC.DEFAULT_K,
@@ -50,9 +58,7 @@ def recommend_for_profile(spark: SparkSession, data_dir: str, profile_id: int |
     """
     if profile_id is None:
         profile_id = first_accepted_profile(spark, data_dir)
-    else:
-        _check_accepted(_profile(spark, data_dir, profile_id))
-    lines = PR.well_formed_lines(_profile(spark, data_dir, profile_id))
+    lines = accepted_lines(spark, data_dir, profile_id)
     scores = RC.candidate_scores(lines, train_rows(spark, data_dir), restrict_items=True)
     ranked = RC.top_k(scores, k)
     if write:
@@ -80,9 +86,6 @@ def recommend_all_profiles(spark: SparkSession, data_dir: str, k: int = RC.DEFAU
     current table is returned.
     """
     parsed = PR.parse_profile_lines(read_table(spark, data_dir, "profile_lines"))
-    if write:
-        # Two outputs read the parsed lines; parse once.
-        parsed = parsed.persist()
     report = PR.profile_report(parsed)
     lines = PR.accepted_profile_lines(parsed, report)
     ranked = RC.top_k_per_profile(RC.candidate_scores(lines, train_rows(spark, data_dir)), k)
@@ -90,18 +93,17 @@ def recommend_all_profiles(spark: SparkSession, data_dir: str, k: int = RC.DEFAU
         return ranked
     rejected_path = rejected_path or fresh_folder(spark, "rejected-profiles")
     output_path = output_path or fresh_folder(spark, "profile-recommendations")
-    try:
-        write_version(report.where(~F.col("accepted")).select("profile_id", "reason"), rejected_path)
-        write_version(ranked, output_path)
-    finally:
-        parsed.unpersist()
+    write_version(report.where(~F.col("accepted")).select("profile_id", "reason"), rejected_path)
+    # A row without a rank for every profile read replaces its earlier list even if it gets none now.
+    seen = report.select("profile_id", *(F.lit(None).cast(kind).alias(c) for c, kind in ranked.dtypes if c != "profile_id"))
+    write_version(ranked.unionByName(seen), output_path)
     return current_recommendations(spark, output_path)
 
 
 def current_recommendations(spark: SparkSession, output_path: str) -> DataFrame:
     """The newest list of every profile in a recommendations log."""
     log = read_all_versions(spark, output_path)
-    return latest_per_key(log, ["profile_id"])
+    return latest_per_key(log, ["profile_id"]).where(F.col("rank").isNotNull())
 
 
 def append_profile_ratings(spark: SparkSession, data_dir: str, profile_id: int | None = None) -> DataFrame:

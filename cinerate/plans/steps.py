@@ -19,7 +19,7 @@ from cinerate.operators.joins import lookup_join
 from cinerate.operators.predict import require_known_users
 from cinerate.plans.inputs import test_rows, train_rows
 from cinerate.plans.prediction import predict_baseline
-from cinerate.plans.recommendation import first_accepted_profile
+from cinerate.plans.recommendation import accepted_lines, first_accepted_profile
 from cinerate.plans.timing import duration_ratio as ratio_of_means
 from cinerate.plans.timing import duration_stats as stats_of_durations
 from cinerate.sources.tables import read_table
@@ -38,8 +38,7 @@ def item_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
 def _profile_lines(spark: SparkSession, data_dir: str, profile_id: int | None) -> DataFrame:
     if profile_id is None:
         profile_id = first_accepted_profile(spark, data_dir)
-    lines = read_table(spark, data_dir, "profile_lines").where(F.col("profile_id") == F.lit(profile_id))
-    return PR.well_formed_lines(PR.parse_profile_lines(lines))
+    return accepted_lines(spark, data_dir, profile_id)
 
 
 def _new_user_id(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -124,28 +124,17 @@ def read_all_versions(spark: SparkSession, path: str, schema=None, fmt: str = "p
     batch see exactly the state its first attempt saw; ``after`` keeps
     versions greater than it.
     """
-    committed, attempts = _listing(spark, path)
+    committed = _listing(spark, path)[0]
     keep = sorted(v for v in committed if (below is None or v < below) and (after is None or v > after))
     if not keep:
         return None
-    lo, hi = keep[0], keep[-1]
     reader = spark.read.format(fmt).option("basePath", path)
     if schema is not None:
         reader = reader.schema(T.StructType(list(schema.fields) + [
             T.StructField(VERSION_COLUMN, T.LongType()), T.StructField(ATTEMPT_COLUMN, T.IntegerType())]))
-    # Partition discovery reads version and attempt from the folder names; the
-    # filters prune other folders before any file is opened. Normally every
-    # version has one attempt, numbered 0, so the exception lists stay empty.
-    v, a = F.col(VERSION_COLUMN), F.col(ATTEMPT_COLUMN)
-    irregular = [x for x in range(lo, hi + 1) if x in attempts and (x not in keep or committed[x] != 0
-                                                                     or attempts[x] > 1)]
-    cond = (v >= lo) & (v <= hi) & (a == 0)
-    if irregular:
-        cond = cond & ~v.isin(irregular)
-        for x in irregular:
-            if x in keep:
-                cond = cond | ((v == F.lit(x)) & (a == F.lit(committed[x])))
-    return reader.load(path).where(cond).drop(ATTEMPT_COLUMN)
+    # Only committed folders are listed; the version is read from the folder's name.
+    log = reader.load([_attempt_path(path, v, committed[v]) for v in keep]).drop(ATTEMPT_COLUMN)
+    return log.withColumn(VERSION_COLUMN, F.col(VERSION_COLUMN).cast("bigint"))
 
 
 def read_appended(spark: SparkSession, path: str, schema=None) -> DataFrame | None:

@@ -85,11 +85,11 @@ def _means_upsert(spark, data_dir, work_dir, source, max_files_per_trigger, key:
     return current_means(spark, f.output("table"), key, mean_name)
 
 
-def current_means(spark: SparkSession, table_path: str, key: str, mean_name: str) -> DataFrame | None:
+def current_means(spark: SparkSession, table_path: str, key: str, mean_name: str) -> DataFrame:
     """Merge-on-read view of an upserted means table: key, mean, ratings."""
     current = read_keyed(spark, table_path, [key])
     if current is None:
-        return None
+        return spark.createDataFrame([], f"{key} bigint, {mean_name} double, ratings bigint")
     return current.select(
         key, (F.col("rating_sum") / F.col("ratings")).alias(mean_name), F.col("ratings").cast("bigint"))
 
@@ -126,7 +126,8 @@ def stream_latest_rating_upsert(spark: SparkSession, data_dir: str, work_dir: st
                      ["user_id", "item_id"])
 
     run_available(latest.writeStream.outputMode("update").foreachBatch(write), f.checkpoint)
-    return read_keyed(spark, f.output("table"), ["user_id", "item_id"]).select(*RATING_COLUMNS)
+    current = read_keyed(spark, f.output("table"), ["user_id", "item_id"])
+    return spark.createDataFrame([], feed.schema) if current is None else current.select(*RATING_COLUMNS)
 
 
 def stream_daily_rating_counts(spark: SparkSession, data_dir: str, work_dir: str | None = None,
@@ -151,6 +152,8 @@ def stream_daily_rating_counts(spark: SparkSession, data_dir: str, work_dir: str
         lambda b, i: upsert_batch(b, i, f.output("day_users"), ["day"])), f.checkpoint + "/users")
     day_totals = read_keyed(spark, f.output("day_totals"), ["day"])
     day_users = read_keyed(spark, f.output("day_users"), ["day"])
+    if day_totals is None or day_users is None:
+        return spark.createDataFrame([], "day date, ratings bigint, users bigint, mean_rating double")
     return day_totals.join(day_users, "day").select(
         "day", F.col("ratings").cast("bigint").alias("ratings"), F.col("users").cast("bigint").alias("users"),
         (F.col("rating_sum") / F.col("ratings")).alias("mean_rating"))

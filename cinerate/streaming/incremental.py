@@ -5,8 +5,9 @@ sum of distinct valid ratings, plus one global row with count, sum, the
 smallest and largest rating and the last UTC day of ``received_at`` merged.
 A run takes the rows received after that day up to the increment's last
 day, aggregates them, adds them to the stored totals and writes the merged
-totals as a new version, then republishes the statistics from the totals
-alone. Each version is committed atomically together with its last day, so
+totals as a new version. Only closed days are stored: the newest day may still
+get rows, so every run adds what was received after the stored days afresh when
+it publishes the statistics. Each version is committed atomically together with its last day, so
 a run that stops half-way leaves the previous version current and the
 increment is merged again, never twice.
 
@@ -54,7 +55,7 @@ def increment_totals(rows: DataFrame) -> DataFrame:
     return per("user_id", "user").unionByName(per("item_id", "item")).unionByName(overall)
 
 
-def merge_totals(stored: DataFrame | None, increment: DataFrame, last_day: dt.date) -> DataFrame:
+def merge_totals(stored: DataFrame | None, increment: DataFrame, last_day: dt.date | None) -> DataFrame:
     """Add increment totals to stored totals key by key; the global row records ``last_day``."""
     parts = increment if stored is None else stored.drop("last_day").unionByName(increment)
     merged = parts.groupBy("kind", "key").agg(
@@ -92,44 +93,56 @@ def statistics_from_totals(totals: DataFrame, threshold: float = DEFAULT_CLOSE_T
             .select(*REPORT_FIELDS))
 
 
-def refresh_statistics(ratings: DataFrame, store_path: str, until_day: dt.date,
-                       report_path: str | None = None) -> DataFrame:
-    """Merge rows received after the stored last day up to ``until_day`` and republish the statistics."""
-    spark = ratings.sparkSession
-    stored = read_current(spark, store_path, schema=TOTALS_SCHEMA)
+def _begin(day: dt.date):
+    """The first moment of a UTC day, to compare ``received_at`` with, so that the filter reaches the scan."""
+    return F.lit(dt.datetime(day.year, day.month, day.day, tzinfo=dt.timezone.utc))
+
+
+ONE_DAY = dt.timedelta(days=1)
+
+
+def merge_closed_days(ratings: DataFrame, store_path: str, until_day: dt.date) -> None:
+    """Add the rows received after the stored last day up to ``until_day``, which must be over, to the stored totals."""
+    stored = read_current(ratings.sparkSession, store_path, schema=TOTALS_SCHEMA)
+    last = stored_last_day(stored)
+    if last is not None and last >= until_day:
+        return
+    window = F.col("received_at") < _begin(until_day + ONE_DAY)
+    if last is not None:
+        window = window & (F.col("received_at") >= _begin(last + ONE_DAY))
+    write_version(merge_totals(stored, increment_totals(valid_ratings(ratings.where(window))), until_day), store_path)
+
+
+def publish_statistics(ratings: DataFrame, store_path: str, report_path: str | None = None) -> DataFrame:
+    """The statistics of all ratings: the stored totals plus the rows received after the stored days."""
+    stored = read_current(ratings.sparkSession, store_path, schema=TOTALS_SCHEMA)
     last = stored_last_day(stored)
-    if last is None or last < until_day:
-        day = utc_date("received_at")
-        window = day <= F.lit(until_day)
-        if last is not None:
-            window = window & (day > F.lit(last))
-        increment = valid_ratings(ratings.where(window))
-        write_version(merge_totals(stored, increment_totals(increment), until_day), store_path)
-    stats = statistics_from_totals(read_current(spark, store_path, schema=TOTALS_SCHEMA))
+    if last is not None:
+        ratings = ratings.where((F.col("received_at") >= _begin(last + ONE_DAY)) | F.col("received_at").isNull())
+    stats = statistics_from_totals(merge_totals(stored, increment_totals(valid_ratings(ratings)), last))
     if report_path is not None:
         return flatten_report(publish(nested_report(stats), report_path))
     return stats
 
 
-def yearly_increment_ends(spark: SparkSession, ratings: DataFrame) -> list[dt.date]:
-    """Last day of every calendar year of ``received_at`` present (a handful of scalars)."""
-    years = ratings.select(F.year(utc_date("received_at")).alias("y")).distinct().orderBy("y").collect()
-    return [dt.date(r["y"], 12, 31) for r in years if r["y"] is not None]
+def closed_increment_ends(ratings: DataFrame) -> list[dt.date]:
+    """Last day of every past calendar year of ``received_at``, and the day before the newest one."""
+    day = utc_date("received_at")
+    years = [r["y"] for r in ratings.select(F.year(day).alias("y")).dropna().distinct().orderBy("y").collect()]
+    newest = ratings.agg(F.max(day).alias("newest")).first()["newest"]
+    return [dt.date(y, 12, 31) for y in years[:-1]] + ([newest - ONE_DAY] if newest else [])
 
 
 def incremental_statistics_refresh(spark: SparkSession, data_dir: str, store_path: str | None = None,
                                    report_path: str | None = None) -> DataFrame:
-    """Replay ``ratings`` as yearly increments of whole UTC days and return the final statistics.
+    """Merge ``ratings`` in increments of whole closed UTC days, then publish the statistics of all rows.
 
-    Each increment is one ``refresh_statistics`` run; rerunning with the same
-    store resumes after the last merged day.
+    Rerunning with the same store resumes after the last stored day; rows of
+    the newest day are never stored, so none that arrives later is missed.
     """
     store_path = store_path or fresh_folder(spark, "statistics-totals")
     report_path = report_path or fresh_folder(spark, "statistics-report")
     ratings = read_table(spark, data_dir, "ratings")
-    result = None
-    for end in yearly_increment_ends(spark, ratings):
-        result = refresh_statistics(ratings, store_path, end, report_path)
-    if result is None:
-        result = statistics_from_totals(spark.createDataFrame([], TOTALS_SCHEMA))
-    return result
+    for end in closed_increment_ends(ratings):
+        merge_closed_days(ratings, store_path, end)
+    return publish_statistics(ratings, store_path, report_path)

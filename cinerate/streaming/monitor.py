@@ -55,15 +55,19 @@ def stream_heldout_mae_monitor(spark: SparkSession, data_dir: str, work_dir: str
 
     def write(batch: DataFrame, batch_id: int) -> None:
         model = load_model(spark, model_path)
+        batch = batch.persist()  # read several times below, and each time would run the de-duplication again
         scored = score(model, batch, alpha=alpha, unknown_user="fail")
         sums = scored.agg(
             F.count(F.lit(1)).alias("test_rows"),
             *[F.sum(F.abs(F.col(PREDICTION_COLUMNS[m]) - F.col("rating"))).alias(f"err_{i}")
               for i, m in enumerate(METHODS)])
         write_version(sums, f.output("errors"), version=batch_id)
+        batch.unpersist()
 
     run_available(arriving.writeStream.foreachBatch(write), f.checkpoint)
     log = read_appended(spark, f.output("errors"))
+    if log is None:  # nothing has arrived yet
+        log = spark.createDataFrame([], ", ".join(["test_rows bigint", *(f"err_{i} double" for i in range(len(METHODS)))]))
     totals = log.agg(F.sum("test_rows").alias("test_rows"),
                      *[F.sum(f"err_{i}").alias(f"err_{i}") for i in range(len(METHODS))])
     return totals.select(F.explode(F.array(*[F.struct(

@@ -11,6 +11,13 @@ from cinerate.session import fresh_folder
 from cinerate.sources.tables import SCHEMAS, stream_path, table_path
 
 
+# Keeps state on the executors' disks instead of in their heaps, so that it may outgrow memory.
+STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+# Bounds a micro-batch when the caller doesn't.
+MAX_FILES_PER_TRIGGER = 1000
+
+
 @dataclass(frozen=True)
 class StreamFolders:
     """Where a streaming job keeps its checkpoint and its outputs."""
@@ -32,10 +39,9 @@ def source_stream(spark: SparkSession, data_dir: str, table: str, source: str |
                   max_files_per_trigger: int | None = None) -> DataFrame:
     """A file stream over a table: its parquet path in ``data_dir``, or ``source`` (a folder or glob)."""
     path = source if source is not None else stream_path(table_path(data_dir, table))
+    spark.conf.set("spark.sql.streaming.stateStore.providerClass", STATE_STORE)
     reader = spark.readStream.schema(SCHEMAS[table])
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(path)
+    return reader.option("maxFilesPerTrigger", max_files_per_trigger or MAX_FILES_PER_TRIGGER).parquet(path)
 
 
 def run_available(writer: DataStreamWriter, checkpoint: str) -> None:

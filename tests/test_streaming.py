@@ -136,11 +136,11 @@ def test_incremental_refresh_resumes_and_matches(spark, scratch):
     folder = data_dir(SF)
     store, report = os.path.join(scratch, "store"), os.path.join(scratch, "report")
     ratings = read_table(spark, folder, "ratings")
-    ends = incremental.yearly_increment_ends(spark, ratings)
+    ends = incremental.closed_increment_ends(ratings)
     for end in ends[:3]:
-        incremental.refresh_statistics(ratings, store, end, report)
+        incremental.merge_closed_days(ratings, store, end)
     # A rerun of an increment already merged changes nothing.
-    incremental.refresh_statistics(ratings, store, ends[2], report)
+    incremental.merge_closed_days(ratings, store, ends[2])
     out = incremental.incremental_statistics_refresh(spark, folder, store_path=store, report_path=report)
     assert_same_rows(out, folder, load("rating_statistics"))
 
