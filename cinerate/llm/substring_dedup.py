@@ -130,8 +130,7 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
     types = dict(dealt.dtypes)
     schema = ", ".join(["id long", "text string", "n_words long", "n_removed long",
                         *(f"other{i} {types[f'other{i}']}" for i in range(len(others)))])
-    sent = dealt.select("part", "id", "text").groupBy("part").applyInArrow(send, parts.SENT) if others else \
-        dealt.groupBy("part").applyInArrow(send, parts.SENT)
+    sent = dealt.groupBy("part").applyInArrow(send, parts.SENT)  # the same columns as below, so that texts move once
     cleaned = dealt.groupBy("part").cogroup(parts.shared_with_others(sent, n).groupBy("part")).applyInArrow(clean, schema)
     names = {id_col: "id", text_col: "text"} | {c: f"other{i}" for i, c in enumerate(others)}
     return cleaned.select(*(F.col(names[c]).alias(c) for c in docs.columns if c in names), "n_words", "n_removed")

@@ -51,10 +51,18 @@ class ExampleIndex:
     """Inverted index of labelled examples with the largest weights of each block."""
 
     def __init__(self, ids: np.ndarray, texts: pa.Array, toxic: np.ndarray):
-        found, text = find_terms(texts)
+        parts = list(passes(pa.RecordBatch.from_arrays([texts], ["text"]), "text"))
+        pairs, done = [np.zeros((2, 0), np.uint64)], 0
+        for part in parts:
+            found, text = find_terms(part["text"])
+            order = np.lexsort((found, text))
+            found, text = found[order], text[order]
+            new = np.concatenate([[True], (found[1:] != found[:-1]) | (text[1:] != text[:-1])])[:len(found)]
+            pairs.append(np.stack([found[new], (text[new] + done).astype(np.uint64)]))
+            done += len(part)
+        found, text = np.concatenate(pairs, 1)
         terms, at = np.unique(found, return_inverse=True)
-        pairs = np.unique(at * len(toxic) + text)
-        at, label = pairs // len(toxic), toxic[pairs % len(toxic)]
+        label = toxic[text.astype(np.int64)]
         n, positive = len(toxic), max(int(toxic.sum()), 1)
         seen = np.bincount(at, minlength=len(terms))
         hits = np.bincount(at[label], minlength=len(terms))
@@ -64,7 +72,7 @@ class ExampleIndex:
         chosen = np.argsort(-power, kind="stable")[:MOST_TERMS]
         chosen = np.sort(chosen[power[chosen] >= max(SIGNIFICANT, power.max(initial=0) * RELEVANT)])
         self.terms, self.rarity = terms[chosen], np.log(n / seen[chosen]).astype(np.float32)
-        vectors = self.vectors(found, text, n)
+        vectors = np.concatenate([self.vectors(*find_terms(part["text"]), len(part)) for part in parts])
         # Examples with the same strongest terms share blocks, which keeps the bounds low.
         order = np.lexsort((ids, vectors.argmax(1) if len(chosen) else ids, toxic))
         self.ids, self.toxic, vectors = ids[order], toxic[order].astype(np.float32), vectors[order]

@@ -14,7 +14,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 # Bytes of text that one vectorised pass handles; a longer single text is handled alone.
-PASS_BYTES = 4 << 20
+PASS_BYTES = 2 << 20
 
 _BYTES = np.arange(256)
 #: Everything but space, tab, line feed, vertical tab, form feed and carriage return.
