@@ -34,8 +34,16 @@ from cinerate.session import fresh_folder
 KNOWN_WORDS = 1_500_000
 
 
+_BYTES = np.arange(256)
+_LETTER = (_BYTES >= 0x41) & (_BYTES <= 0x5A) | (_BYTES >= 0x61) & (_BYTES <= 0x7A)
+#: ASCII signs and digits, without the apostrophe, which may belong to the letters after it.
+_SIGN = (_BYTES > 0x20) & (_BYTES < 0x7F) & ~_LETTER & (_BYTES != 0x27)
+
+
 class WordEncoder:
-    """Token ids of texts for tokenizers that drop blanks and never join words across them: each word is encoded once.
+    """Token ids of texts for tokenizers that drop blanks and never join words across them, nor letters and signs.
+
+    Each distinct word, without the signs around it, is encoded once.
 
     With ``ignore_case``, words that differ in the case of A-Z only are taken as one.
     """
@@ -62,7 +70,7 @@ class WordEncoder:
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids one after another, and where each text's begin (one more entry at the end)."""
-        words = find_words(texts, lower=self.ignore_case)
+        words = find_words(texts, lower=self.ignore_case, apart=(_LETTER, _SIGN))
         distinct, at, number = np.unique(words.hashes, return_index=True, return_inverse=True)
         if len(self.words) > KNOWN_WORDS:
             self._forget()

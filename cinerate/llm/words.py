@@ -79,18 +79,26 @@ def text_bytes(column: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarr
     return data, offsets - offsets[0]
 
 
-def find_words(column: pa.Array | pa.ChunkedArray, letters: np.ndarray = NOT_BLANK, lower: bool = False) -> Words:
-    """Maximal runs of ``letters`` bytes in every text, with a fingerprint each."""
+def find_words(column: pa.Array | pa.ChunkedArray, letters: np.ndarray = NOT_BLANK, lower: bool = False,
+               apart: tuple[np.ndarray, np.ndarray] | None = None) -> Words:
+    """Maximal runs of ``letters`` bytes in every text, with a fingerprint each.
+
+    Runs are also cut between a byte of the one kind and a byte of the other kind that ``apart`` names.
+    """
     data, offsets = text_bytes(column)
     seen = LOWER[data] if lower else data
     inside = letters[seen]
     edges = offsets[:-1][np.diff(offsets) > 0]
+    joined = inside[1:] & inside[:-1]
+    if apart:
+        one, other = (kind[data] for kind in apart)
+        joined &= ~(one[1:] & other[:-1] | other[1:] & one[:-1])
     before = np.empty_like(inside)
-    before[1:] = inside[:-1]
+    before[1:] = joined
     before[edges] = False
     starts = np.flatnonzero(inside & ~before)
     after = np.empty_like(inside)
-    after[:-1] = inside[1:]
+    after[:-1] = joined
     after[edges - 1] = False  # edges[0] is 0, so this also ends the last text
     ends = np.flatnonzero(inside & ~after) + 1
     if len(starts):
