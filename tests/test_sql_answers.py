@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from cinerate.plans import (analytics, checks, deviations, ingestion, prediction, recommendation, statistics,
-                            steps, timing, validation)
+                            steps, taste, timing, validation)
 from cinerate.plans.sql_answers import load, load_all
 from tests.compare import assert_same_rows
 from tests.conftest import data_dir
@@ -86,6 +86,8 @@ JOBS = {
     "join_actuals": steps.join_actuals,
     "recommendation_coverage": recommendation.recommendation_coverage,
     "hot_key_report": analytics.hot_key_report,
+    "similar_titles": taste.similar_titles,
+    "recommend_to_viewers": taste.recommend_to_viewers,
 }
 
 
