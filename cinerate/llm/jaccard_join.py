@@ -9,8 +9,11 @@ each document's group, the documents reachable by links; equal sets are taken as
 2. N-grams have one global order, from rare to frequent. Linked documents share one of their first n-grams, so that the
    rest are only compared within candidate groups that such n-grams connect.
 3. The order of fingerprints is cut into fragments. In each fragment, tasks count the overlaps of the pairs of up to
-   twice ``TILE`` documents; the partial counts are then summed for each pair. A large group is many such tiles.
+   twice ``TILE`` documents; the partial counts are then summed for each pair.
    A tile only returns as many links as connect its documents, never all pairs.
+4. Of a large group, every piece first meets a single one. That connects near copies of one text, however many, at a cost
+   that grows with their number only. Just the documents still apart from the group's largest component then meet the
+   others.
 
 Defined results: a text of fewer words than an n-gram has, but not none, is one n-gram; null and empty texts have none,
 link with nothing and are groups of their own; rows with a null id are in groups but never name them.
@@ -23,12 +26,13 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cinerate.llm import parts
 from cinerate.llm.components import connected_components
 from cinerate.llm.words import find_words, mix, windows
+from cinerate.operators.joins import lookup_join
 from cinerate.session import fresh_folder
 
 TILE = 256
@@ -177,8 +181,16 @@ def join_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str
     listed = stored.where(F.col("keys").isNotNull()).select("set", F.explode("keys").alias("key"))
     leaders = listed.groupBy("key").agg(F.min("set").alias("leader"), F.max("set").alias("last")).where("leader < last")
     groups = connected_components(listed.join(leaders, "key").where("leader < set").select("set", "leader"))
-    links = _links(stored.where(F.col("ngrams").isNotNull()).select("set", "n_shingles", "ngrams"), groups, percent)
-    linked = connected_components(links)
+    compared = stored.where(F.col("ngrams").isNotNull()).select("set", "n_shingles", "ngrams")
+    members = groups.select(F.col("node").alias("set"), F.col("component").alias("group"))
+    members = members.unionByName(members.select(F.col("group").alias("set"), "group").distinct())
+    linked = connected_components(_links(compared, _first_tiles(members), percent))
+    apart = fresh_folder(spark, "sets-apart")
+    _further_tiles(members, linked).write.parquet(apart)
+    further = spark.read.schema("set long, group long, tile long").parquet(apart)
+    if not further.isEmpty():
+        links = _links(compared, further, percent)
+        linked = connected_components(links.unionByName(linked.toDF("a", "b")))
 
     sets = stored.where(F.col("set").isNotNull()).groupBy("set").agg(F.min("id").alias("first"))
     named = sets.join(linked.withColumnRenamed("node", "set"), "set", "left").select(
@@ -189,17 +201,51 @@ def join_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str
     return found.select(F.col("id").alias(id_col), "n_shingles", F.coalesce("component_id", "id").alias("component_id"))
 
 
-def _links(sets: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
-    """Links that connect the same sets as all links do, from the pairs within each candidate group."""
-    members = groups.select(F.col("node").alias("set"), F.col("component").alias("group"))
-    members = members.unionByName(members.select(F.col("group").alias("set"), "group").distinct())
-    pieces = members.groupBy("group").agg(F.ceil(F.count("*") / TILE).cast("int").alias("pieces"))
-    # Small groups share tiles; of a large one, every two pieces meet in a tile.
+def _pieces(rows: Column) -> Column:
+    """Into how many pieces of about ``TILE`` sets a number of sets is dealt."""
+    return F.ceil(rows / TILE).cast("int")
+
+
+def _meet(own: Column, others: Column) -> Column:
+    """The tiles, one for each of ``others``, in which a piece of a group meets these pieces."""
+    return F.transform(others, lambda other: F.xxhash64("group", F.least(own, other), F.greatest(own, other)))
+
+
+def _first_tiles(members: DataFrame) -> DataFrame:
+    """``set, group, tile``: small groups whole, several to a tile; of larger ones, each piece with the first."""
+    pieces = members.groupBy("group").agg(F.count("*").alias("sets")).withColumn("pieces", _pieces(F.col("sets")))
     own = F.pmod(F.xxhash64("set"), F.col("pieces")).cast("int")
-    placed = members.join(pieces, "group").withColumn("other", F.explode(F.sequence(F.lit(0), F.col("pieces") - 1)))
-    shared = F.pmod(F.xxhash64("group"), F.lit(SHARED_TILES))
-    tile = F.when(F.col("pieces") == 1, shared).otherwise(F.xxhash64("group", F.least(own, "other"), F.greatest(own, "other")))
-    tiled = sets.join(placed.select("set", "group", tile.alias("tile")), "set")
+    met = F.when(own == 0, F.sequence(F.lit(1), F.col("pieces") - 1)).otherwise(F.array(F.lit(0)))
+    shared = F.array(F.pmod(F.xxhash64("group"), F.lit(SHARED_TILES)))
+    tiles = F.when(F.col("pieces") == 1, shared).otherwise(_meet(own, met))
+    placed = lookup_join(members, pieces.select("group", "pieces"), "group", "inner", counts=pieces, count_col="sets")
+    return placed.select("set", "group", F.explode(tiles).alias("tile"))
+
+
+def _further_tiles(members: DataFrame, linked: DataFrame) -> DataFrame:
+    """``set, group, tile`` of larger groups that the first links left in several components.
+
+    The sets outside a group's largest component meet each other and those inside, which need not meet again.
+    """
+    known = members.join(linked.withColumnRenamed("node", "set"), "set", "left").select(
+        "set", "group", F.coalesce("component", "set").alias("component"))
+    sizes = known.groupBy("group", "component").agg(F.count("*").alias("sets"))
+    groups = sizes.groupBy("group").agg(F.sum("sets").alias("sets"), F.max("sets").alias("inside"),
+                                        F.max_by("component", F.struct("sets", "component")).alias("largest"))
+    open_ = groups.where((F.col("sets") > TILE) & (F.col("sets") > F.col("inside")))
+    placed = lookup_join(known, open_.select("group", "largest", _pieces(F.col("sets") - F.col("inside")).alias("outer"),
+                                             _pieces(F.col("inside")).alias("inner")),
+                         "group", "inner", counts=open_, count_col="sets")
+    outside = F.col("component") != F.col("largest")
+    own = F.when(outside, F.pmod(F.xxhash64("set"), F.col("outer"))).otherwise(
+        F.col("outer") + F.pmod(F.xxhash64("set"), F.col("inner"))).cast("int")
+    last = F.when(outside, F.col("outer") + F.col("inner")).otherwise(F.col("outer")) - 1
+    return placed.select("set", "group", F.explode(_meet(own, F.sequence(F.lit(0), last))).alias("tile"))
+
+
+def _links(sets: DataFrame, tiles: DataFrame, percent: int) -> DataFrame:
+    """Links that connect the same sets as all links do, from the pairs of each group that meet in a tile."""
+    tiled = sets.join(tiles, "set")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         borders = np.arange(1, FRAGMENTS, dtype=np.uint64) * np.uint64((1 << 64) // FRAGMENTS)

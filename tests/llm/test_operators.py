@@ -12,6 +12,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from cinerate.llm import jaccard_join
 from cinerate.llm.decontamination import remove_benchmark_passages
 from cinerate.llm.jaccard_join import join_near_duplicates
 from cinerate.llm.language_id import fit_language_model, language_of
@@ -71,7 +72,8 @@ def test_repeated_passages(docs, rows):
     assert sorted(got) == sorted(expected) and sum(x[2] for x in expected) > 100
 
 
-def test_near_duplicate_groups(docs, rows):
+def _plain_groups(rows):
+    """Every pair compared."""
     sets = []
     for i, t in rows:
         own = BLANK.findall((t or "").lower())
@@ -81,11 +83,30 @@ def test_near_duplicate_groups(docs, rows):
         for (a, (_, x)), (b, (_, y)) in itertools.combinations(enumerate(sets), 2):
             if x and y and 100 * len(x & y) >= 75 * len(x | y):
                 group[a] = group[b] = min(group[a], group[b])
-    expected = sorted((i, len(x), min(j for k, (j, _) in enumerate(sets) if group[k] == group[n])) for n, (i, x) in enumerate(sets))
+    return sorted((i, len(x), min(j for k, (j, _) in enumerate(sets) if group[k] == group[n])) for n, (i, x) in enumerate(sets))
+
+
+def test_near_duplicate_groups(docs, rows):
+    expected = _plain_groups(rows)
     got = sorted(tuple(r) for r in join_near_duplicates(docs).where("doc_id is not null").collect())
     assert got == expected
 
 
+def test_groups_larger_than_a_tile(spark, monkeypatch):
+    """Made-up chains and crowds of near copies that hold together only by some of their pairs."""
+    monkeypatch.setattr(jaccard_join, "TILE", 4)
+    texts = []
+    for _ in range(3):
+        chain = _prose(130).split()
+        texts += [" ".join(chain[k:k + 60]) for k in range(0, 70, 5)]  # each is only linked with its neighbours
+    crowd = _prose(60)
+    texts += [f"{crowd} {_prose(2)}" for _ in range(25)] + [f"{crowd} {_prose(40)}" for _ in range(6)]
+    rows = list(enumerate(texts))
+    random_.shuffle(rows)
+    found = join_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(tuple(r) for r in found) == _plain_groups(rows)
+
+
 def test_benchmark_passages(spark, docs, rows):
     long = next(t for _, t in rows if t and len(t.split()) == 3000).split()
     items = spark.createDataFrame([(1, " ".join(long[40:70])), (2, "ONE!"), (3, None), (4, ""), (1, " ".join(long[50:66])),
