@@ -12,20 +12,28 @@ rebalance.
 more than ``target_rows`` rows; it then gets ``ceil(rows / target_rows)``
 salts. Each of its rows takes the salt ``hash(row) mod salts`` (a function of
 the row, so a re-run task salts identically) and its lookup row is copied
-once per salt; the join is on (key, salt). At most ``total_rows /
-target_rows`` keys can be hot, so the hot-key list broadcast to both sides
-has a proven bound. Keys under the target get salt 0, and when no key is
-hot the join is an ordinary one on (key, 0).
+once per salt; the join is on (key, salt). The list of hot keys is broadcast
+to both sides, so it holds the ``MOST_HOT_KEYS`` largest at most, whatever
+the data; a key left out then holds less than 1 / ``MOST_HOT_KEYS`` of all
+rows and is joined like any other. Keys under the target get salt 0, and when
+no key is hot the join is an ordinary one on (key, 0). Rows with a NULL key
+match nothing and are spread over all tasks.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 # Rows of one key that one task should handle at most; more are spread over several tasks.
 TARGET_ROWS_PER_TASK = 2_000_000
 
+# Keys that are spread at most: some megabytes when broadcast.
+MOST_HOT_KEYS = 100_000
+
 SALT = "_salt"
 SALTS = "_salts"
 COUNT = "_key_rows"
@@ -38,10 +46,11 @@ def key_counts(rows: DataFrame, keys: list[str]) -> DataFrame:
 
 def hot_keys(counts: DataFrame, keys: list[str], count_col: str = COUNT,
              target_rows: int | None = None) -> DataFrame:
-    """Keys with more than ``target_rows`` rows and the number of salts each gets."""
+    """Keys with more than ``target_rows`` rows, the largest if there are many, and the number of salts each gets."""
     target_rows = target_rows or TARGET_ROWS_PER_TASK
     return counts.where(F.col(count_col) > F.lit(target_rows)).select(
-        *keys, F.ceil(F.col(count_col) / F.lit(target_rows)).cast("int").alias(SALTS))
+        *keys, F.ceil(F.col(count_col) / F.lit(target_rows)).cast("int").alias(SALTS)).orderBy(
+        F.col(SALTS).desc(), *keys).limit(MOST_HOT_KEYS)
 
 
 def lookup_join(rows: DataFrame, lookup: DataFrame, keys: str | list[str], how: str = "left",
@@ -57,9 +66,11 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, keys: str | list[str], how:
         counts = key_counts(rows, keys)
         count_col = COUNT
     hot = F.broadcast(hot_keys(counts.select(*keys, count_col), keys, count_col, target_rows))
+    row_hash = F.xxhash64(*[F.col(c) for c in rows.columns])
+    no_key = reduce(or_, [F.col(c).isNull() for c in keys])
     salted_rows = rows.join(hot, keys, "left").withColumn(
-        SALT, F.when(F.col(SALTS).isNull(), F.lit(0))
-        .otherwise(F.pmod(F.xxhash64(*[F.col(c) for c in rows.columns]), F.col(SALTS)).cast("int"))).drop(SALTS)
+        SALT, F.when(no_key, F.pmod(row_hash, F.lit(1 << 20)).cast("int")).when(F.col(SALTS).isNull(), F.lit(0))
+        .otherwise(F.pmod(row_hash, F.col(SALTS)).cast("int"))).drop(SALTS)
     salted_lookup = lookup.join(hot, keys, "left").withColumn(
         SALT, F.explode(F.when(F.col(SALTS).isNull(), F.array(F.lit(0)))
                         .otherwise(F.sequence(F.lit(0), F.col(SALTS) - 1)))).drop(SALTS)

@@ -54,3 +54,16 @@ def test_model_and_scores_equal_with_and_without_spreading(spark, monkeypatch):
     whole = sorted(map(tuple, score(MD.fit(train), test).select("user_id", "item_id", "pred_smoothed").collect()))
     assert len(spread) == len(whole)
     assert all(a[:2] == b[:2] and abs(a[2] - b[2]) < 1e-9 for a, b in zip(spread, whole))
+
+
+def test_only_the_largest_keys_are_listed(spark, monkeypatch):
+    monkeypatch.setattr(joins, "MOST_HOT_KEYS", 2)
+    counts = spark.createDataFrame([(1, 50), (2, 900), (3, 400), (4, 5)], "user_id long, _key_rows long")
+    assert {r["user_id"] for r in joins.hot_keys(counts, ["user_id"], target_rows=10).collect()} == {2, 3}
+
+
+def test_rows_without_a_key_are_kept(spark):
+    rows = spark.createDataFrame([(None, 1), (None, 1), (7, 2), (8, 3)], "user_id long, n long")
+    lookup = spark.createDataFrame([(7, "seven"), (None, "none")], "user_id long, name string")
+    found = joins.lookup_join(rows, lookup, "user_id", target_rows=1).collect()
+    assert sorted(map(str, found)) == sorted(map(str, rows.join(lookup, "user_id", "left").collect()))
