@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cinerate.operators.joins import lookup_join
 from cinerate.session import fresh_folder
 
 
@@ -28,7 +29,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
             return stored
         before = state
         both = stored.unionByName(stored.select(F.col("component").alias("node"), F.col("node").alias("component")))
-        least = both.groupBy("node").agg(F.min("component").alias("least")).select("node", F.least("node", "least").alias("least"))
-        met = both.join(least, "node")
+        least = both.groupBy("node").agg(F.least("node", F.min("component")).alias("least"), F.count("*").alias("edges"))
+        # The smallest node of a large component has an edge to each of the others.
+        met = lookup_join(both, least.select("node", "least"), "node", "inner", counts=least, count_col="edges")
         now = (met.select(F.greatest("component", "least").alias("node"), F.least("component", "least").alias("component"))
                .unionByName(least.select("node", F.col("least").alias("component"))).where("node > component").distinct())

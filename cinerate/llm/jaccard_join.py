@@ -192,12 +192,14 @@ def join_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str
         links = _links(compared, further, percent)
         linked = connected_components(links.unionByName(linked.toDF("a", "b")))
 
-    sets = stored.where(F.col("set").isNotNull()).groupBy("set").agg(F.min("id").alias("first"))
+    # Copies of one text, and the sets of one group, may be a large share of all rows.
+    sets = stored.where(F.col("set").isNotNull()).groupBy("set").agg(F.min("id").alias("first"), F.count("*").alias("copies"))
     named = sets.join(linked.withColumnRenamed("node", "set"), "set", "left").select(
         "set", "first", F.coalesce("component", "set").alias("component"))
-    smallest = named.groupBy("component").agg(F.min("first").alias("component_id"))
-    found = stored.select("id", "n_shingles", "set").join(
-        named.join(smallest, "component").select("set", "component_id"), "set", "left")
+    smallest = named.groupBy("component").agg(F.min("first").alias("component_id"), F.count("*").alias("sets"))
+    names = lookup_join(named.select("set", "component"), smallest.select("component", "component_id"), "component", "inner",
+                        counts=smallest, count_col="sets").select("set", "component_id")
+    found = lookup_join(stored.select("id", "n_shingles", "set"), names, "set", counts=sets, count_col="copies")
     return found.select(F.col("id").alias(id_col), "n_shingles", F.coalesce("component_id", "id").alias("component_id"))
 
 
