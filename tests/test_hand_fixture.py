@@ -133,9 +133,41 @@ def test_close_is_strict(spark, tmp_path):
     assert r["users_close_ratio"] == 0.0 and r["items_close_ratio"] == 1.0
 
 
+def _mean(values):
+    return sum(values) / len(values)
+
+
+def _refitted_errors(rows, fold):
+    """Mean absolute error of four predictors on one fold, each fitted on the other folds row by row."""
+    train = [r for r in rows if (r[0] + 2 * r[1]) % 5 != fold]
+    g = _mean([r for _, _, r in train])
+    user_mean = {u: _mean([r for v, _, r in train if v == u]) for u, _, _ in train}
+
+    def room(x, m):
+        return 5 - m if x > m else m - 1 if x < m else 1
+
+    errors = {"global": [], "per_user": [], "per_item": [], "baseline": []}
+    for u, i, rating in rows:
+        if (u + 2 * i) % 5 != fold:
+            continue
+        own = [(v, r) for v, j, r in train if j == i]
+        guess = dict.fromkeys(errors, g)
+        if u in user_mean:
+            m = guess["per_user"] = user_mean[u]
+            if own:
+                d = _mean([(r - user_mean[v]) / room(r, user_mean[v]) for v, r in own])
+                guess |= {"per_item": _mean([r for _, r in own]), "baseline": m + d * room(m + d, m)}
+        for method, value in guess.items():
+            errors[method].append(abs(value - rating))
+    return {method: _mean(own) for method, own in errors.items() if own}
+
+
 def test_cross_validation_matches_brute_force(spark, hand):
-    # Every row is a test row exactly once across the folds.
     rows = validation.cross_validated_mae(spark, hand).collect()
+    for fold in range(5):
+        got = {r["method"]: r["mae"] for r in rows if r["fold"] == fold and r["method"] != "baseline_smoothed"}
+        assert got == pytest.approx(_refitted_errors(TRAIN, fold))
+    # Every row is a test row exactly once across the folds.
     per_fold = {}
     for r in rows:
         per_fold.setdefault(r["fold"], set()).add(r["test_rows"])
