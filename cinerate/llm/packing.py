@@ -16,7 +16,9 @@ Defined results: null and empty texts are a piece with only the end id; document
 
 from __future__ import annotations
 
+import itertools
 import os
+import re
 import zlib
 from collections.abc import Iterator
 
@@ -27,7 +29,7 @@ from pyspark.sql import functions as F
 
 from cinerate.llm.parts import look_up
 from cinerate.llm.ranks import number_within
-from cinerate.llm.words import find_words, passes
+from cinerate.llm.words import find_words, passes, text_bytes
 from cinerate.session import fresh_folder
 
 # Distinct words whose ids a worker process keeps.
@@ -43,7 +45,8 @@ _SIGN = (_BYTES > 0x20) & (_BYTES < 0x7F) & ~_LETTER & (_BYTES != 0x27)
 class WordEncoder:
     """Token ids of texts for tokenizers that drop blanks and never join words across them, nor letters and signs.
 
-    Each distinct word, without the signs around it, is encoded once.
+    Each distinct word, without the signs around it, is encoded once. Added tokens, such as an end of text, are found in
+    the text as it is written, before it is cut into words.
 
     With ``ignore_case``, words that differ in the case of A-Z only are taken as one.
     """
@@ -53,6 +56,9 @@ class WordEncoder:
         from tokenizers import Tokenizer
 
         self.tokenizer, self.ignore_case = Tokenizer.from_str(tokenizer), ignore_case
+        self.added = {token.content.encode(): i for i, token in self.tokenizer.get_added_tokens_decoder().items()}
+        longest_first = sorted(self.added, key=len, reverse=True)
+        self.any_added = re.compile(b"|".join(map(re.escape, longest_first)) if self.added else b"(?!)")
         self._forget()
 
     def _forget(self) -> None:
@@ -68,8 +74,24 @@ class WordEncoder:
         self.words, self.begins, self.sizes = (np.insert(old, at, new) for old, new in
                                                ((self.words, hashes), (self.begins, begins), (self.sizes, sizes)))
 
+    def _take_out_added(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+        """The texts with blanks in place of added tokens, and the bytes at which these began and their ids."""
+        data, offsets = text_bytes(texts)
+        raw = data.tobytes()
+        found = [(*match.span(), self.added[match[0]]) for begin, end in itertools.pairwise(offsets.tolist())
+                 for match in self.any_added.finditer(raw, begin, end)]
+        if not found:
+            return texts, np.zeros(0, np.int64), np.zeros(0, np.uint32)
+        begins, ends, ids = np.array(found, np.int64).T
+        data = data.copy()
+        for begin, end in zip(begins.tolist(), ends.tolist()):
+            data[begin:end] = 0x20
+        blanked = pa.LargeStringArray.from_buffers(len(texts), pa.py_buffer(offsets.astype(np.int64)), pa.py_buffer(data))
+        return blanked, begins, ids.astype(np.uint32)
+
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids one after another, and where each text's begin (one more entry at the end)."""
+        texts, added_at, added = self._take_out_added(texts)
         words = find_words(texts, lower=self.ignore_case, apart=(_LETTER, _SIGN))
         distinct, at, number = np.unique(words.hashes, return_index=True, return_inverse=True)
         if len(self.words) > KNOWN_WORDS:
@@ -83,7 +105,9 @@ class WordEncoder:
         sizes = self.sizes[where]
         ends = np.cumsum(sizes, dtype=np.int64)
         ids = self.ids[np.repeat(self.begins[where] - ends + sizes, sizes) + np.arange(ends[-1] if len(ends) else 0)]
-        return ids, np.concatenate([[0], ends])[words.first]
+        begins = np.concatenate([[0], ends])
+        ids = np.insert(ids, begins[np.searchsorted(words.starts, added_at)], added)
+        return ids, begins[words.first] + np.searchsorted(added_at, words.offsets)
 
 
 _encoders: dict[tuple[int, bool], WordEncoder] = {}

@@ -130,9 +130,14 @@ def test_shards(docs, rows):
     assert (found.groupby("doc_id")["shard"].nunique() == 1).all()
 
 
-def test_packing(docs, rows):
+def test_packing(spark, docs, rows):
     from tokenizers import Tokenizer
 
+    # Made up for the test: texts that contain the tokenizer's added tokens, whole, in capitals, and cut over two texts.
+    marked = [(2000, "one <|endoftext|> two"), (2001, "<|startoftext|><|endoftext|>it<|endoftext|>'s"), (2002, "a <|ENDOFTEXT|> <|endof"),
+              (2003, "text|> b"), (2004, "<|endoftext|>"), (2005, ""), (2006, "é<|endoftext|>\u0301 <<|startoftext|>>")]
+    docs, rows = docs.unionByName(spark.createDataFrame(marked, "doc_id long, text string").coalesce(1), True), [*rows, *marked]
+
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     text = open(path, encoding="utf-8").read()
     tokenizer = Tokenizer.from_str(text)
