@@ -7,12 +7,13 @@ import os
 import random
 import re
 import zlib
+from collections import Counter
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from cinerate.llm import jaccard_join
+from cinerate.llm import jaccard_join, url_filter
 from cinerate.llm.decontamination import remove_benchmark_passages
 from cinerate.llm.jaccard_join import join_near_duplicates
 from cinerate.llm.language_id import fit_language_model, language_of
@@ -198,6 +199,41 @@ def test_urls(spark):
     assert {r["verdict"] for r in found} == {"allow", "block"} and len(found) == len(urls)
 
 
+@pytest.mark.parametrize("common", [1 << 18, 300])
+def test_scores_of_urls_are_exact(spark, monkeypatch, common):
+    """Against counts in plain dictionaries, with and without runs that are too rare to be sent to all tasks."""
+    monkeypatch.setattr(url_filter, "COMMON", common, raising=False)
+    random = np.random.default_rng(4)
+    urls = [f"http://{random.choice(['good.org', 'bad.net', 'other.com'])}/" + "".join(random.choice(list("abcdefghijklmnop-/é"), 25))
+            for _ in range(1500)]
+    table = spark.createDataFrame([(u,) for u in urls], "url string")
+    held_out = {r["url"] for r in table.where(F.pmod(F.xxhash64("url"), F.lit(url_filter.HELD_OUT)) == 0).collect()}
+
+    def runs(url):
+        text = [-1] * 5 + list(url.encode())
+        return [[tuple(text[i - k:i + 1]) for k in range(6)] for i in range(5, len(text))]
+
+    both, seen = Counter(), Counter()
+    for url in urls:
+        if "other.com" not in url and url not in held_out:
+            for run in itertools.chain.from_iterable(runs(url)):
+                both["good.org" in url, run] += 1
+                seen["good.org" in url, run[:-1]] += 1
+
+    def likelihood(good, longer):
+        p = 1 / 256
+        for run in longer:
+            p = (both[good, run] + 2 * p) / (seen[good, run[:-1]] + 2)
+        return p
+
+    found = judge_urls(table, [Rule("allow", "good.org", "/"), Rule("block", "bad.net", "/")]).collect()
+    assert sorted(r["url"] for r in found) == sorted(urls)
+    for row in found[:300]:
+        own = runs(row["url"])
+        expected = sum(np.log(likelihood(True, r) / likelihood(False, r)) for r in own) / len(own)
+        assert abs(row["score"] - expected) < 1e-6
+
+
 def test_learned_scores(spark):
     """Made-up labels: texts with an insult are toxic, shouted ones of poor quality, and each language has its letters."""
     rows = []
