@@ -5,7 +5,8 @@ data: the languages with the most alike mean profiles are joined until about the
 Linear support vector machines tell families apart (one against the rest); within a family, one for each pair of
 languages votes, so that closely related languages are separated by what distinguishes just these two.
 
-Defined results: ``und`` with a score of 0 for null texts and texts without any letter.
+Defined results: ``und`` with a score of 0 for null texts and texts without any letter, and for all texts if there
+are none to learn from.
 """
 
 from __future__ import annotations
@@ -79,6 +80,8 @@ class LanguageModel:
 
     def predict(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The language of each text and how sure it is, from 0 to 1."""
+        if not self.families:
+            return np.full(len(texts), UNKNOWN, object), np.zeros(len(texts))
         rows = profiles(texts)
         sure = lambda machine, own: 1 / (1 + np.exp(-4 * (own @ machine[:-1] + machine[-1])))
         chances = np.stack([sure(machine, rows) for machine in self.family], 1)
@@ -102,8 +105,6 @@ def fit_language_model(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     """Learn from the texts and languages of up to ``per_language`` documents of each language."""
     sample = labelled_texts(docs, docs, id_col, text_col, lang_col, per_language)
     slots = sample.select("label", _profile_column(F.col("text")).alias("profile")).toArrow()
-    if not len(slots):
-        raise ValueError("no document has both a text and a language")
     rows = np.frombuffer(b"".join(slots["profile"].to_pylist()), np.float32).reshape(-1, SLOTS)
     order = np.lexsort((rows[:, 0], slots["label"].to_numpy()))
     return LanguageModel(rows[order], slots["label"].to_numpy()[order].astype(object))

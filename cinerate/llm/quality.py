@@ -6,6 +6,7 @@ The filters' answers are averaged over stretches of 64 bytes, so that single odd
 stretch of the text is kept for each filter, and these maxima are combined into one probability.
 
 Defined results: null and empty texts are one stretch of blanks to the network and get its answer for that, from 0 to 1.
+Without labelled texts every text gets one half.
 """
 
 from __future__ import annotations
@@ -111,6 +112,9 @@ class Network:
 
     def fit(self, texts: pa.Array, good: np.ndarray, epochs: int = 12, batch: int = 64, rate: float = 0.02, seed: int = 0) -> None:
         """Adam steps over small batches, both labels weighing alike."""
+        if not len(good):
+            self.combine[:] = 0
+            return
         random = np.random.default_rng(seed)
         share = np.clip(good.mean(), 1e-3, 1 - 1e-3)
         weight = np.where(good, 0.5 / share, 0.5 / (1 - share)).astype(np.float32)

@@ -7,7 +7,7 @@ nearest examples are exact. They vote, weighted by their cosine; votes are turne
 on the examples themselves, each judged by the others.
 
 Defined results: null texts, empty texts and texts without any of the terms have no neighbours and get the score of a
-text without votes.
+text without votes. Without labelled texts that holds for all, and the score is below one half.
 """
 
 from __future__ import annotations
@@ -134,7 +134,7 @@ def fit_examples(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", tex
     """An index of up to ``per_label`` toxic and as many other documents."""
     rows = labelled_texts(docs, labels, id_col, text_col, label, per_label).toArrow().sort_by("id")
     if not len(rows):
-        raise ValueError("no labelled document has a text")
+        return ExampleIndex(np.zeros(1, np.int64), pa.array([""]), np.zeros(1, bool))  # an empty text, near to none
     return ExampleIndex(rows["id"].to_numpy(), rows["text"].combine_chunks(), rows["label"].to_numpy() == 1)
 
 

@@ -13,7 +13,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from cinerate.llm import jaccard_join, url_filter
+import corpus_pipeline
+from cinerate.llm import jaccard_join, jobs, url_filter
 from cinerate.llm.decontamination import remove_benchmark_passages
 from cinerate.llm.jaccard_join import join_near_duplicates
 from cinerate.llm.language_id import fit_language_model, language_of
@@ -265,3 +266,28 @@ def test_empty_tables(docs):
     assert remove_benchmark_passages(none, items).count() == 0 and deal_into_shards(none, "doc_id", [1, 1]).count() == 0
     assert remove_benchmark_passages(docs, items).where("contaminated").count() == 0
     assert judge_urls(none.select("text"), [Rule("allow", "org", "/")], "text").count() == 0
+
+
+EMPTY_TABLES = {"documents": "doc_id long, text string, lang string, n_chars long", "labels": "doc_id long, toxic int, quality int",
+                "benchmark": "item_id long, text string", "pages": "page_id long, url string",
+                "embeddings": "vec_id long, embedding array<float>"}
+
+
+def test_jobs_on_empty_tables(spark, scratch):
+    for name, schema in EMPTY_TABLES.items():
+        spark.createDataFrame([], schema).write.parquet(f"{scratch}/{name}.parquet")
+    for job in (jobs.repeated_passages, jobs.sharded_documents, jobs.contaminated_documents, jobs.judged_urls, jobs.packed_documents,
+                jobs.document_toxicity, jobs.document_languages, jobs.document_quality, jobs.near_duplicate_groups,
+                jobs.embedding_neighbours, corpus_pipeline.run):
+        assert job(spark, scratch).count() == 0, job.__name__
+
+
+def test_nothing_to_learn_from(docs):
+    """Every text gets the same defined score, and none is dropped as toxic."""
+    none = docs.limit(0).select("doc_id", "text", F.lit(1).alias("toxic"), F.lit(1).alias("quality"), F.lit("aa").alias("lang"))
+    index, network, model = fit_examples(docs, none), fit_quality(docs, none), fit_language_model(none)
+    text = F.col("text")
+    found = docs.select(toxicity_of(docs, index, text).alias("t"), quality_of(docs, network, text).alias("q"),
+                        language_of(docs, model, text).alias("l")).distinct().collect()
+    assert len(found) == 1 and found[0]["t"]["score"] < 0.5 and found[0]["t"]["evidence"] == []
+    assert found[0]["q"] == 0.5 and tuple(found[0]["l"]) == ("und", 0.0)
