@@ -28,10 +28,16 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document, that with the smallest id, of each group of near duplicates. Documents without an id stay."""
-    first = join_near_duplicates(docs.select("doc_id", "text")).where("doc_id = component_id").select("doc_id").distinct()
-    named = docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])
-    return named.select(docs.columns).unionByName(docs.where(F.col("doc_id").isNull()))
+    """One document, that with the smallest id, of each group of near duplicates.
+
+    A document without an id goes by a number made from its text, so that copies without an id are one. These numbers are
+    2**62 or more, so that documents with smaller ids are kept rather than those without one.
+    """
+    unnamed = F.xxhash64("text").bitwiseAND(F.lit((1 << 62) - 1)).bitwiseOR(F.lit(1 << 62))
+    numbered = docs.withColumn("_number", F.coalesce(F.col("doc_id").cast("long"), unnamed))
+    groups = join_near_duplicates(numbered.select("_number", "text"), "_number")
+    first = groups.where("_number = component_id").select("_number").distinct()
+    return numbered.join(first, "_number", "left_semi").dropDuplicates(["_number", "text"]).select(docs.columns)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

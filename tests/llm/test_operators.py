@@ -94,6 +94,15 @@ def test_near_duplicate_groups(docs, rows):
     assert got == expected
 
 
+def test_near_duplicates_without_an_id(spark):
+    named, unnamed, single = _prose(60), _prose(60), _prose(60)
+    rows = [(7, named), (3, f"{named} end"), (None, named), (None, unnamed), (None, unnamed), (None, f"{unnamed} end"), (None, single),
+            (8, None), (9, None), (9, None)]
+    kept = corpus_pipeline.drop_near_duplicates(spark, spark.createDataFrame(rows, "doc_id long, text string"), "").collect()
+    found = Counter((r["doc_id"], r["text"] and r["text"].removesuffix(" end")) for r in kept)
+    assert found == Counter([(3, named), (None, unnamed), (None, single), (8, None), (9, None)])
+
+
 def test_groups_larger_than_a_tile(spark, monkeypatch):
     """Made-up chains and crowds of near copies that hold together only by some of their pairs."""
     monkeypatch.setattr(jaccard_join, "TILE", 4)
