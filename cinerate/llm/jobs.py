@@ -17,8 +17,10 @@ from cinerate.llm.quality import fit_quality, quality_of
 from cinerate.llm.samples import in_fold
 from cinerate.llm.sharding import deal_into_shards
 from cinerate.llm.substring_dedup import remove_repeated_passages
+from cinerate.llm.token_files import pack_tokens, read_token_files, write_token_files
 from cinerate.llm.toxicity import fit_examples, toxicity_of
 from cinerate.llm.url_filter import Rule, judge_urls
+from cinerate.session import fresh_folder
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -70,6 +72,13 @@ def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return pack(cut_into_pieces(docs, tokenizer_file(), ignore_case=True, keep_ids=False))
 
 
+def tokenised_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Files of all documents' token ids in order of the documents' ids, and what a reader finds in them."""
+    folder = fresh_folder(spark, "token-files")
+    write_token_files(pack_tokens(_table(spark, data_dir, "documents"), tokenizer_file(), ignore_case=True), folder)
+    return read_token_files(spark, folder, keep_ids=False)
+
+
 def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     """How likely each document is toxic, learned from the labels outside one fold."""
     docs = _table(spark, data_dir, "documents").select("doc_id", "text")
