@@ -17,7 +17,7 @@ from cinerate.llm.quality import fit_quality, quality_of
 from cinerate.llm.samples import in_fold
 from cinerate.llm.sharding import deal_into_shards
 from cinerate.llm.substring_dedup import remove_repeated_passages
-from cinerate.llm.token_files import pack_tokens, read_token_files, write_token_files
+from cinerate.llm.token_files import read_token_files, write_token_files
 from cinerate.llm.toxicity import fit_examples, toxicity_of
 from cinerate.llm.url_filter import Rule, judge_urls
 from cinerate.session import fresh_folder
@@ -75,7 +75,7 @@ def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def tokenised_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Files of all documents' token ids in order of the documents' ids, and what a reader finds in them."""
     folder = fresh_folder(spark, "token-files")
-    write_token_files(pack_tokens(_table(spark, data_dir, "documents"), tokenizer_file(), ignore_case=True), folder)
+    write_token_files(_table(spark, data_dir, "documents"), folder, tokenizer_file(), ignore_case=True)
     return read_token_files(spark, folder, keep_ids=False)
 
 

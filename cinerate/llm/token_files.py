@@ -16,7 +16,6 @@ to each other, those with fewer ids first. Other columns are not stored. A text
 
 from __future__ import annotations
 
-import math
 import zlib
 from collections.abc import Iterator
 
@@ -28,12 +27,8 @@ from pyspark.sql import functions as F
 from cinerate.llm.packing import WordEncoder
 from cinerate.llm.simple8 import BLOCK, decode, encode
 from cinerate.llm.words import passes
-from cinerate.session import fresh_folder
 
-#: Ids in a file, if the session's shuffle partitions would make files larger than this.
-FILE_TOKENS = 1 << 26
-
-_PACKED = "doc_id long, n_tokens long, block_words binary, words binary"
+_COLUMNS = "file int, doc_id long, n_tokens long, block_words binary, words binary"
 _encoders: dict[tuple[int, bool], WordEncoder] = {}
 
 
@@ -42,13 +37,32 @@ def _slices(data: bytes, sizes: np.ndarray) -> list[bytes]:
     return [data[a:b] for a, b in zip([0, *ends], ends)]
 
 
-def pack_tokens(docs: DataFrame, tokenizer: str, id_col: str = "doc_id", text_col: str = "text", end_id: int = 2,
-                ignore_case: bool = False) -> DataFrame:
-    """``doc_id, n_tokens, block_words, words`` of every document.
+def _add_begin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Count the ids before each document in its file. Rows come in order, and a task may have several files."""
+    now, before = -1, 0
+    for batch in batches:
+        file, sizes = batch["file"].to_numpy(), batch["n_tokens"].to_numpy()
+        begin = np.cumsum(sizes) - sizes
+        new = np.flatnonzero(np.diff(file, prepend=now))
+        begin -= np.append(-before, begin[new])[np.searchsorted(new, np.arange(len(file)), side="right")]
+        yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(begin, pa.int64())], [*batch.schema.names, "begin"])
+        if len(file):
+            now, before = int(file[-1]), int(begin[-1] + sizes[-1])
+
 
-    ``tokenizer`` is the text of a tokenizer's JSON file, of the kind that ``WordEncoder`` names.
+def write_token_files(docs: DataFrame, folder: str, tokenizer: str, id_col: str = "doc_id", text_col: str = "text", end_id: int = 2,
+                      ignore_case: bool = False, files: int | None = None) -> None:
+    """Write the token ids of all documents to ``folder``, which must not exist.
+
+    ``tokenizer`` is the text of a tokenizer's JSON file, of the kind that ``WordEncoder`` names. The documents are dealt
+    into ``files`` ranges of ids with about as many documents each, by default as many as the session's shuffle partitions.
     """
-    shipped = docs.sparkSession.sparkContext.broadcast(tokenizer)
+    spark = docs.sparkSession
+    named = docs.select(F.col(f"`{id_col}`").cast("long").alias("id"), F.col(f"`{text_col}`").alias("text"))
+    files = files or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    shares = [i / files for i in range(1, files)]
+    bounds = np.unique(np.array(named.stat.approxQuantile("id", shares, 0.1 / files) if shares else [], np.int64))
+    shipped = spark.sparkContext.broadcast(tokenizer)
     key = (zlib.crc32(tokenizer.encode()), ignore_case)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -64,35 +78,16 @@ def pack_tokens(docs: DataFrame, tokenizer: str, id_col: str = "doc_id", text_co
                 ends = np.repeat(np.cumsum(sizes) - sizes, blocks) + np.minimum((number + 1) * BLOCK, np.repeat(sizes, blocks))
                 words, words_of_block = encode(ids, ends)
                 words_of_doc = np.add.reduceat(words_of_block, np.cumsum(blocks) - blocks)
+                lowest = np.iinfo(np.int64).min  # documents without an id come first
+                file = np.searchsorted(bounds, rows["id"].fill_null(lowest).to_numpy(), side="right")
                 yield pa.RecordBatch.from_arrays(
-                    [rows["id"], pa.array(sizes, pa.int64()),
+                    [pa.array(file, pa.int32()), rows["id"], pa.array(sizes, pa.int64()),
                      pa.array(_slices(words_of_block.astype("<i4").tobytes(), blocks * 4), pa.binary()),
                      pa.array(_slices(words.astype("<u8").tobytes(), words_of_doc * 8), pa.binary())],
-                    ["doc_id", "n_tokens", "block_words", "words"])
-
-    return docs.select(F.col(f"`{id_col}`").cast("long").alias("id"), F.col(f"`{text_col}`").alias("text")).mapInArrow(run, _PACKED)
-
-
-def write_token_files(packed: DataFrame, folder: str) -> None:
-    """Write packed documents to ``folder``, which must not exist, in ascending order of their ids."""
-    spark = packed.sparkSession
-    stored = fresh_folder(spark, "packed-tokens")  # texts are tokenised once, although ordering reads its input twice
-    packed.write.parquet(stored)
-    rows = spark.read.schema(packed.schema).parquet(stored)
-    files = math.ceil((rows.agg(F.sum("n_tokens")).first()[0] or 0) / FILE_TOKENS)
-    more = [files] if files > int(spark.conf.get("spark.sql.shuffle.partitions")) else []
-    order = ("doc_id", "n_tokens", "words")
-    ordered = rows.repartitionByRange(*more, *order).sortWithinPartitions(*order).select(F.spark_partition_id().alias("file"), "*")
-
-    def add_begin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        before = 0
-        for batch in batches:
-            sizes = batch["n_tokens"].to_numpy()
-            ends = before + np.cumsum(sizes)
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(ends - sizes, pa.int64())], [*batch.schema.names, "begin"])
-            before = int(ends[-1]) if len(ends) else before
+                    ["file", "doc_id", "n_tokens", "block_words", "words"])
 
-    ordered.mapInArrow(add_begin, f"file int, {_PACKED}, begin long").write.parquet(folder)
+    ordered = named.mapInArrow(run, _COLUMNS).repartition("file").sortWithinPartitions("file", "doc_id", "n_tokens", "words")
+    ordered.mapInArrow(_add_begin, f"{_COLUMNS}, begin long").write.parquet(folder)
 
 
 def read_token_files(spark: SparkSession, folder: str, keep_ids: bool = True) -> DataFrame:
@@ -100,7 +95,7 @@ def read_token_files(spark: SparkSession, folder: str, keep_ids: bool = True) ->
 
     ``start`` counts the ids of all documents before this one, over all files.
     """
-    files = spark.read.schema(f"file int, {_PACKED}, begin long").parquet(folder)
+    files = spark.read.schema(f"{_COLUMNS}, begin long").parquet(folder)
     before = Window.orderBy("file").rowsBetween(Window.unboundedPreceding, -1)  # one row for each file
     sizes = files.groupBy("file").agg(F.max(F.col("begin") + F.col("n_tokens")).alias("size"))
     starts = sizes.select("file", F.coalesce(F.sum("size").over(before), F.lit(0)).alias("file_start"))

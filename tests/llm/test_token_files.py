@@ -10,7 +10,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from cinerate.llm.simple8 import decode, encode
-from cinerate.llm.token_files import pack_tokens, read_token_files, write_token_files
+from cinerate.llm.token_files import read_token_files, write_token_files
 
 
 @pytest.mark.parametrize("largest", [1, 2, 50, 49_000, 1 << 31, 1 << 59, (1 << 64) - 1])
@@ -38,11 +38,12 @@ def tokenizer():
         return file.read()
 
 
-def test_files_hold_every_id_in_order(spark, scratch, tokenizer):
+@pytest.mark.parametrize("files", [1, 3, None, 50])
+def test_files_hold_every_id_in_order(spark, scratch, tokenizer, files):
     texts = [None, "", " \n", "One", "# # é ü <|endoftext|> x", "word " * 5000, *(f"text number {i}, again and again" for i in range(300))]
     rows = [(i * 7 % 1009, t, "x") for i, t in enumerate(texts)] + [(0, None, "x"), (None, "without an id", "x")]
     docs = spark.createDataFrame(rows, "doc_id long, text string, file string").repartition(5)  # ``file`` is a column of the files too
-    write_token_files(pack_tokens(docs, tokenizer, ignore_case=True), f"{scratch}/tokens")
+    write_token_files(docs, f"{scratch}/tokens", tokenizer, ignore_case=True, files=files)
     found = sorted(read_token_files(spark, f"{scratch}/tokens").collect(), key=lambda r: r["start"])
     plain, start = Tokenizer.from_str(tokenizer), 0
     expected = []
@@ -54,5 +55,5 @@ def test_files_hold_every_id_in_order(spark, scratch, tokenizer):
 
 
 def test_no_documents(spark, scratch, tokenizer):
-    write_token_files(pack_tokens(spark.createDataFrame([], "doc_id long, text string"), tokenizer), f"{scratch}/none")
+    write_token_files(spark.createDataFrame([], "doc_id long, text string"), f"{scratch}/none", tokenizer)
     assert read_token_files(spark, f"{scratch}/none").count() == 0
