@@ -5,7 +5,8 @@ document's words are streamed through it; the automaton always knows the longest
 word. Where that is at least ``window`` words long, the words of the window are hits. An item of fewer words, but not
 none, is one window as a whole.
 
-A document is contaminated if its hits make up at least ``coverage`` of its words; the hits are then cut out of it.
+Hits are cut out of every document, however little of it they are: a whole item may lie in a long text. A document is
+contaminated if its hits make up at least ``coverage`` of its words.
 Words are runs of letters a-z (after lower-casing A-Z), digits and non-ASCII characters.
 
 Benchmarks of more than ``AUTOMATON_WORDS`` words are dealt into several automata, which the documents pass one after
@@ -138,17 +139,18 @@ def remove_benchmark_passages(docs: DataFrame, benchmark: DataFrame, text_col: s
                               item_text_col: str = "text", window: int = 13, coverage: float = 0.05) -> DataFrame:
     """``docs`` with ``n_words``, ``n_hit``, ``items`` (ids as ordered strings) and ``contaminated``.
 
-    The texts of contaminated documents lose their hits; the others stay as they are. Columns of the four names that
-    ``docs`` already has are replaced.
+    All texts lose their hits; texts without hits stay as they are. Columns of the four names that ``docs`` already has are
+    replaced.
     """
     added = ("n_words", "n_hit", "items", "contaminated")
     names = [c for c in docs.columns if c not in added]
+    marked = "_hit" + "_" * max(map(len, ("", *names)))  # no column of ``docs`` has this name
     size = benchmark.agg(F.sum(F.size(F.split(item_text_col, r"\s+")))).first()[0] or 0
     shards = max(1, math.ceil(size / AUTOMATON_WORDS))
     items = benchmark.select(F.col(item_col).cast("string").alias("item"), F.col(item_text_col).alias("text"),
                              F.pmod(F.xxhash64(item_col, item_text_col), F.lit(shards)).alias("shard"))
     found = docs.select(*(F.col(f"`{c}`") for c in names), F.lit(0).cast("long").alias("n_words"),
-                        F.lit(0).cast("long").alias("n_hit"), F.array().cast("array<string>").alias("items"), F.lit(b"").alias("_hit"))
+                        F.lit(0).cast("long").alias("n_hit"), F.array().cast("array<string>").alias("items"), F.lit(b"").alias(marked))
     schema = ", ".join(f"`{c}` {kind}" for c, kind in found.dtypes)
 
     def stream(own: list[tuple[str | None, list[int]]], last: bool):
@@ -159,7 +161,7 @@ def remove_benchmark_passages(docs: DataFrame, benchmark: DataFrame, text_col: s
                     words = find_words(rows[text_col], LETTER_OR_DIGIT, lower=True)
                     hit, listed = _hits(automaton, words)
                     counts = np.diff(words.first)
-                    known = [np.frombuffer(x, np.uint8) if x else None for x in rows["_hit"].to_pylist()]
+                    known = [np.frombuffer(x, np.uint8) if x else None for x in rows[marked].to_pylist()]
                     for i, x in enumerate(known):
                         if x is not None:
                             hit[words.first[i]:words.first[i + 1]] |= np.unpackbits(x, count=counts[i]).astype(bool)
@@ -170,15 +172,14 @@ def remove_benchmark_passages(docs: DataFrame, benchmark: DataFrame, text_col: s
                     columns = {c: rows[c] for c in names}
                     marks = [b""] * len(counts)
                     if last:
-                        dirty = (hits > 0) & (hits >= coverage * counts - 1e-9)
-                        columns[text_col] = cut_words(words, hit & dirty[text], rows[text_col])
+                        columns[text_col] = cut_words(words, hit, rows[text_col])
                     else:
                         for i in np.flatnonzero(hits):
                             marks[i] = np.packbits(hit[words.first[i]:words.first[i + 1]]).tobytes()
                     yield pa.RecordBatch.from_arrays(
                         [*columns.values(), pa.array(counts, pa.int64()), pa.array(hits, pa.int64()),
                          pa.array(ids, pa.list_(pa.string())), pa.array(marks, pa.binary())],
-                        [*columns, "n_words", "n_hit", "items", "_hit"])
+                        [*columns, "n_words", "n_hit", "items", marked])
         return run
 
     for shard in range(shards):
@@ -187,4 +188,4 @@ def remove_benchmark_passages(docs: DataFrame, benchmark: DataFrame, text_col: s
         own = [(item, words.hashes[a:b].tolist()) for item, a, b in zip(rows["item"].to_pylist(), words.first, words.first[1:])]
         found = found.mapInArrow(stream(own, shard == shards - 1), schema)
     n_hit, n_words = F.col("n_hit"), F.col("n_words")
-    return found.drop("_hit").withColumn("contaminated", (n_hit > 0) & (n_hit >= F.lit(coverage) * n_words - F.lit(1e-9)))
+    return found.drop(marked).withColumn("contaminated", (n_hit > 0) & (n_hit >= F.lit(coverage) * n_words - F.lit(1e-9)))

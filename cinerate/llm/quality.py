@@ -5,7 +5,10 @@ chunk's bytes, which are described by learned numbers, and at whether the chunk
 The filters' answers are averaged over stretches of 64 bytes, so that single odd chunks don't count; the strongest
 stretch of the text is kept for each filter, and these maxima are combined into one probability.
 
-Defined results: null and empty texts are one stretch of blanks to the network and get its answer for that, from 0 to 1.
+A text's score depends on its bytes alone, never on the texts around it. Equal texts get equal scores. A text of any length is
+read to its end, a part at a time.
+
+Defined results: null and empty texts are one stretch of zeros to the network and get its answer for that, from 0 to 1.
 Without labelled texts every text gets one half.
 """
 
@@ -31,13 +34,16 @@ NETWORK_BYTES = 1 << 20
 
 
 def chunks(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """All texts' bytes in whole stretches, whether each chunk repeats earlier bytes, and each text's first stretch."""
+    """All texts' bytes in whole stretches, whether each chunk repeats earlier bytes, and each text's first stretch.
+
+    A stretch of zeros stands before the first text and after each text, so that no text reads another.
+    """
     data, offsets = text_bytes(texts)
-    sizes = np.diff(offsets)
-    stretches = np.maximum(1, -(-sizes // STRETCH))
-    first = np.concatenate([[0], np.cumsum(stretches)])
+    stretches = np.maximum(1, -(-np.diff(offsets) // STRETCH))
+    first = np.concatenate([[1], 1 + np.cumsum(stretches + 1)])
     padded = np.zeros(first[-1] * STRETCH + CHUNK + 4, np.uint8)
-    padded[np.arange(len(data)) + np.repeat(first[:-1] * STRETCH - offsets[:-1], sizes)] = data
+    for at, begin, end in zip((first * STRETCH).tolist(), offsets.tolist(), offsets[1:].tolist()):
+        padded[at:at + end - begin] = data[begin:end]
     four = np.ndarray(len(padded) - 3, "<u4", padded, strides=(1,))
     n = first[-1] * STRETCH // STEP
     now = four[:(n + 2) * STEP:STEP]
@@ -66,30 +72,38 @@ class Network:
         codes = self.codes[padded[rows[:, None] * STEP + np.arange(CHUNK)]].reshape(len(rows), -1)
         return np.hstack([codes, repeats[rows, None]])
 
-    def pooled(self, padded: np.ndarray, repeats: np.ndarray, first: np.ndarray) -> np.ndarray:
-        """The strongest stretch of each text for each filter."""
+    def _answers(self, padded: np.ndarray, repeats: np.ndarray) -> np.ndarray:
+        """Each filter's answer to each chunk; ``padded`` goes on a little after the last one."""
         n = len(repeats)
         coded = self.codes[padded[:n * STEP + CHUNK - STEP]].reshape(-1)
-        width = STEP * CODES
-        views = np.lib.stride_tricks.as_strided(coded, (n, CHUNK * CODES), (width * 4, 4))
+        views = np.lib.stride_tricks.as_strided(coded, (n, CHUNK * CODES), (STEP * CODES * 4, 4))
         answers = views @ self.filters[:-1]
         answers += repeats[:, None] * self.filters[-1] + self.biases
-        np.maximum(answers, 0, out=answers)
-        return np.maximum.reduceat(answers.reshape(-1, STRETCH // STEP, FILTERS).mean(1), first[:-1]), answers
+        return np.maximum(answers, 0, out=answers)
+
+    def _strongest(self, means: np.ndarray, first: np.ndarray) -> np.ndarray:
+        """The strongest stretch of each text for each filter. Zeros between texts don't count, and no answer is below 0."""
+        means[first - 1] = 0
+        return np.maximum.reduceat(means, first[:-1]) if len(first) > 1 else np.zeros((0, FILTERS), np.float32)
 
     def score(self, texts: pa.Array) -> np.ndarray:
-        pooled, _ = self.pooled(*chunks(texts))
-        return 1 / (1 + np.exp(-(pooled @ self.combine + self.bias[0]).astype(float)))
+        padded, repeats, first = chunks(texts)
+        per, parts = STRETCH // STEP, []
+        for begin in range(0, len(repeats), NETWORK_BYTES // STEP):  # a long text in parts of whole stretches
+            own = repeats[begin:begin + NETWORK_BYTES // STEP]
+            parts.append(self._answers(padded[begin * STEP:], own).reshape(-1, per, FILTERS).mean(1))
+        pooled = self._strongest(np.concatenate(parts), first)
+        return 1 / (1 + np.exp(-(pooled * self.combine).sum(1).astype(float) - float(self.bias[0])))
 
     def _slopes(self, texts: pa.Array, good: np.ndarray, weight: np.ndarray) -> list[np.ndarray]:
         """Slopes of the weighted logistic loss by codes, filters, biases, combine and bias."""
         padded, repeats, first = chunks(texts)
-        pooled, answers = self.pooled(padded, repeats, first)
-        error = ((1 / (1 + np.exp(-(pooled @ self.combine + self.bias[0]))) - good) * weight).astype(np.float32)
-        per = STRETCH // STEP
+        answers, per = self._answers(padded, repeats), STRETCH // STEP
         means = answers.reshape(-1, per, FILTERS).mean(1)
+        pooled = self._strongest(means, first)
+        error = ((1 / (1 + np.exp(-(pooled @ self.combine + self.bias[0]))) - good) * weight).astype(np.float32)
         # Only each filter's strongest stretch of each text takes part.
-        text = np.repeat(np.arange(len(pooled)), np.diff(first))
+        text = np.append(0, np.repeat(np.arange(len(pooled)), np.diff(first)))
         best = np.zeros(pooled.shape, np.int64)
         at, own = np.nonzero((means == pooled[text]) & (means > 0))
         best[text[at], own] = at + 1

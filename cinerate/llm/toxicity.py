@@ -7,7 +7,9 @@ nearest examples are exact. They vote, weighted by their cosine; votes are turne
 on the examples themselves, each judged by the others.
 
 Defined results: null texts, empty texts and texts without any of the terms have no neighbours and get the score of a
-text without votes. Without labelled texts that holds for all, and the score is below one half.
+text without votes, which is below one half. Without labelled texts that holds for all. Of examples with equal cosines those
+in the block looked at first count; equal votes for and against give a score by the fitted curve. Repeated texts get equal
+scores. A long text is one vector, made of all its words.
 """
 
 from __future__ import annotations
@@ -31,6 +33,8 @@ MOST_TERMS = 2000
 BEGINNINGS = (4, 5, 6, 7)
 BLOCK = 64
 NEIGHBOURS = 15
+#: Log-odds that a text without votes is toxic are this at most, however many labelled examples are toxic.
+NO_VOTES = -1.0
 
 
 def find_terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -112,14 +116,23 @@ class ExampleIndex:
         cosines, places = self.nearest(vectors, NEIGHBOURS + 1)
         cosines = np.where(places == np.arange(len(vectors))[:, None], 0, cosines)
         votes = self._votes(cosines, places)
-        self.slope, self.middle = 1.0, 0.0
         features = np.stack([votes, np.ones_like(votes)], 1).astype(float)
-        weights = np.array([8.0, -4.0])
+        plain = np.array([8.0, -4.0])
+
+        def loss(weights: np.ndarray) -> float:
+            z = features @ weights
+            return float((np.logaddexp(0, z) - self.toxic * z).sum() + 0.025 * ((weights - plain) ** 2).sum())
+
+        weights = plain
         for _ in range(25):  # Newton steps of a logistic regression held near a plain curve
-            p = 1 / (1 + np.exp(-features @ weights))
-            slope = features.T @ (p - self.toxic) + 0.05 * (weights - [8.0, -4.0])
+            p = np.exp(-np.logaddexp(0, -features @ weights))
+            slope = features.T @ (p - self.toxic) + 0.05 * (weights - plain)
             bend = (features * (p * (1 - p))[:, None]).T @ features + 0.05 * np.eye(2)
-            weights = weights - np.linalg.solve(bend, slope)
+            step, now = np.linalg.solve(bend, slope), loss(weights)
+            while loss(weights - step) > now and np.abs(step).max() > 1e-9:
+                step = step / 2
+            weights = weights - step
+        weights[1] = min(weights[1], NO_VOTES)
         self.curve = weights
 
     def score(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
