@@ -34,23 +34,26 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     2**62 or more, so that documents with smaller ids are kept rather than those without one.
     """
     unnamed = F.xxhash64("text").bitwiseAND(F.lit((1 << 62) - 1)).bitwiseOR(F.lit(1 << 62))
-    numbered = docs.withColumn("_number", F.coalesce(F.col("doc_id").cast("long"), unnamed))
-    groups = join_near_duplicates(numbered.select("_number", "text"), "_number")
-    first = groups.where("_number = component_id").select("_number").distinct()
-    return numbered.join(first, "_number", "left_semi").dropDuplicates(["_number", "text"]).select(docs.columns)
+    numbered = docs.select(F.struct("*").alias("doc"), "text", F.coalesce(F.col("doc_id").cast("long"), unnamed).alias("number"))
+    groups = join_near_duplicates(numbered.select("number", "text"), "number")
+    first = groups.where("number = component_id").select("number").distinct()
+    return numbered.join(first, "number", "left_semi").dropDuplicates(["number", "text"]).select("doc.*")
+
+
+def _with_new_size(cut: DataFrame, removed: str) -> DataFrame:
+    """``cut`` with the number of characters that the texts have now, where words were removed."""
+    return cut.withColumn("n_chars", F.when(F.col(removed) > 0, F.length("text").cast("long")).otherwise(F.col("n_chars")))
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """All documents, without the passages that an earlier one has."""
-    cut = remove_repeated_passages(docs)
-    size = F.when(F.col("n_removed") > 0, F.length("text").cast("long")).otherwise(F.col("n_chars"))
-    return cut.withColumn("n_chars", size).select(docs.columns)
+    return _with_new_size(remove_repeated_passages(docs), "n_removed").select(docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents of which less than a twentieth of the words lies in passages of benchmark items."""
+    """Documents of which less than a twentieth of the words lies in passages of benchmark items, without these passages."""
     found = remove_benchmark_passages(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
-    return found.where(~F.col("contaminated")).select(docs.columns)
+    return _with_new_size(found.where(~F.col("contaminated")), "n_hit").select(docs.columns)
 
 
 def pack_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
