@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from cinerate.plans import (analytics, checks, deviations, ingestion, merging, prediction, recommendation, statistics,
+from cinerate.plans import (analytics, checks, deviations, ingestion, lists, merging, prediction, recommendation, statistics,
                             steps, taste, timing, validation)
 from cinerate.plans.sql_answers import load, load_all
 from tests.compare import assert_same_rows
@@ -89,6 +89,7 @@ JOBS = {
     "merge_uploaded_ratings": merging.merge_uploaded_ratings,
     "similar_titles": taste.similar_titles,
     "recommend_to_viewers": taste.recommend_to_viewers,
+    "evaluate_recommendation_lists": lists.evaluate_recommendation_lists,
 }
 
 
