@@ -16,12 +16,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cinerate.functions.ratings import (DEFAULT_ALPHA, RATING_MAX, RATING_MIN, normalized_deviation,
-                                        smoothed_deviation)
+                                        smoothed_deviation, utc_date)
 from cinerate.operators import evaluate as E
 from cinerate.operators import model as MD
 from cinerate.operators.joins import lookup_join
+from cinerate.operators.known_then import score_as_known_then
 from cinerate.operators.predict import METHODS, PREDICTION_COLUMNS, baseline_prediction, score
 from cinerate.plans.inputs import test_rows, train_rows
+from cinerate.session import fresh_folder
 
 FOLDS = 5
 
@@ -137,3 +139,22 @@ def evaluate_predictors_by_time(spark: SparkSession, data_dir: str,
     return wide.select(F.explode(F.array(*[F.struct(
         F.lit(mt).alias("method"), F.col("test_rows"), F.col("unknown_users"), F.col(f"mae_{i}").alias("mae"))
         for i, mt in enumerate(METHODS)])).alias("r")).select("r.*")
+
+
+def evaluate_as_known_then(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per year and method: the error of predictions made only from ratings received before each held-out rating.
+
+    Columns: year (UTC, of the held-out rating), method, test_rows, unknown_users (test rows whose user had no known rating
+    yet; every method predicts the mean for them) and mae. Held-out ratings before which nothing was known are left out.
+    """
+    folder = fresh_folder(spark, "known-then")
+    train, test = train_rows(spark, data_dir), test_rows(spark, data_dir)
+    train.select("user_id", "item_id", "rating", "received_at").write.parquet(f"{folder}/train")
+    test.select("user_id", "item_id", "rating", "rated_at").write.parquet(f"{folder}/test")
+    scored = score_as_known_then(spark.read.parquet(f"{folder}/train"), spark.read.parquet(f"{folder}/test"))
+    wide = scored.groupBy(F.year(utc_date("rated_at")).alias("year")).agg(
+        F.count(F.lit(1)).alias("test_rows"), F.count_if(~F.col("known_user")).alias("unknown_users"),
+        *(F.avg(F.abs(F.col(PREDICTION_COLUMNS[method]) - F.col("rating"))).alias(method) for method in METHODS))
+    errors = F.array(*(F.struct(F.lit(method).alias("method"), F.col(method).alias("mae")) for method in METHODS))
+    return wide.select("year", "test_rows", "unknown_users", F.explode(errors).alias("of")).select(
+        "year", "of.method", "test_rows", "unknown_users", "of.mae")

@@ -90,6 +90,7 @@ JOBS = {
     "similar_titles": taste.similar_titles,
     "recommend_to_viewers": taste.recommend_to_viewers,
     "evaluate_recommendation_lists": lists.evaluate_recommendation_lists,
+    "evaluate_as_known_then": validation.evaluate_as_known_then,
 }
 
 
