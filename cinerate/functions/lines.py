@@ -18,9 +18,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Whole-field patterns: a 64-bit integer id and a finite decimal number.
-INTEGER_PATTERN = r"^-?[0-9]+$"
-DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+# Whole-field patterns: a 64-bit integer id and a finite decimal number. They end with \z, because $ also matches before a
+# line break at the end.
+INTEGER_PATTERN = r"^-?[0-9]+\z"
+DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 # One catalogue field after its leading comma: characters other than comma and
 # quote, or a quoted run up to the next quote (or the end of the line, when a

@@ -10,7 +10,7 @@ viewer or title unknown to training simply adds nothing.
 from __future__ import annotations
 
 from pyspark.ml.recommendation import ALS
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cinerate.operators.joins import lookup_join
@@ -24,11 +24,24 @@ def _offsets(rows: DataFrame, key: str, rest: str, name: str) -> DataFrame:
     return rows.groupBy(key).agg((F.sum(rest) / (F.count(F.lit(1)) + F.lit(OFFSET_WEIGHT))).alias(name))
 
 
+# Groups in which ids are numbered apart.
+NUMBERED_APART = 4096
+
+
+def _numbered(rows: DataFrame, key: str, name: str) -> DataFrame:
+    """Each distinct ``key`` with a 32-bit number ``name`` from 0 without gaps, which depends on the keys alone."""
+    keys = rows.select(key).distinct().withColumn("group", F.pmod(F.xxhash64(key), F.lit(NUMBERED_APART)))
+    before = Window.orderBy("group").rowsBetween(Window.unboundedPreceding, -1)  # one row for each group
+    begins = keys.groupBy("group").count().select("group", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("begin"))
+    within = F.row_number().over(Window.partitionBy("group").orderBy(key)) - 1
+    return keys.withColumn("within", within).join(F.broadcast(begins), "group").select(key, (F.col("begin") + F.col("within")).cast("int").alias(name))
+
+
 def learn(train: DataFrame, rank: int = 8, strength: float = 0.2, rounds: int = 10,
           seed: int = 7) -> tuple[DataFrame, DataFrame, DataFrame]:
     """``totals`` (global_mean), ``viewers`` and ``titles`` (id, offset, factors) learned from training rows.
 
-    Ids must fit in 32 bits, as Spark's factorization requires; it fails on others.
+    Spark's factorization takes 32-bit ids only, so viewers and titles are numbered for it; the result has their own ids.
     """
     totals = train.agg(F.avg("rating").alias("global_mean"))
     rows = train.select("user_id", "item_id", "rating").crossJoin(F.broadcast(totals)).select(
@@ -38,10 +51,12 @@ def learn(train: DataFrame, rank: int = 8, strength: float = 0.2, rounds: int =
     viewers = _offsets(rows, "user_id", "rest", "viewer_offset")
     rows = lookup_join(rows, viewers, "user_id").select(
         "user_id", "item_id", (F.col("rest") - F.col("viewer_offset")).cast("float").alias("rest"))
-    model = ALS(userCol="user_id", itemCol="item_id", ratingCol="rest", rank=rank, regParam=strength,
-                maxIter=rounds, seed=seed).fit(rows)
-    tastes = model.userFactors.select(F.col("id").cast("bigint").alias("user_id"), F.col("features").alias("tastes"))
-    traits = model.itemFactors.select(F.col("id").cast("bigint").alias("item_id"), F.col("features").alias("traits"))
+    viewer_numbers, title_numbers = _numbered(rows, "user_id", "viewer"), _numbered(rows, "item_id", "title")
+    rows = lookup_join(lookup_join(rows, viewer_numbers, "user_id", "inner"), title_numbers, "item_id", "inner")
+    model = ALS(userCol="viewer", itemCol="title", ratingCol="rest", rank=rank, regParam=strength,
+                maxIter=rounds, seed=seed).fit(rows.select("viewer", "title", "rest"))
+    tastes = model.userFactors.select(F.col("id").alias("viewer"), F.col("features").alias("tastes")).join(viewer_numbers, "viewer").drop("viewer")
+    traits = model.itemFactors.select(F.col("id").alias("title"), F.col("features").alias("traits")).join(title_numbers, "title").drop("title")
     return totals, viewers.join(tastes, "user_id", "left"), titles.join(traits, "item_id", "left")
 
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cinerate.functions.ratings import utc_date, utc_month
+from cinerate.functions.ratings import RATING_MAX, RATING_MIN, utc_date, utc_month
 from cinerate.plans.inputs import train_rows
 from cinerate.sources.tables import read_table
 
@@ -191,3 +191,41 @@ def hot_key_report(spark: SparkSession, data_dir: str, top: int = HOT_KEYS) -> D
             F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank"),
             "key", "rows", (F.col("rows") / F.col("_total")).alias("share")))
     return parts[0].unionByName(parts[1])
+
+
+# Strength from which a shift is hardly ever due to chance.
+SHIFTED = 5.0
+
+MIDDLE = (RATING_MIN + RATING_MAX) / 2
+
+
+def shifted_titles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per title: the day from which its ratings differ most from those before, and whether that is a real shift.
+
+    Every day with ratings but the first splits a title's ratings in two. The strength of a split is the difference of the
+    two means, in standard deviations of the title's ratings, times the square root of before * after / all. Ratings are
+    summed by day first, so a title never has more rows than days. Titles whose ratings are all equal are left out. Sums are
+    of the distance from the middle of the scale, so that turning the scale round changes no strength.
+    """
+    rating = F.col("rating") - MIDDLE
+    days = train_rows(spark, data_dir).groupBy("item_id", utc_date("rated_at").alias("day")).agg(
+        F.count(F.lit(1)).alias("n"), F.sum(rating).alias("sum"), F.min("rating").alias("least"), F.max("rating").alias("most"),
+        F.sum(rating * rating).alias("squares"))
+    whole = Window.partitionBy("item_id")
+    earlier = whole.orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    totals = days.select(
+        "item_id", "day", F.sum("n").over(earlier).alias("before"), F.sum("sum").over(earlier).alias("sum_before"),
+        F.sum("n").over(whole).alias("all"), F.sum("sum").over(whole).alias("sum_all"), F.sum("squares").over(whole).alias("squares"),
+        (F.min("least").over(whole) < F.max("most").over(whole)).alias("differ"))
+    splits = totals.where("differ and before > 0").select(
+        "item_id", F.col("day").alias("shift_day"), F.col("before").alias("ratings_before"), (F.col("all") - F.col("before")).alias("ratings_after"),
+        (F.col("sum_before") / F.col("before")).alias("from_middle_before"),
+        ((F.col("sum_all") - F.col("sum_before")) / (F.col("all") - F.col("before"))).alias("from_middle_after"),
+        F.sqrt(F.col("squares") / F.col("all") - F.pow(F.col("sum_all") / F.col("all"), F.lit(2))).alias("deviation"))
+    shares = F.col("ratings_before") * F.col("ratings_after") / (F.col("ratings_before") + F.col("ratings_after"))
+    splits = splits.select("*", (F.col("from_middle_before") + MIDDLE).alias("mean_before"), (F.col("from_middle_after") + MIDDLE).alias("mean_after"),
+                           (F.abs(F.col("from_middle_after") - F.col("from_middle_before")) * F.sqrt(shares) / F.col("deviation")).alias("strength"))
+    columns = ("shift_day", "ratings_before", "ratings_after", "mean_before", "mean_after", "strength")
+    order = F.struct(F.round("strength", 6), -F.unix_date("shift_day"))
+    best = splits.groupBy("item_id").agg(F.max_by(F.struct(*columns), order).alias("best"))
+    return best.select("item_id", "best.*", (F.round("best.strength", 6) >= SHIFTED).alias("shifted"))

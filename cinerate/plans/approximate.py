@@ -17,6 +17,7 @@ from cinerate.functions.ratings import utc_month
 from cinerate.operators.cleaning import valid_ratings
 from cinerate.operators.means import user_means
 from cinerate.plans.inputs import train_rows
+from cinerate.session import fresh_folder
 from cinerate.sources.tables import read_table
 
 DISTINCT_RSD = 0.01
@@ -82,3 +83,30 @@ def approx_raters_per_item(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per item: estimated distinct raters among valid rows."""
     return _valid_with_repeats(spark, data_dir).groupBy("item_id").agg(
         F.hll_sketch_estimate(F.hll_sketch_agg("user_id", SKETCH_LG_K)).alias("raters"))
+
+
+# A month's sketch keeps up to 2 ** this many viewers; months with fewer are counted exactly.
+MONTH_SKETCH_LG_K = 14
+
+
+def store_monthly_viewers(spark: SparkSession, data_dir: str, path: str) -> None:
+    """Write ``month, viewers``, a sketch of the viewers with a valid rating in each UTC month, to the new folder ``path``."""
+    sketches = _valid_with_repeats(spark, data_dir).groupBy(utc_month("rated_at").alias("month")).agg(
+        F.theta_sketch_agg("user_id", MONTH_SKETCH_LG_K).alias("viewers"))
+    sketches.write.parquet(path)
+
+
+def returning_viewers(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """Per pair of months: how many viewers were active in each and in both, from stored sketches alone.
+
+    The sketches can be intersected, so any two months compare without their ratings. ``path`` may name sketches that
+    ``store_monthly_viewers`` wrote before.
+    """
+    if path is None:
+        path = fresh_folder(spark, "monthly-viewers")
+        store_monthly_viewers(spark, data_dir, path)
+    months = spark.read.schema("month date, viewers binary").parquet(path)
+    later = months.select(F.col("month").alias("later_month"), F.col("viewers").alias("later"))
+    return months.join(later, F.col("month") < F.col("later_month")).select(  # every pair of the few months
+        "month", "later_month", F.theta_sketch_estimate("viewers").alias("viewers"), F.theta_sketch_estimate("later").alias("later_viewers"),
+        F.theta_sketch_estimate(F.theta_intersection("viewers", "later")).alias("returning_viewers"))

@@ -14,6 +14,7 @@ from cinerate.functions.ratings import DEFAULT_ALPHA, smoothed_deviation
 from cinerate.operators import evaluate as E
 from cinerate.operators import means as M
 from cinerate.operators import model as MD
+from cinerate.operators.confidence import error_differences
 from cinerate.operators.joins import lookup_join
 from cinerate.operators.predict import baseline_prediction, require_known_users, score, single_method
 from cinerate.plans.inputs import test_rows, train_rows
@@ -113,6 +114,14 @@ def mae_per_user(spark: SparkSession, data_dir: str) -> DataFrame:
         F.avg(F.abs(F.col("prediction") - F.col("rating"))).alias("mae"))
 
 
+def mae_confidence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per pair of methods: the difference of their errors, and the range it would have for other viewers of the same kind.
+
+    Fails when a test user has no training rating.
+    """
+    return error_differences(scored_heldout(spark, data_dir))
+
+
 def mae_cold_vs_warm(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per method and segment ('cold' items without training rows, 'warm' others): test_rows, mae."""
     scored = scored_heldout(spark, data_dir).withColumn(

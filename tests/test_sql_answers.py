@@ -91,6 +91,7 @@ JOBS = {
     "recommend_to_viewers": taste.recommend_to_viewers,
     "evaluate_recommendation_lists": lists.evaluate_recommendation_lists,
     "evaluate_as_known_then": validation.evaluate_as_known_then,
+    "shifted_titles": analytics.shifted_titles,
 }
 
 
