@@ -1,4 +1,4 @@
-"""One training table from the rating feed and uploaded rating exports."""
+"""One training table from the rating feed and uploaded rating exports, and one id for each title."""
 
 from __future__ import annotations
 
@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from cinerate.functions.ratings import valid_rating_filter
 from cinerate.operators import ingest as I
+from cinerate.operators.joins import lookup_join
 from cinerate.session import fresh_folder
 from cinerate.sources.tables import read_table
 from cinerate.sources.versioned import read_current, write_version
@@ -46,3 +47,28 @@ def merge_uploaded_ratings(spark: SparkSession, data_dir: str, table_path: str |
     write_version(current_of_both(read_table(spark, data_dir, "ratings"), parsed), table_path)
     write_version(I.quarantined_rows(parsed).distinct(), quarantine_path)
     return read_current(spark, table_path)
+
+
+def replaced_titles(movies: DataFrame) -> DataFrame:
+    """``item_id, known_by``: movies whose title another movie with a smaller id has too, and the smallest such id.
+
+    Titles are compared in lower case and with every run of white space as one blank. Movies without a title or with the
+    title "unknown" stay apart.
+    """
+    key = F.lower(F.trim(F.regexp_replace("title", r"(?U)\s+", " "))).alias("title_key")
+    titles = movies.select("item_id", key).where("title_key not in ('', 'unknown')")
+    known = titles.groupBy("title_key").agg(F.min("item_id").alias("known_by"))
+    return titles.join(known, "title_key").where("item_id > known_by").select("item_id", "known_by")
+
+
+def merge_duplicate_titles(spark: SparkSession, data_dir: str, table_path: str | None = None, replaced_path: str | None = None) -> DataFrame:
+    """Write each viewer's newest rating of each title, with one id for a title stored under several, and the replaced ids."""
+    table_path = table_path or fresh_folder(spark, "ratings-by-title")
+    replaced_path = replaced_path or fresh_folder(spark, "replaced-titles")
+    write_version(replaced_titles(read_table(spark, data_dir, "movies")), replaced_path)
+    ratings = read_table(spark, data_dir, "ratings").where(valid_rating_filter("rating"))
+    known = lookup_join(ratings, read_current(spark, replaced_path), "item_id").withColumn("item_id", F.coalesce("known_by", "item_id"))
+    newest = F.max(F.struct("rated_at", "received_at", "rating")).alias("newest")
+    write_version(known.groupBy("user_id", "item_id").agg(newest).select(
+        "user_id", "item_id", "newest.rating", "newest.rated_at", "newest.received_at"), table_path)
+    return read_current(spark, table_path)

@@ -1,4 +1,4 @@
-"""Similar titles and recommendations by taste, from the current ratings of all viewers."""
+"""Similar titles, recommendations by taste and viewers who rate alike, from the current ratings of all viewers."""
 
 from __future__ import annotations
 
@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cinerate.operators import model as MD
 from cinerate.operators import taste as TA
+from cinerate.operators.alike import viewers_alike
 from cinerate.operators.joins import lookup_join
 from cinerate.plans.inputs import train_rows
 from cinerate.session import fresh_folder
@@ -42,3 +43,8 @@ def recommend_to_viewers(spark: SparkSession, data_dir: str, table_path: str | N
     write_version(lookup_join(lists, movies, "item_id").select("user_id", "rank", "item_id", "title", "score"),
                   table_path)
     return read_current(spark, table_path)
+
+
+def viewers_rating_alike(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs of viewers who judge at least five common titles nearly the same way, such as one person's two accounts."""
+    return viewers_alike(_judged(spark, data_dir))

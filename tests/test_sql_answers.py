@@ -92,6 +92,7 @@ JOBS = {
     "evaluate_recommendation_lists": lists.evaluate_recommendation_lists,
     "evaluate_as_known_then": validation.evaluate_as_known_then,
     "shifted_titles": analytics.shifted_titles,
+    "merge_duplicate_titles": merging.merge_duplicate_titles,
 }
 
 
