@@ -54,9 +54,11 @@ def candidate_scores(lines: DataFrame, train: DataFrame, lo: float = RATING_MIN,
         (F.col("_ps") / F.col("_pn")).alias("_m"),
         ((F.col("_sum") + F.col("_ps")) / (F.col("_n") + F.col("_pn"))).alias("_g"),
     )
-    # A popular title is a candidate of many profiles: spread it over several tasks.
-    scored = lookup_join(candidates.join(profiles, "profile_id"), items, "item_id", "left",
-                         counts=key_counts(candidates, ["item_id"]))
+    asked = candidates.join(profiles, "profile_id")
+    if restrict_items:  # few profiles, so no title is a candidate of many
+        scored = asked.join(items, "item_id", "left")
+    else:  # a popular title is a candidate of many profiles: spread it over several tasks
+        scored = lookup_join(asked, items, "item_id", "left", counts=key_counts(candidates, ["item_id"]))
     return scored.select(
         "profile_id", "item_id", "title",
         baseline_prediction(F.col("_m"), F.col("item_deviation"), F.col("_g"), lo, hi).alias("prediction"),

@@ -28,6 +28,9 @@ QUANTILE_ACCURACY = 10000
 QUANTILES = [0.1, 0.25, 0.5, 0.75, 0.9]
 TOP_K = 20
 
+# Items that the sketch of the most rated ones tracks: an estimate is off by less than 0.05% of all ratings.
+TRACKED_ITEMS = 10_000
+
 
 def _valid_with_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     # Distinct counts are unchanged by repeated rows, so no de-duplication shuffle is needed.
@@ -61,14 +64,9 @@ def approx_item_median_rating(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_most_rated_items(spark: SparkSession, data_dir: str, k: int = TOP_K) -> DataFrame:
-    """The k most rated items with their counts.
-
-    Per-item counts are a partial aggregation whose state is one counter per
-    item and task (spillable), so memory stays bounded; the counts returned
-    are exact, which is within any error allowance.
-    """
-    counts = train_rows(spark, data_dir).groupBy("item_id").agg(F.count(F.lit(1)).alias("est_ratings"))
-    return counts.orderBy(F.col("est_ratings").desc(), F.col("item_id").asc()).limit(k)
+    """The k most rated items with estimated counts, from a sketch that tracks ``TRACKED_ITEMS`` items whatever their number."""
+    top = train_rows(spark, data_dir).agg(F.expr(f"approx_top_k(item_id, {k}, {TRACKED_ITEMS})").alias("top"))
+    return top.select(F.explode("top").alias("of")).select(F.col("of.item").alias("item_id"), F.col("of.count").alias("est_ratings"))
 
 
 def approx_monthly_active_users(spark: SparkSession, data_dir: str) -> DataFrame:

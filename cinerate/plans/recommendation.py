@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from cinerate.operators import profiles as PR
@@ -13,18 +13,35 @@ from cinerate.sources.reports import publish
 from cinerate.sources.tables import read_table
 from cinerate.sources.versioned import latest_per_key, read_all_versions, write_version
 
+
 def _profile(spark: SparkSession, data_dir: str, profile_id: int) -> DataFrame:
     lines = read_table(spark, data_dir, "profile_lines").where(F.col("profile_id") == F.lit(profile_id))
     return PR.parse_profile_lines(lines)
 
 
+# Profiles that are parsed at a time in search of an accepted one.
+PROFILES_TRIED = 16
+
+
+def _first_report(spark: SparkSession, data_dir: str) -> Row:
+    """The acceptance report of the accepted profile with the smallest id. Profiles are tried in order, a few at a time."""
+    lines, tried, last = read_table(spark, data_dir, "profile_lines"), PROFILES_TRIED, None
+    while True:
+        ids = lines.select("profile_id") if last is None else lines.select("profile_id").where(F.col("profile_id") > last)
+        last_tried = ids.distinct().orderBy("profile_id").limit(tried).agg(F.max("profile_id")).first()[0]
+        if last_tried is None:
+            raise ValueError("no accepted profile")
+        own = lines.where(F.col("profile_id") <= last_tried)
+        report = PR.profile_report(PR.parse_profile_lines(own if last is None else own.where(F.col("profile_id") > last)))
+        found = report.where("accepted").orderBy("profile_id").first()
+        if found:
+            return found
+        last, tried = last_tried, tried * 8
+
+
 def first_accepted_profile(spark: SparkSession, data_dir: str) -> int:
     """Smallest profile_id whose catalogue is accepted (one scalar to the Spark driver)."""
-    report = PR.profile_report(PR.parse_profile_lines(read_table(spark, data_dir, "profile_lines")))
-    row = report.where("accepted").agg(F.min("profile_id").alias("p")).first()
-    if row is None or row["p"] is None:
-        raise ValueError("no accepted profile")
-    return int(row["p"])
+    return int(_first_report(spark, data_dir)["profile_id"])
 
 
 # Lines of a catalogue that are broadcast instead of shuffled.
@@ -35,10 +52,14 @@ class ProfileRejected(ValueError):
     """A catalogue that cannot be used: a malformed line, a title listed twice or no rated title."""
 
 
-def accepted_lines(spark: SparkSession, data_dir: str, profile_id: int) -> DataFrame:
-    """The parsed lines of a profile; raises ``ProfileRejected`` unless its acceptance report is good."""
-    parsed = _profile(spark, data_dir, profile_id)
-    row = PR.profile_report(parsed).first()
+def accepted_lines(spark: SparkSession, data_dir: str, profile_id: int | None) -> DataFrame:
+    """The parsed lines of a profile; raises ``ProfileRejected`` unless its acceptance report is good.
+
+    Without ``profile_id`` these are the lines of the smallest accepted profile.
+    """
+    row = _first_report(spark, data_dir) if profile_id is None else None
+    parsed = _profile(spark, data_dir, row["profile_id"] if row else profile_id)
+    row = row or PR.profile_report(parsed).first()
     if row is None:
         raise ProfileRejected("profile has no lines")
     if not row["accepted"]:
@@ -56,8 +77,6 @@ def recommend_for_profile(spark: SparkSession, data_dir: str, profile_id: int |
     nothing. Without ``profile_id`` the smallest accepted profile is used.
     The ranked list is written as JSON (a new version; a fresh folder by default).
     """
-    if profile_id is None:
-        profile_id = first_accepted_profile(spark, data_dir)
     lines = accepted_lines(spark, data_dir, profile_id)
     scores = RC.candidate_scores(lines, train_rows(spark, data_dir), restrict_items=True)
     ranked = RC.top_k(scores, k)
@@ -87,6 +106,10 @@ def recommend_all_profiles(spark: SparkSession, data_dir: str, k: int = RC.DEFAU
     """
     parsed = PR.parse_profile_lines(read_table(spark, data_dir, "profile_lines"))
     report = PR.profile_report(parsed)
+    if write:  # three outputs need it
+        folder = fresh_folder(spark, "profile-reports")
+        report.write.parquet(folder)
+        report = spark.read.schema(report.schema).parquet(folder)
     lines = PR.accepted_profile_lines(parsed, report)
     ranked = RC.top_k_per_profile(RC.candidate_scores(lines, train_rows(spark, data_dir)), k)
     if not write:
