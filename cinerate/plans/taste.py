@@ -1,14 +1,17 @@
-"""Similar titles, recommendations by taste and viewers who rate alike, from the current ratings of all viewers."""
+"""Similar and central titles, recommendations by taste and viewers who rate alike, from the current ratings of all viewers."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cinerate.operators import model as MD
 from cinerate.operators import taste as TA
+from cinerate.operators import walk
 from cinerate.operators.alike import viewers_alike
 from cinerate.operators.joins import lookup_join
 from cinerate.plans.inputs import train_rows
+from cinerate.plans.lists import LIKED
 from cinerate.session import fresh_folder
 from cinerate.sources.tables import read_table
 from cinerate.sources.versioned import read_current, write_version
@@ -48,3 +51,12 @@ def recommend_to_viewers(spark: SparkSession, data_dir: str, table_path: str | N
 def viewers_rating_alike(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairs of viewers who judge at least five common titles nearly the same way, such as one person's two accounts."""
     return viewers_alike(_judged(spark, data_dir))
+
+
+def central_titles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """item_id, title, likes, share: how central each title is among those that the same viewers like."""
+    folder = fresh_folder(spark, "central-titles")
+    TA.current_ratings(train_rows(spark, data_dir)).where(F.col("rating") >= LIKED).select("user_id", "item_id").write.parquet(f"{folder}/likes")
+    likes = spark.read.schema("user_id bigint, item_id bigint").parquet(f"{folder}/likes")
+    names = read_table(spark, data_dir, "movies").groupBy("item_id").agg(F.min("title").alias("title"))
+    return walk.central_titles(likes, folder).join(names, "item_id", "left").select("item_id", "title", "likes", "share")
