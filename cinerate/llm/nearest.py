@@ -32,6 +32,8 @@ SAMPLE = 20_000
 CELL_ROWS = 8192
 LEAF_ROWS = 128
 MOST_LEVELS = 12
+#: Queries that one task looks up in a cell. If there are more, they are dealt into blocks, each with a copy of the cells.
+BLOCK_QUERIES = 50_000
 #: So many more neighbours are kept on the way, as rounding may swap nearly equal ones.
 SPARE = 4
 
@@ -133,7 +135,7 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 20, id_col
     usable = (vectors.where(F.col(f"`{id_col}`").isNotNull() & finite & F.exists(parts, lambda x: x != 0))
               .select(F.col(f"`{id_col}`").cast("long").alias("id"), parts.alias("vector"), is_query.alias("asks")).distinct())
     sizes = usable.groupBy(F.size("vector").alias("size")).agg(
-        F.count("*").alias("n"), F.max(F.aggregate("vector", F.lit(0.0), lambda a, x: a + x * x)).alias("longest"))
+        F.count("*").alias("n"), F.count_if("asks").alias("asking"), F.max(F.aggregate("vector", F.lit(0.0), lambda a, x: a + x * x)).alias("longest"))
     usual = sizes.orderBy(F.desc("n"), "size").first()
     if usual is None:
         return spark.createDataFrame([], "query_id long, rank int, vec_id long, score double")
@@ -160,9 +162,13 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 20, id_col
     asked = usable.where("asks")
     distinct = asked.groupBy("vector").agg(F.min("id").alias("id"))
 
+    blocks = max(1, math.ceil(usual["asking"] / BLOCK_QUERIES))
+    copied = indexed.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
+
     def search(visits: DataFrame) -> DataFrame:
         """``visits``: the cells that each query, with the least score that helps it, looks into."""
-        return indexed.groupBy("cell").cogroup(visits.groupBy("cell")).applyInArrow(
+        visits = visits.withColumn("block", F.pmod(F.xxhash64("id"), F.lit(blocks)).cast("int"))
+        return copied.groupBy("cell", "block").cogroup(visits.groupBy("cell", "block")).applyInArrow(
             lambda own, asking: _search(own, asking, directions, longest, kept), "query long, id long, score double")
 
     every_piece = F.explode(F.sequence(F.lit(0), F.lit(pieces - 1)))

@@ -14,7 +14,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from cinerate.llm import jaccard_join, jobs, url_filter
+from cinerate.llm import jaccard_join, jobs, nearest, url_filter
 from cinerate.llm.decontamination import remove_benchmark_passages
 from cinerate.llm.jaccard_join import join_near_duplicates
 from cinerate.llm.language_id import fit_language_model, language_of
@@ -177,7 +177,11 @@ def test_plans_use_up_any_histogram():
         assert (used == counts).all()
 
 
-def test_neighbours(spark):
+@pytest.mark.parametrize("cell_rows, levels, block_queries", [(8192, 12, 50_000), (80, 2, 7)])
+def test_neighbours(spark, monkeypatch, cell_rows, levels, block_queries):
+    monkeypatch.setattr(nearest, "CELL_ROWS", cell_rows)
+    monkeypatch.setattr(nearest, "MOST_LEVELS", levels)
+    monkeypatch.setattr(nearest, "BLOCK_QUERIES", block_queries)
     random = np.random.default_rng(2)
     vectors = random.normal(size=(600, 12)).round(2)
     vectors[100:130] = vectors[5]  # equal vectors: ties go to the smaller id
