@@ -304,3 +304,17 @@ def test_nothing_to_learn_from(docs):
                         language_of(docs, model, text).alias("l")).distinct().collect()
     assert len(found) == 1 and found[0]["t"]["score"] < 0.5 and found[0]["t"]["evidence"] == []
     assert found[0]["q"] == 0.5 and tuple(found[0]["l"]) == ("und", 0.0)
+
+
+def test_chains_of_unrelated_documents_are_not_all_compared(spark, monkeypatch):
+    monkeypatch.setattr(jaccard_join, "TILE", 16)
+    tiled, links = [], jaccard_join._links
+    monkeypatch.setattr(jaccard_join, "_links", lambda sets, tiles, percent: (tiled.append(tiles.count()), links(sets, tiles, percent))[1])
+    passages = [_prose(60) for _ in range(800)]
+    # Each made-up document shares a quarter of its text with each of four others.
+    texts = [" ".join(passages[j] for j in (i, (i + 1) % 400, 400 + i, 400 + (i + 7) % 400)) for i in range(400)]
+    texts.append(texts[5] + " end")
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r["doc_id"]: r["component_id"] for r in join_near_duplicates(table).collect()}
+    assert found == {i: i for i in range(400)} | {400: 5}
+    assert sum(tiled) < 4 * len(texts)
