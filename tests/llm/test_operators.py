@@ -306,6 +306,16 @@ def test_nothing_to_learn_from(docs):
     assert found[0]["q"] == 0.5 and tuple(found[0]["l"]) == ("und", 0.0)
 
 
+def test_neighbours_of_very_different_lengths_are_all_found(spark):
+    numbers = np.random.default_rng(1)
+    vectors = numbers.normal(size=(1500, 768)) * np.exp(numbers.normal(size=(1500, 1)))
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>").repartition(4)
+    got = {(r["query_id"], r["vec_id"]) for r in nearest_neighbours(table, F.pmod("vec_id", F.lit(20)) == 0).collect()}
+    scores = vectors[::20] @ vectors.T
+    scores[np.arange(75), np.arange(0, 1500, 20)] = -np.inf
+    assert got == {(20 * i, int(j)) for i, row in enumerate(np.argsort(-scores, axis=1)[:, :20]) for j in row}
+
+
 def test_chains_of_unrelated_documents_are_not_all_compared(spark, monkeypatch):
     monkeypatch.setattr(jaccard_join, "TILE", 16)
     tiled, links = [], jaccard_join._links
