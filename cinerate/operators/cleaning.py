@@ -15,7 +15,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cinerate.functions.ratings import invalid_reason, is_valid_rating, valid_rating_filter
-from cinerate.operators.joins import key_counts, lookup_join
 
 
 def valid_ratings(ratings: DataFrame, distinct: bool = True) -> DataFrame:
@@ -29,6 +28,17 @@ def invalid_ratings(ratings: DataFrame) -> DataFrame:
     return ratings.where(~is_valid_rating("rating")).withColumn("reason", invalid_reason("rating"))
 
 
+def _rows_unknown(ratings: DataFrame, known: DataFrame, key: str, name: str) -> DataFrame:
+    """One row: how many ``ratings`` have a ``key`` that ``known`` lacks.
+
+    Both tables are counted by key together. A join could send all known keys through the driver.
+    """
+    listed = known.where(F.col(key).isNotNull()).select(key, F.lit(0).alias("_rows"), F.lit(True).alias("_known"))
+    keys = ratings.select(key, F.lit(1).alias("_rows"), F.lit(False).alias("_known")).unionByName(listed)
+    return (keys.groupBy(key).agg(F.sum("_rows").alias("_rows"), F.max("_known").alias("_known"))
+            .agg(F.sum(F.when(~F.col("_known"), F.col("_rows"))).alias(name)))
+
+
 def quality_report(ratings: DataFrame, table_name: str, movies: DataFrame, viewers: DataFrame) -> DataFrame:
     """Counts of the kinds of dirt in one rating table (one row).
 
@@ -37,30 +47,24 @@ def quality_report(ratings: DataFrame, table_name: str, movies: DataFrame, viewe
     valid pairs), unknown_users / unknown_items (ids absent from viewers /
     movies) and late_rows (received more than an hour after rating).
     """
-    known_users = viewers.select("user_id").distinct().withColumn("_known_user", F.lit(True))
-    known_items = movies.select("item_id").distinct().withColumn("_known_item", F.lit(True))
-    # Group identical rows first: every later count is a sum over groups, and
-    # the lookups join once per distinct row instead of once per stored row.
+    # Group identical rows first: every later count is a sum over groups.
     grouped = ratings.groupBy(*ratings.columns).agg(F.count(F.lit(1)).alias("_copies"))
-    flagged = lookup_join(lookup_join(grouped, known_users, "user_id"), known_items, "item_id",
-                          counts=key_counts(grouped, ["item_id"]))
     r = F.col("rating")
     copies = F.col("_copies")
     lag = F.unix_micros(F.col("received_at")) - F.unix_micros(F.col("rated_at"))
-    row_level = flagged.agg(
+    row_level = grouped.agg(
         F.sum(copies).alias("rows"),
         F.sum(F.when(r.isNull(), copies).otherwise(0)).alias("null_rating"),
         F.sum(F.when(F.isnan(r), copies).otherwise(0)).alias("nan_rating"),
         F.sum(F.when(r.isNotNull() & ~F.isnan(r) & ((r < 1) | (r > 5)), copies).otherwise(0)).alias("out_of_range"),
         (F.sum(copies) - F.count(F.lit(1))).alias("repeat_rows"),
         F.count_if(is_valid_rating("rating")).alias("_valid_distinct"),
-        F.sum(F.when(F.col("_known_user").isNull(), copies).otherwise(0)).alias("unknown_users"),
-        F.sum(F.when(F.col("_known_item").isNull(), copies).otherwise(0)).alias("unknown_items"),
         F.sum(F.when(lag > F.lit(3600 * 1000000), copies).otherwise(0)).alias("late_rows"),
     )
     pairs = (grouped.where(is_valid_rating("rating")).select("user_id", "item_id").distinct()
              .agg(F.count(F.lit(1)).alias("_valid_pairs")))
-    return row_level.crossJoin(pairs).select(
+    unknown = _rows_unknown(ratings, viewers, "user_id", "unknown_users").crossJoin(_rows_unknown(ratings, movies, "item_id", "unknown_items"))
+    return row_level.crossJoin(pairs).crossJoin(unknown).select(
         F.lit(table_name).alias("table_name"),
         F.coalesce(F.col("rows"), F.lit(0)).cast("bigint").alias("rows"),
         F.coalesce(F.col("null_rating"), F.lit(0)).cast("bigint").alias("null_rating"),

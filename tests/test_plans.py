@@ -54,3 +54,8 @@ def test_top_k_is_take_ordered(spark):
 def test_per_profile_top_k_limits_before_the_shuffle(spark):
     plan = recommendation.recommend_all_profiles(spark, data_dir("sf0.01"), write=False)._jdf.queryExecution().executedPlan()
     assert "WindowGroupLimit" in plan.toString()
+
+
+def test_quality_report_joins_no_table(spark):
+    plan = final_plan(checks.ratings_quality_report(spark, data_dir("sf0.01")))
+    assert "HashJoin" not in plan and "SortMergeJoin" not in plan
