@@ -8,7 +8,8 @@ rating takes the one with fewer steps:
 * by changes, if its user has few ratings: one change of the title's running total for each later rating of the user;
 * by questions, if its title has few test rows: the user's mean is looked up at the time of each.
 
-So neither a viewer with very many ratings nor a title with very many test rows makes the steps grow with the square.
+So neither a viewer with very many ratings nor a title with very many test rows makes the steps grow with the square. There
+are still several steps for each rating, so they are sent to their title (changes) or user (questions) once and summed there.
 """
 
 from __future__ import annotations
@@ -20,6 +21,7 @@ from cinerate.functions.ratings import DEFAULT_ALPHA, RATING_MAX, RATING_MIN, no
 from cinerate.operators.as_of import totals_before
 from cinerate.operators.joins import lookup_join
 from cinerate.operators.predict import baseline_prediction
+from cinerate.session import fresh_folder
 
 
 def _changes(ratings: DataFrame, history: DataFrame, lo: float, hi: float) -> DataFrame:
@@ -31,15 +33,16 @@ def _changes(ratings: DataFrame, history: DataFrame, lo: float, hi: float) -> Da
     means = means.select("user_id", "changed", "mean", F.lag("mean").over(Window.partitionBy("user_id").orderBy("changed")).alias("old_mean"))
     old = F.when(F.col("changed") > F.col("at"), normalized_deviation("rating", "old_mean", lo, hi)).otherwise(0.0)
     steps = ratings.join(means, "user_id").where(F.col("changed") >= F.col("at"))
-    return (steps.select("item_id", F.col("changed").alias("at"), (normalized_deviation("rating", "mean", lo, hi) - old).alias("deviation"))
-            .groupBy("item_id", "at").agg(F.sum("deviation").alias("deviation")))
+    return steps.select("item_id", F.col("changed").alias("at"), (normalized_deviation("rating", "mean", lo, hi) - old).alias("deviation")).where(
+        "deviation != 0")
 
 
 def _answers(ratings: DataFrame, history: DataFrame, moments: DataFrame, lo: float, hi: float) -> DataFrame:
     """``item_id, at, asked_deviation``: a title's sum of deviations over ``ratings`` at each of its ``moments``."""
     asks = (ratings.withColumnRenamed("at", "received").join(moments, "item_id").where(F.col("received") < F.col("at"))
             .select("user_id", "item_id", "at", "rating"))
-    found = totals_before(history.withColumn("n", F.lit(1)).withColumnRenamed("rating", "sum"), asks, ["user_id"], "at", ["n", "sum"])
+    sizes = ratings.groupBy("user_id").agg((F.sum("asked") + F.max("user_rows")).alias("rows"))
+    found = totals_before(history.withColumn("n", F.lit(1)).withColumnRenamed("rating", "sum"), asks, ["user_id"], "at", ["n", "sum"], sizes)
     return found.groupBy("item_id", "at").agg(
         F.sum(normalized_deviation(F.col("rating"), F.col("sum") / F.col("n"), lo, hi)).alias("asked_deviation"))
 
@@ -56,24 +59,29 @@ def score_as_known_then(train: DataFrame, test: DataFrame, alpha: float = DEFAUL
     moments = asks.select("item_id", "at").distinct()
     numbers = history.groupBy("user_id").agg(F.count(F.lit(1)).alias("user_rows"))
     weighed = lookup_join(history, moments.groupBy("item_id").agg(F.count(F.lit(1)).alias("asked")), "item_id", "inner")
-    weighed = lookup_join(weighed, numbers, "user_id", "inner", counts=numbers, count_col="user_rows")
+    folder = fresh_folder(train.sparkSession, "weighed-ratings")  # stored, because both ways and the titles' totals read them
+    weighed = lookup_join(weighed, numbers, "user_id", "inner", counts=numbers, count_col="user_rows").select(*history.columns, "asked", "user_rows")
+    weighed.write.parquet(folder)
+    weighed = train.sparkSession.read.schema(weighed.schema).parquet(folder)
     by_changes = F.col("user_rows") <= F.col("asked")
-    changes = _changes(weighed.where(by_changes).select(history.columns), history, lo, hi)
-    answers = _answers(weighed.where(~by_changes).select(history.columns), history, moments, lo, hi)
+    changes = _changes(weighed.where(by_changes), history, lo, hi)
+    answers = _answers(weighed.where(~by_changes), history, moments, lo, hi)
+    title_rows = weighed.groupBy("item_id").agg(
+        (F.sum(F.when(by_changes, F.col("user_rows")).otherwise(0) + 1) + F.max("asked")).alias("rows"))
 
     ratings = history.withColumn("n", F.lit(1.0)).withColumnRenamed("rating", "sum").withColumn("other", F.lit(0.0))
     first = history.groupBy("user_id").agg(F.min("at").alias("at")).select(F.lit(0).alias("all"), "at", F.lit(0.0).alias("n"),
                                                                           F.lit(0.0).alias("sum"), F.lit(1.0).alias("other"))
-    of_title = ratings.select("item_id", "at", "n", "sum", "other").unionByName(
+    of_title = weighed.select("item_id", "at", F.lit(1.0).alias("n"), F.col("rating").alias("sum"), F.lit(0.0).alias("other")).unionByName(
         changes.select("item_id", "at", F.lit(0.0).alias("n"), F.lit(0.0).alias("sum"), F.col("deviation").alias("other")))
     values = ["n", "sum", "other"]
 
-    def known(events: DataFrame, rows: DataFrame, key: str, prefix: str) -> DataFrame:
-        found = totals_before(events, rows, [key], "at", values)
+    def known(events: DataFrame, rows: DataFrame, key: str, prefix: str, sizes: DataFrame | None = None) -> DataFrame:
+        found = totals_before(events, rows, [key], "at", values, sizes)
         return found.withColumnsRenamed({v: f"{prefix}_{v}" for v in values})
 
     found = known(ratings.select("user_id", "at", *values), asks, "user_id", "user")
-    found = known(of_title, found, "item_id", "item")
+    found = known(of_title, found, "item_id", "item", title_rows)
     found = known(ratings.select(F.lit(0).alias("all"), "at", *values).unionByName(first), found.withColumn("all", F.lit(0)), "all", "all")
     found = found.where("all_n > 0").join(answers, ["item_id", "at"], "left")
 

@@ -8,7 +8,7 @@ from statistics import fmean
 
 from pyspark.sql import functions as F
 
-from cinerate.operators import known_then
+from cinerate.operators import as_of, known_then
 from cinerate.operators.as_of import totals_before
 from cinerate.operators.known_then import score_as_known_then
 
@@ -69,3 +69,17 @@ def test_totals_before(spark):
     found = totals_before(spark.createDataFrame(events, "key int, at timestamp, value double"),
                           spark.createDataFrame(asks, "key int, at timestamp, row int"), ["key"], "at", ["value"]).select("row", F.col("value")).collect()
     assert sorted(map(tuple, found)) == [(row, sum(v for k, t, v in events if k == key and t < at)) for key, at, row in asks]
+
+
+def test_only_large_keys_are_cut_into_hours(spark, monkeypatch):
+    """Key 0 is large and key 1 is not; for small keys, totals of hours would be as many rows as the events."""
+    cut = []
+    monkeypatch.setattr(as_of, "LARGE", 30)
+    monkeypatch.setattr(as_of, "_carried", lambda rows, *rest, own=as_of._carried: (cut.extend(r.key for r in rows.select("key").distinct().collect()),
+                                                                                    own(rows, *rest))[1])
+    events = [(int(k % 5 == 0), START + dt.timedelta(minutes=20 * k), float(k)) for k in range(40)]
+    asks = [(k % 3, START + dt.timedelta(minutes=30 * k), k) for k in range(-1, 30)]
+    found = totals_before(spark.createDataFrame(events, "key int, at timestamp, value double"),
+                          spark.createDataFrame(asks, "key int, at timestamp, row int"), ["key"], "at", ["value"]).select("row", "value").collect()
+    assert sorted(map(tuple, found)) == [(row, sum(v for k, t, v in events if k == key and t < at)) for key, at, row in asks]
+    assert cut == [0]
