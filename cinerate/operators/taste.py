@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cinerate.operators.joins import lookup_join
+from cinerate.session import fresh_folder
 
 # Titles listed as similar to one title, and the common viewers that each needs.
 SIMILAR_TITLES = 10
@@ -74,7 +75,8 @@ def _by_taste(judged: DataFrame, similar: DataFrame, k: int) -> DataFrame:
     """user_id, rank, item_id, score of unrated titles similar to what the viewer liked."""
     lists = similar.groupBy("item_id").agg(
         F.collect_list(F.struct("similar_item_id", "similarity")).alias("_similar"))
-    near = lookup_join(judged.select("user_id", "item_id", "deviation"), lists, "item_id", "inner").select(
+    # A title that the viewer found average adds nothing to any score.
+    near = lookup_join(judged.select("user_id", "item_id", "deviation").where("deviation != 0"), lists, "item_id", "inner").select(
         "user_id", "deviation", F.explode("_similar").alias("_s"))
     scores = near.groupBy("user_id", F.col("_s.similar_item_id").alias("item_id")).agg(
         F.sum(F.col("_s.similarity") * F.col("deviation")).alias("score")).where(F.round("score", 6) > 0)
@@ -114,5 +116,9 @@ def recommend_by_taste(judged: DataFrame, similar: DataFrame, k: int = 5) -> Dat
     ``score`` sums, over the viewer's titles, their deviation times the
     similarity; it is NULL for titles that only fill the list up.
     """
+    # Scoring takes ten rows for each rating, so it is done once and stored: filling the lists up reads it twice more.
+    folder = fresh_folder(judged.sparkSession, "tastes")
     taste = _by_taste(judged, similar, k)
+    taste.write.parquet(folder)
+    taste = judged.sparkSession.read.schema(taste.schema).parquet(folder)
     return taste.unionByName(_popular(judged, taste, k))

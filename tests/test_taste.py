@@ -48,6 +48,15 @@ def test_a_viewer_cut_into_pieces_gives_the_same_similar_titles(spark, monkeypat
     assert whole and found() == whole
 
 
+def test_viewers_are_scored_once(spark):
+    """Filling up the lists reads stored scores: the plan of the result has no similar titles in it."""
+    judged = spark.createDataFrame([(u, i, 0.5 - (u + i) % 2) for u in range(6) for i in range(8) if i != u], "user_id long, item_id long, deviation double")
+    similar = spark.createDataFrame([(i, (i + 2) % 8, 0.5) for i in range(8)], "item_id long, similar_item_id long, similarity double")
+    lists = TA.recommend_by_taste(judged, similar, 2)
+    assert {(r.user_id, r.rank): r.item_id for r in lists.collect()} == {(u, n): i for u in range(6) for n, i in enumerate([u], 1)}
+    assert "similar_item_id" not in lists._jdf.queryExecution().analyzed().toString()
+
+
 def test_merging_prefers_newer_ratings_and_then_the_feed(spark, scratch):
     now = int(BASE.timestamp())
     lines = [f"1\t1\t2\t{now + 60}", f"1\t2\t2\t{now}", "1\t3\t2", "1\t3\t4\tsoon", "2\t9\t5\t 7 \tmore", "broken"]
