@@ -20,6 +20,8 @@ this layout needs nothing beyond parquet files.)
 from __future__ import annotations
 
 import time
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -171,6 +173,11 @@ def state_upto(spark: SparkSession, path: str, keys: list[str], upto: int | None
     bases = _bases(spark, path)
     usable = [b for b in bases if upto is None or b <= upto]
     base_no = max(usable) if usable else None
+    versions = [v for v in committed_versions(spark, path) if upto is None or v <= upto]
+    if base_no is None and len(versions) == 1:
+        # Nothing to merge: one version holds the newest rows of all its keys. Rows without a key are left out, as in a merge.
+        only = read_all_versions(spark, path, below=versions[0] + 1)
+        return only.where(reduce(and_, [F.col(k).isNotNull() for k in keys])).drop(VERSION_COLUMN)
     log = read_all_versions(spark, path, after=base_no, below=None if upto is None else upto + 1)
     if base_no is None:
         return None if log is None else latest_per_key(log, keys)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from cinerate.plans import statistics, timing
 from cinerate.sources.reports import read_report
 from cinerate.sources.text import read_personal, read_ratings_text, write_personal_text, write_ratings_text
-from cinerate.sources.versioned import committed_versions, read_all_versions, read_current, write_version
+from cinerate.sources.versioned import committed_versions, read_all_versions, read_current, read_keyed, write_version
 from tests.conftest import data_dir
 
 
@@ -104,3 +104,13 @@ def test_failed_attempt_is_skipped_and_nothing_is_deleted(spark, scratch):
     log = read_all_versions(spark, path)
     assert log.count() == 8
     assert sorted(r["version"] for r in log.select("version").distinct().collect()) == [0, 1]
+
+
+def test_a_keyed_table_of_one_version_is_read_without_a_merge(spark, scratch):
+    path = f"{scratch}/keyed"
+    write_version(spark.createDataFrame([(1, 1.0), (1, 2.0), (2, 3.0), (None, 4.0)], "key long, value double"), path)
+    one = read_keyed(spark, path, ["key"])
+    assert sorted(map(tuple, one.collect())) == [(1, 1.0), (1, 2.0), (2, 3.0)]
+    assert "Exchange" not in one._jdf.queryExecution().executedPlan().toString()
+    write_version(spark.createDataFrame([(1, 5.0)], "key long, value double"), path)
+    assert sorted(map(tuple, read_keyed(spark, path, ["key"]).collect())) == [(1, 5.0), (2, 3.0)]
