@@ -6,6 +6,7 @@ import random
 
 from pyspark.sql import functions as F
 
+from cinerate.operators import factors as FA
 from cinerate.operators import taste as TA
 from cinerate.plans.factors import predict_by_learned_factors, score_with_factors
 from cinerate.plans.merging import merge_uploaded_ratings
@@ -35,6 +36,15 @@ def test_learned_factors_are_no_worse_than_the_baseline(spark):
     assert _error(predict_by_learned_factors(spark, folder)) <= _error(predict_baseline(spark, folder))
 
 
+def test_factors_do_not_work_through_the_ratings_again(spark):
+    """What was learned reads stored offsets: its plan has no ratings in it."""
+    pairs = [(u, i, float(1 + (u * i) % 5)) for u in range(8) for i in range(6)]
+    _, viewers, titles = FA.learn(spark.createDataFrame(pairs, "user_id long, item_id long, rating double"), rounds=1)
+    assert viewers.count() == 8 and titles.count() == 6
+    for table in (viewers, titles):
+        assert "rating#" not in table._jdf.queryExecution().analyzed().toString()
+
+
 def test_a_viewer_cut_into_pieces_gives_the_same_similar_titles(spark, monkeypatch):
     dice = random.Random(5)
     rows = [(u, i, dice.uniform(-1, 1)) for u in range(12) for i in range(30) if dice.random() < 0.8]
