@@ -32,6 +32,17 @@ def test_planted_pairs(spark, scratch, monkeypatch):
         assert titles == common[u, v] and abs(similarity - similar[u, v]) < 1e-9
 
 
+def test_few_unrelated_viewers_are_compared(spark):
+    random = np.random.default_rng(8)
+    rows = [(u, [(i, float(d)) for i, d in enumerate(random.uniform(-1, 1, 60))]) for u in range(150)]
+    viewers = spark.createDataFrame(rows, "user_id long, titles array<struct<item_id: long, deviation: double>>")
+    for name in alike.SIDES:
+        viewers = alike._with_sides(viewers, name)
+    sides = [[(r[name] & (1 << 64) - 1) for name in alike.SIDES] for r in viewers.collect()]
+    near = sum(sum((a ^ b).bit_count() for a, b in zip(u, v)) <= alike.MOST_BITS for n, u in enumerate(sides) for v in sides[:n])
+    assert near < 0.02 * 150 * 149 / 2
+
+
 def test_titles_under_several_ids(spark):
     titles = ["Tide, The (1999)", " tide,  the\t(1999) ", "TIDE, THE (1999)", "unknown", "Unknown ", "", "  ", "Été", "été", "Ete"]
     movies = spark.createDataFrame([(10 - i, t) for i, t in enumerate(titles)], "item_id long, title string")
