@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cinerate.functions.ratings import RATING_MAX, RATING_MIN, utc_date, utc_month
-from cinerate.plans.inputs import train_rows
+from cinerate.plans.inputs import train_rows, train_rows_by_pair
 from cinerate.sources.tables import read_table
 
 TOP_K = 20
@@ -33,7 +33,7 @@ def item_rating_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def user_activity_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per user: ratings, distinct items, mean/min/max rating, first and last rating time."""
-    return train_rows(spark, data_dir).groupBy("user_id").agg(
+    return train_rows_by_pair(spark, data_dir).groupBy("user_id").agg(
         F.count(F.lit(1)).alias("ratings"),
         F.count_distinct("item_id").alias("items"),
         F.avg("rating").alias("mean_rating"),
@@ -46,7 +46,7 @@ def user_activity_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def item_activity_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per item: ratings, distinct raters, mean rating, first and last rating time."""
-    return train_rows(spark, data_dir).groupBy("item_id").agg(
+    return train_rows_by_pair(spark, data_dir).groupBy("item_id").agg(
         F.count(F.lit(1)).alias("ratings"),
         F.count_distinct("user_id").alias("raters"),
         F.avg("rating").alias("mean_rating"),

@@ -6,7 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cinerate.operators.cleaning import valid_ratings
-from cinerate.sources.tables import read_table
+from cinerate.sources.tables import read_table, table_bytes
+
+# Bytes of a stored ratings table that one task should group: some hundred thousand rows.
+BYTES_PER_TASK = 8 << 20
 
 
 def _keyed(ratings: DataFrame) -> DataFrame:
@@ -21,6 +24,18 @@ def train_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return valid_ratings(_keyed(read_table(spark, data_dir, "ratings")))
 
 
+def train_rows_by_pair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``train_rows`` for reports that hold every pair of viewer and title in memory while they count.
+
+    A large table is dealt to as many tasks as it needs, so that none has to hold more as the table grows.
+    """
+    ratings = _keyed(read_table(spark, data_dir, "ratings"))
+    tasks = -(-table_bytes(spark, data_dir, "ratings") // BYTES_PER_TASK)
+    if tasks > int(spark.conf.get("spark.sql.shuffle.partitions")):
+        ratings = ratings.repartition(tasks, "user_id", "item_id")
+    return valid_ratings(ratings)
+
+
 def test_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct valid rows of ``heldout_ratings``."""
     return valid_ratings(_keyed(read_table(spark, data_dir, "heldout_ratings")))

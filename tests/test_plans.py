@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import pytest
 
-from cinerate.plans import (analytics, approximate, checks, prediction, recommendation, statistics,
+from cinerate.plans import (analytics, approximate, checks, inputs, prediction, recommendation, statistics,
                             validation)
+from cinerate.sources import tables
 from tests.conftest import data_dir
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas", "PythonUDF")
@@ -59,3 +60,15 @@ def test_per_profile_top_k_limits_before_the_shuffle(spark):
 def test_quality_report_joins_no_table(spark):
     plan = final_plan(checks.ratings_quality_report(spark, data_dir("sf0.01")))
     assert "HashJoin" not in plan and "SortMergeJoin" not in plan
+
+
+def test_activity_profiles_deal_a_large_table_to_more_tasks(spark, monkeypatch):
+    folder = data_dir("sf0.001")
+    profiles = (analytics.user_activity_profile, analytics.item_activity_profile)
+    before = [sorted(job(spark, folder).collect()) for job in profiles]
+    size = tables.table_bytes(spark, folder, "ratings")
+    monkeypatch.setattr(inputs, "BYTES_PER_TASK", size // 20 + 1)
+    assert inputs.train_rows_by_pair(spark, folder).rdd.getNumPartitions() == 20
+    for job, rows in zip(profiles, before):
+        for old, new in zip(rows, sorted(job(spark, folder).collect()), strict=True):
+            assert old[:3] + old[4:] == new[:3] + new[4:] and old[3] == pytest.approx(new[3])
