@@ -9,7 +9,7 @@ Viewers are compared by the cosine of their ratings' deviations. Two with a cosi
   hardly ever qualify, which is why a title that everyone rated doesn't make everyone a pair.
 * Each viewer has 128 bits, one for the side of a random hyperplane that their vector lies on. Pairs of a cosine of 0.7 differ
   in 32 bits on average, unrelated ones in 64. Pairs that differ in more than ``MOST_BITS`` are left out; that loses about one
-  in five hundred of those just at 0.7, and fewer of those above, while one in a thousand of those at 0 is left.
+  in ten thousand of those just at 0.7, and fewer of those above, while one in a hundred of those at 0 is left.
 
 What is left is compared title by title, so returned pairs are exact. A viewer's titles are gathered in one row to find the
 bits; these are as many as the catalogue has at most.
@@ -25,7 +25,7 @@ from cinerate.session import fresh_folder
 
 LEAST_COMMON_TITLES = 5
 LEAST_SIMILARITY = 0.7
-MOST_BITS = 46
+MOST_BITS = 50
 
 # The columns with 64 bits each.
 SIDES = ("sides", "more_sides")
