@@ -33,8 +33,8 @@ def test_planted_pairs(spark, scratch, monkeypatch):
 
 
 def test_few_unrelated_viewers_are_compared(spark):
-    random = np.random.default_rng(8)
-    rows = [(u, [(i, float(d)) for i, d in enumerate(random.uniform(-1, 1, 60))]) for u in range(150)]
+    random = np.random.default_rng(8)  # with so many titles, cosines are near 0; with few, some viewers are alike by chance
+    rows = [(u, [(i, float(d)) for i, d in enumerate(random.uniform(-1, 1, 600))]) for u in range(150)]
     viewers = spark.createDataFrame(rows, "user_id long, titles array<struct<item_id: long, deviation: double>>")
     for name in alike.SIDES:
         viewers = alike._with_sides(viewers, name)
