@@ -9,8 +9,9 @@ are only some (r + k) * ln(n).
 * Depths are counted while titles pass in order of their ids: first in ranges, where most titles turn out too deep for any
   viewer, then over what is left of all ranges. Only the largest scores so far are kept, as many as the largest depth asked
   for.
-* Titles are gathered in lists of depths below 2, 4, 8 and so on; each viewer is joined to the shortest list that suffices,
-  ranks it by their own predictions, and keeps the first r + k. These rows are about as many as the ratings themselves.
+* Titles are gathered in lists of depths below 2, 4, 8 and so on, by falling scores; each viewer is joined to the shortest
+  list that suffices. The prediction for its title number r + k is one that r + k titles reach, so only titles that reach it
+  too are kept. These rows are about as many as the ratings themselves, and more only where predictions tie.
 
 Titles without a score form a group of their own: each viewer's prediction is the same for all of them.
 """
@@ -80,16 +81,22 @@ def best_unrated(viewers: DataFrame, rated: DataFrame, titles: DataFrame, predic
     levels = most.bit_length()  # depths below 2 ** levels cover every viewer
     level = F.ceil(F.log2(F.col("depth") + 1)).cast("int")
     lists = (title_depths(titles, 1 << levels).withColumn("level", F.explode(F.sequence(level, F.lit(levels))))
-             .groupBy("method", "level").agg(F.collect_list(F.struct("item_id", "score")).alias("titles")))
+             .groupBy("method", "level").agg(F.sort_array(F.collect_list(F.struct("score", "item_id", "depth")), asc=False).alias("titles")))
     # Ranking takes much longer than the viewers' few bytes suggest, so they are dealt to all tasks whatever their size.
     tasks = int(viewers.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     asked = viewers.repartition(tasks, "user_id").withColumn("level", F.ceil(F.log2(F.col("rated") + k)).cast("int"))
     asked = asked.crossJoin(F.broadcast(titles.select("method").distinct()))  # the few methods
-    ranked = F.array_sort(F.transform("titles", lambda title: F.struct(
-        (-F.round(predict(F.col("method"), title["score"]), 6)).alias("worse"), title["item_id"].alias("item_id"))))
-    first = lookup_join(asked, lists, ["method", "level"], "inner").select(
-        "method", "user_id", F.explode(F.slice(ranked, F.lit(1), F.col("rated") + k)).alias("title"))
-    unrated = first.select("method", "user_id", "title.*").join(rated, ["user_id", "item_id"], "left_anti")
+
+    def worse(score: Column) -> Column:
+        return -F.round(predict(F.col("method"), score), 6)
+
+    # Titles without a score come last and say nothing about others: then there is no last prediction to reach.
+    last = F.get("titles", (F.col("rated") + (k - 1)).cast("int"))["score"]
+    listed = lookup_join(asked, lists, ["method", "level"], "inner").withColumn("worst", F.when(last.isNotNull(), worse(last)))
+    tried = listed.select(*asked.columns, "worst", F.explode("titles").alias("title")).where(F.col("title.depth") < F.col("rated") + k)
+    first = tried.select("method", "user_id", worse(F.col("title.score")).alias("worse"), "title.item_id", "worst").where(
+        F.col("worst").isNull() | (F.col("worse") <= F.col("worst")))
+    unrated = first.drop("worst").join(rated, ["user_id", "item_id"], "left_anti")
     place = F.row_number().over(Window.partitionBy("method", "user_id").orderBy("worse", "item_id"))
     return (unrated.withColumn("rank", place).where(F.col("rank") <= k)
             .select("method", "user_id", "rank", "item_id", (-F.col("worse")).alias("prediction")))

@@ -57,3 +57,12 @@ def test_depths(spark, scratch, titles):
             expected.add((i, before))
     found = {(r["item_id"], r["depth"]) for r in title_depths(spark.read.parquet(f"{scratch}/titles"), 8).collect()}
     assert found == expected
+
+
+def test_no_list_is_sorted_anew_for_each_viewer(spark, scratch, titles):
+    spark.createDataFrame([("m", i, s) for i, s in titles], "method string, item_id long, score double").write.parquet(f"{scratch}/titles")
+    viewers = spark.createDataFrame([(1, 1, 3.0)], "user_id long, rated long, mean double")
+    rated = spark.createDataFrame([(1, 1000)], "user_id long, item_id long")
+    found = best_unrated(viewers, rated, spark.read.parquet(f"{scratch}/titles"), lambda _, score: F.col("mean") + score)
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert "sort_array(collect_list" in plan and "array_sort(" not in plan and "transform(" not in plan
