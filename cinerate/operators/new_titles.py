@@ -19,6 +19,9 @@ from cinerate.operators.joins import lookup_join
 TITLE_WEIGHT = 3.0
 FEATURE_WEIGHT = 5.0
 
+# Ratings of one title that one task gets at most: it holds several sums for each.
+RATINGS_PER_TASK = 200_000
+
 EVERY = "every title"
 
 
@@ -41,14 +44,18 @@ def _effects(rows: DataFrame, keys: list[str], value: str, name: str) -> DataFra
         (v["total"] - v["n"] * overall) / (v["n"] + FEATURE_WEIGHT))).alias(name))
 
 
-def learn(train: DataFrame, movies: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """``titles`` (one row: global_mean, traits) and ``viewers`` (user_id, tastes)."""
+def learn(train: DataFrame, movies: DataFrame, tasks: int | None = None) -> tuple[DataFrame, DataFrame]:
+    """``titles`` (one row: global_mean, traits) and ``viewers`` (user_id, tastes).
+
+    ``tasks``: to how many tasks the ratings are dealt while viewers' sums are made; None leaves it to Spark.
+    """
     features = title_features(movies)
     mean = train.agg(F.avg("rating").alias("global_mean"))
     offsets = train.groupBy("item_id").agg(F.sum("rating").alias("total"), F.count(F.lit(1)).alias("n")).crossJoin(F.broadcast(mean)).select(
         "item_id", "global_mean", ((F.col("total") - F.col("n") * F.col("global_mean")) / (F.col("n") + TITLE_WEIGHT)).alias("offset"))
     titles = offsets.join(features, "item_id", "left")
-    rest = lookup_join(train.select("user_id", "item_id", "rating"), titles, "item_id").withColumn(
+    rest = lookup_join(train.select("user_id", "item_id", "rating"), titles, "item_id",
+                       target_rows=RATINGS_PER_TASK if tasks else None, tasks=tasks).withColumn(
         "rest", F.col("rating") - F.col("global_mean") - F.col("offset"))
     return mean.crossJoin(_effects(titles, [], "offset", "traits")), _effects(rest, ["user_id"], "rest", "tastes")
 

@@ -24,13 +24,18 @@ def train_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return valid_ratings(_keyed(read_table(spark, data_dir, "ratings")))
 
 
+def tasks_for_ratings(spark: SparkSession, data_dir: str, bytes_per_task: int = BYTES_PER_TASK) -> int:
+    """How many tasks the stored ratings need if each gets about ``bytes_per_task`` of them."""
+    return -(-table_bytes(spark, data_dir, "ratings") // bytes_per_task)
+
+
 def train_rows_by_pair(spark: SparkSession, data_dir: str) -> DataFrame:
     """``train_rows`` for reports that hold every pair of viewer and title in memory while they count.
 
     A large table is dealt to as many tasks as it needs, so that none has to hold more as the table grows.
     """
     ratings = _keyed(read_table(spark, data_dir, "ratings"))
-    tasks = -(-table_bytes(spark, data_dir, "ratings") // BYTES_PER_TASK)
+    tasks = tasks_for_ratings(spark, data_dir)
     if tasks > int(spark.conf.get("spark.sql.shuffle.partitions")):
         ratings = ratings.repartition(tasks, "user_id", "item_id")
     return valid_ratings(ratings)

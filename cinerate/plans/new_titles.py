@@ -5,14 +5,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from cinerate.operators import new_titles as NT
-from cinerate.plans.inputs import test_rows, train_rows
+from cinerate.plans.inputs import tasks_for_ratings, test_rows, train_rows
 from cinerate.session import fresh_folder
 from cinerate.sources.tables import read_table
 
 
+# Bytes of the stored ratings that one task sums by viewer, genre and decade.
+BYTES_PER_TASK = 4 << 20
+
+
 def learn_genre_tastes(spark: SparkSession, data_dir: str, model_path: str) -> None:
     """Learn from ``ratings`` and ``movies`` and store the model's two tables in the new folder ``model_path``."""
-    titles, viewers = NT.learn(train_rows(spark, data_dir), read_table(spark, data_dir, "movies"))
+    tasks = tasks_for_ratings(spark, data_dir, BYTES_PER_TASK)
+    titles, viewers = NT.learn(train_rows(spark, data_dir), read_table(spark, data_dir, "movies"),
+                               tasks if tasks > spark.sparkContext.defaultParallelism else None)
     titles.write.parquet(f"{model_path}/titles")
     viewers.write.parquet(f"{model_path}/viewers")
 

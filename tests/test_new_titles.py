@@ -7,6 +7,7 @@ import random
 
 from pyspark.sql import functions as F
 
+from cinerate.operators import new_titles as NT
 from cinerate.plans.new_titles import predict_cold_titles, score_new_titles
 from cinerate.plans.prediction import predict_baseline
 from cinerate.sources.tables import SCHEMAS
@@ -48,3 +49,19 @@ def test_new_titles_are_predicted_no_worse_than_by_the_baseline(spark):
     cold = predict_baseline(spark, folder).join(found.select("item_id").distinct(), "item_id", "left_semi")
     assert found.count() == cold.count() > 300
     assert _error(found) <= _error(cold)
+
+
+def test_ratings_dealt_to_more_tasks_teach_the_same(spark, monkeypatch):
+    monkeypatch.setattr(NT, "RATINGS_PER_TASK", 7)  # so that titles are spread too
+    dice = random.Random(12)
+    train = spark.createDataFrame([(u, i, float(dice.randint(1, 5))) for u in range(12) for i in range(10)], "user_id long, item_id long, rating double")
+    movies = spark.createDataFrame([(i, f"Title {i}", None, None, None, ["War", "Drama"][:i % 3]) for i in range(10)], SCHEMAS["movies"])
+
+    def tastes(tasks):
+        viewers = NT.learn(train, movies, tasks)[1]
+        plan = viewers._jdf.queryExecution().executedPlan().toString()
+        return {r.user_id: {f: round(x, 9) for f, x in r.tastes.items()} for r in viewers.collect()}, ", 30), REPARTITION_BY_NUM" in plan
+
+    dealt, usual = tastes(30), tastes(None)
+    assert dealt[0] == usual[0] and len(usual[0]) == 12
+    assert dealt[1] and not usual[1]
