@@ -13,6 +13,8 @@ shuffled.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -26,6 +28,9 @@ LEAST_COMMON_VIEWERS = 5
 # Ratings of one viewer that one task pairs with all ratings of that viewer.
 VIEWER_PIECE = 1000
 
+# Pairs of titles that one task sums: it holds those that differ in memory.
+PAIRS_PER_TASK = 4_000_000
+
 
 def current_ratings(valid: DataFrame) -> DataFrame:
     """user_id, item_id, rating: the newest rating of each pair; ties go to the later arrival, then the higher rating."""
@@ -34,8 +39,18 @@ def current_ratings(valid: DataFrame) -> DataFrame:
         "user_id", "item_id", F.col("_newest.rating").alias("rating"))
 
 
-def _common(judged: DataFrame) -> DataFrame:
-    """item_id, other_id, similarity, common_viewers for titles with common viewers, item_id < other_id."""
+def _tasks_for_pairs(judged: DataFrame) -> int:
+    titles = judged.groupBy("user_id").agg(F.count(F.lit(1)).cast("double").alias("_titles"))
+    pairs = titles.agg(F.sum(F.col("_titles") * (F.col("_titles") - 1) / 2)).first()[0] or 0
+    return math.ceil(pairs / PAIRS_PER_TASK)
+
+
+def _common(judged: DataFrame, tasks: int) -> DataFrame:
+    """item_id, other_id, similarity, common_viewers for titles with common viewers, item_id < other_id.
+
+    The pairs are made in ``tasks`` tasks if these are more than run at once. Spark would choose by the bytes of the ratings,
+    which say little about the number of pairs.
+    """
     pieces = judged.groupBy("user_id").agg(F.count(F.lit(1)).alias("_titles")).where("_titles > 1").withColumn(
         "_pieces", F.ceil(F.col("_titles") / F.lit(VIEWER_PIECE)).cast("int"))
     rows = lookup_join(judged, pieces.select("user_id", "_pieces"), "user_id", "inner",
@@ -44,6 +59,8 @@ def _common(judged: DataFrame) -> DataFrame:
                       F.pmod(F.xxhash64("item_id"), F.col("_pieces")).cast("int").alias("_piece"))
     other = rows.select("user_id", F.col("item_id").alias("other_id"), F.col("weight").alias("other_weight"),
                         F.explode(F.sequence(F.lit(0), F.col("_pieces") - 1)).alias("_piece"))
+    if tasks > judged.sparkSession.sparkContext.defaultParallelism:
+        one, other = (side.repartition(tasks, "user_id", "_piece") for side in (one, other))
     return one.join(other, ["user_id", "_piece"]).where("item_id < other_id").groupBy("item_id", "other_id").agg(
         F.sum(F.col("weight") * F.col("other_weight")).alias("similarity"),
         F.count(F.lit(1)).alias("common_viewers"))
@@ -60,7 +77,8 @@ def similar_titles(judged: DataFrame, k: int = SIMILAR_TITLES, least_common: int
     ).where((F.col("_viewers") >= least_common) & (F.col("_length") > 0))
     weighted = lookup_join(judged, lengths.select("item_id", "_length"), "item_id", "inner",
                            counts=lengths, count_col="_viewers")
-    pairs = _common(weighted.select("user_id", "item_id", (F.col("deviation") / F.col("_length")).alias("weight")))
+    pairs = _common(weighted.select("user_id", "item_id", (F.col("deviation") / F.col("_length")).alias("weight")),
+                    _tasks_for_pairs(judged))
     alike = pairs.where((F.col("common_viewers") >= least_common) & (F.round("similarity", 6) > 0))
     both = alike.select("similarity", "common_viewers", F.explode(F.array(
         F.struct(F.col("item_id"), F.col("other_id").alias("similar_item_id")),

@@ -77,3 +77,19 @@ def test_merging_prefers_newer_ratings_and_then_the_feed(spark, scratch):
         rows = {(r.user_id, r.item_id): (r.rating, r.source, r.rated_at is None) for r in merged.collect()}
         assert rows == {(1, 1): (2.0, "upload", False), (1, 2): (5.0, "feed", False), (1, 3): (4.0, "upload", True),
                         (2, 9): (5.0, "upload", False)}
+
+
+def test_many_pairs_of_titles_are_dealt_to_more_tasks(spark, monkeypatch):
+    dice = random.Random(6)
+    judged = spark.createDataFrame([(u, i, dice.uniform(-1, 1)) for u in range(20) for i in range(16)],
+                                   "user_id long, item_id long, deviation double")
+
+    def found():
+        similar = TA.similar_titles(judged)
+        dealt = similar._jdf.queryExecution().executedPlan().toString().count(", 30), REPARTITION_BY_NUM")
+        return {(r.item_id, r.rank): (r.similar_item_id, r.common_viewers) for r in similar.collect()}, dealt
+
+    few, _ = found()
+    monkeypatch.setattr(TA, "PAIRS_PER_TASK", 80)  # 2,400 pairs
+    many, dealt = found()
+    assert few and many == few and dealt == 2
